@@ -77,3 +77,6 @@ ANOMALY_CONFIDENCE = 0.8
 
 # Default "now" of the lookup queries: the end of the captured week.
 DEFAULT_AS_OF = "2025-06-09 00:00:00"
+
+# Columns identifying one broker message.
+MESSAGE_KEY_COLUMNS = ["topic", "kafka_partition", "kafka_offset"]

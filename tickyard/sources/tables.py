@@ -42,17 +42,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table with an explicit schema.
 
-    The file source watches ``folder`` for files named ``<name>.parquet``
-    (the single-file layout) and, as new files land, picks them up in order.
+    A table stored as a dataset directory ``<name>.parquet/`` is watched as
+    that directory; otherwise ``folder`` is watched for files named
+    ``<name>*.parquet``. New files are picked up as they land.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder.rstrip("/"))
+    path = table_path(folder, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder.rstrip("/"))
 
 
 def month_of(ts_col: str) -> F.Column:
