@@ -20,6 +20,7 @@ from tickyard.constants import (
     PRODUCER_ID,
 )
 from tickyard.functions.payload import Payload
+from tickyard.functions.rows import keep_where, spread
 from tickyard.functions.symbols import canonical_pair, strip_pair_separators
 
 TICK_MESSAGE_COLUMNS = ["frame_id", "symbol", "price", "price_change", "volume", "high", "low", "timestamp", "source"]
@@ -28,10 +29,14 @@ SNAPSHOT_COLUMNS = ["frame_id", "id", "symbol", "name", "current_price", "market
 
 
 def _parsed(frames: DataFrame, venue: str) -> tuple[DataFrame, Payload]:
-    df = frames.where(F.col("venue") == venue).withColumn("_v", F.try_parse_json(F.col("body")))
+    df = spread(frames.where(F.col("venue") == venue)).withColumn("_v", F.try_parse_json(F.col("body")))
     return df, Payload("_v", "body")
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    return keep_where(df, "_ok").drop("_ok")
+
+
 def _at(var: str, path: str, kind: str = "string") -> Column:
     return F.expr(f"try_variant_get({var}, '{path}', '{kind}')")
 
@@ -52,11 +57,11 @@ def binance_ticks(frames: DataFrame) -> DataFrame:
     for value in nums.values():
         ok = ok & value.isNotNull()
     ok = ok & (nums["E"] == F.floor(nums["E"]))
-    return df.where(ok).select(
-        "frame_id", p.text_of("s").alias("symbol"), nums["c"].alias("price"), nums["P"].alias("price_change"),
+    return _kept(df.select(
+        ok.alias("_ok"), "frame_id", p.text_of("s").alias("symbol"), nums["c"].alias("price"), nums["P"].alias("price_change"),
         nums["v"].alias("volume"), nums["h"].alias("high"), nums["l"].alias("low"),
         nums["E"].cast("long").alias("timestamp"), F.lit(BINANCE_SOURCE).alias("source"), "received_at",
-    )
+    ))
 
 
 def coinbase_ticks(frames: DataFrame) -> DataFrame:
@@ -71,12 +76,12 @@ def coinbase_ticks(frames: DataFrame) -> DataFrame:
     def opt(name: str, default: Column) -> Column:
         return F.when(p.absent(name), default).otherwise(p.number(name))
 
-    return df.where(ok).select(
-        "frame_id", canonical_pair(p.text_of("product_id"), COINBASE_PAIRS).alias("symbol"),
+    return _kept(df.select(
+        ok.alias("_ok"), "frame_id", canonical_pair(p.text_of("product_id"), COINBASE_PAIRS).alias("symbol"),
         price.alias("price"), F.lit(0.0).alias("price_change"), opt("volume_24h", F.lit(0.0)).alias("volume"),
         opt("high_24h", price).alias("high"), opt("low_24h", price).alias("low"),
         F.unix_millis(when).alias("timestamp"), F.lit(COINBASE_SOURCE).alias("source"), "received_at",
-    )
+    ))
 
 
 def _kraken_pair_and_shape(df: DataFrame, p: Payload) -> tuple[Column, Column]:
@@ -101,28 +106,28 @@ def kraken_ticks(frames: DataFrame) -> DataFrame:
     high, bad_h = second("h")
     low, bad_l = second("l")
     ok = is_array4 & has_c & pair.isNotNull() & price.isNotNull() & ~bad_v & ~bad_h & ~bad_l
-    return df.where(ok).select(
-        "frame_id", canonical_pair(pair, KRAKEN_PAIRS).alias("symbol"), price.alias("price"),
+    return _kept(df.select(
+        ok.alias("_ok"), "frame_id", canonical_pair(pair, KRAKEN_PAIRS).alias("symbol"), price.alias("price"),
         F.lit(0.0).alias("price_change"), volume.alias("volume"), high.alias("high"), low.alias("low"),
         F.unix_millis("received_at").alias("timestamp"), F.lit(KRAKEN_SOURCE).alias("source"), "received_at",
-    )
+    ))
 
 
 def gecko_snapshots(frames: DataFrame) -> DataFrame:
     """One snapshot per coin object of a market response; the response's arrival time is shared."""
     df, p = _parsed(frames, "coingecko")
-    coins = df.where(p.is_array()).select(
+    coins = df.select(
         "frame_id", "received_at", F.explode(F.expr("try_variant_get(_v, '$', 'array<variant>')")).alias("_c"))
     c = Payload("_c", "_c")
     is_obj = F.expr("schema_of_variant(_c)").startswith("OBJECT")
     ok = is_obj & c.text_of("id").isNotNull() & c.text_of("symbol").isNotNull() & c.number("current_price").isNotNull()
-    return coins.where(ok).select(
-        "frame_id", c.text_of("id").alias("id"), F.upper(c.text_of("symbol")).alias("symbol"),
+    return _kept(coins.select(
+        ok.alias("_ok"), "frame_id", c.text_of("id").alias("id"), F.upper(c.text_of("symbol")).alias("symbol"),
         c.text_of("name").alias("name"), c.number("current_price").alias("current_price"),
         c.number("market_cap").alias("market_cap"), c.number("price_change_percentage_24h").alias("price_change_24h"),
         c.number("total_volume").alias("volume_24h"), F.unix_millis("received_at").alias("timestamp"),
         F.lit(GECKO_SOURCE).alias("source"), "received_at",
-    )
+    ))
 
 
 def encode_messages(rows: DataFrame, columns: list[str], key: str = "symbol") -> DataFrame:

@@ -25,6 +25,7 @@ from tickyard.constants import (
 )
 from tickyard.functions.epoch import epoch_to_ts
 from tickyard.functions.payload import Payload
+from tickyard.functions.rows import keep_where
 from tickyard.sources.feed import with_payload
 
 KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -41,6 +42,13 @@ def _dec(p: Payload, name: str, spec: tuple[int, int]) -> Column:
     return p.decimal(name, *spec)
 
 
+def _any(cols: list[Column]) -> Column:
+    out = cols[0]
+    for c in cols[1:]:
+        out = out | c
+    return out
+
+
 def _nullif_zero(c: Column) -> Column:
     return F.when(c != 0, c)
 
@@ -82,13 +90,13 @@ def serving_price_rows(messages: DataFrame) -> DataFrame:
         p.text_of("source"))
     tick_fields = ("volume", "high", "low", "price_change", "timestamp")
     snap_fields = ("volume_24h", "price_change_24h", "timestamp")
-    nonnum = F.when(tick, F.exists(F.array(*[p.non_numeric(f) for f in tick_fields]), lambda x: x)).otherwise(
-        F.exists(F.array(*[p.non_numeric(f) for f in snap_fields]), lambda x: x))
+    nonnum = F.when(tick, _any([p.non_numeric(f) for f in tick_fields])).otherwise(
+        _any([p.non_numeric(f) for f in snap_fields]))
     vol_num = pick("volume", "volume_24h", p.number)
-    range_checks = F.when(tick, F.exists(F.array(*[_out_of_range(p, f, D20) for f in ("price", "volume", "high", "low")]
-                                                 + [_out_of_range(p, "price_change", D10)]), lambda x: x)).otherwise(
-        F.exists(F.array(*[_out_of_range(p, f, D20) for f in ("current_price", "volume_24h")]
-                         + [_out_of_range(p, "price_change_24h", D10)]), lambda x: x))
+    range_checks = F.when(tick, _any([_out_of_range(p, f, D20) for f in ("price", "volume", "high", "low")]
+                                      + [_out_of_range(p, "price_change", D10)])).otherwise(
+        _any([_out_of_range(p, f, D20) for f in ("current_price", "volume_24h")]
+             + [_out_of_range(p, "price_change_24h", D10)]))
     not_object = ~p.is_object()
     reasons = F.when(not_object, F.array(F.lit("not_object"))).otherwise(_reasons(
         *_symbol_checks(symbol),
@@ -123,9 +131,9 @@ def serving_indicator_rows(messages: DataFrame) -> DataFrame:
     rsi = p.number("rsi")
     reasons = F.when(~p.is_object(), F.array(F.lit("not_object"))).otherwise(_reasons(
         *_symbol_checks(symbol),
-        (F.exists(F.array(*[p.non_numeric(f) for f in INDICATOR_FIELDS + ("processed_at",)]), lambda x: x), "field_not_numeric"),
+        (_any([p.non_numeric(f) for f in INDICATOR_FIELDS + ("processed_at",)]), "field_not_numeric"),
         ((rsi < 0) | (rsi > 100), "rsi_out_of_range"),
-        (F.exists(F.array(*[_out_of_range(p, f, spec[f]) for f in INDICATOR_FIELDS]), lambda x: x), "out_of_range"),
+        (_any([_out_of_range(p, f, spec[f]) for f in INDICATOR_FIELDS]), "out_of_range"),
         (p.present("processed_at") & pa.isNull(), "timestamp_missing"),
     ))
     return df.select(*KEY, "msg_key", "ingest_ts", symbol.alias("symbol"),
@@ -179,10 +187,6 @@ def _present_value(p: Payload, name: str) -> Column:
     return p.present(name) & ~p.is_null(name)
 
 
-def _any(cols: list[Column]) -> Column:
-    return F.exists(F.array(*cols), lambda x: x)
-
-
 def analytical_price_rows(messages: DataFrame) -> DataFrame:
     """Raw price rows (zeros and repeats kept) and period-1 bars for every accepted price message.
 
@@ -244,15 +248,15 @@ def trend_rows(messages: DataFrame) -> DataFrame:
     alert_ok = ~_any([p.non_numeric(f) for f in ("price_change", "confidence")])
     ok = p.is_object() & _nonempty(sym_text) & F.when(snap, snap_ok).otherwise(alert_ok)
     start = _event_time(p)
-    out = df.where(ok).select(
-        *KEY, F.when(snap, F.upper(sym_text)).otherwise(sym_text).alias("symbol"),
+    out = df.select(
+        ok.alias("_ok"), *KEY, F.when(snap, F.upper(sym_text)).otherwise(sym_text).alias("symbol"),
         direction.alias("trend_direction"), strength.cast("double").alias("strength"),
         confidence.cast("double").alias("confidence"), F.lit(1).cast("long").alias("duration_hours"),
         start.alias("start_time"), (start + F.expr("make_dt_interval(0, 1, 0, 0)")).alias("end_time"),
         start.alias("timestamp"),
         volume.cast("decimal(28,8)").alias("volume"), market_cap.cast("decimal(28,8)").alias("market_cap"),
     )
-    return out
+    return keep_where(out, "_ok").drop("_ok")
 
 
 ANOMALY_FACT_COLUMNS = ["kafka_partition", "kafka_offset", "symbol", "anomaly_type", "severity", "description",
@@ -264,12 +268,14 @@ def anomaly_fact_rows(messages: DataFrame) -> DataFrame:
     df, p = with_payload(messages.where(F.col("topic") == ANOMALY_TOPIC))
     sym = p.text_of("symbol")
     conf = F.when(p.absent("confidence"), F.lit(ANOMALY_CONFIDENCE)).otherwise(p.number("confidence"))
-    return df.where(p.is_object() & _nonempty(sym)).select(
+    rows = df.select(
+        (p.is_object() & _nonempty(sym)).alias("_ok"),
         "topic", "kafka_partition", "kafka_offset", sym.alias("symbol"), _alert_type(p).alias("anomaly_type"),
         _severity(p).alias("severity"), _description(p, False).alias("description"),
         conf.cast("double").alias("confidence_score"), _event_time(p).alias("timestamp"),
         F.col("payload").alias("metadata"),
     )
+    return keep_where(rows, "_ok").drop("_ok")
 
 
 INDICATOR_FACT_FIELDS = {"sma_20": "sma", "ema_12": "ema", "rsi": "rsi", "macd_line": "macd",
@@ -285,8 +291,10 @@ def indicator_fact_rows(messages: DataFrame) -> DataFrame:
     pa = p.number("processed_at")
     when_ = F.when(pa.isNull() | (pa == 0), p.number("timestamp")).otherwise(pa)
     bad = _any([p.non_numeric(f) for f in INDICATOR_FACT_FIELDS.values()])
-    return df.where(p.is_object() & _nonempty(sym) & ~bad).select(
+    rows = df.select(
+        (p.is_object() & _nonempty(sym) & ~bad).alias("_ok"),
         "topic", "kafka_partition", "kafka_offset", sym.alias("symbol"),
         epoch_to_ts(when_, F.col("ingest_ts")).alias("timestamp"),
         *[_dec(p, src, D28).alias(dst) for dst, src in INDICATOR_FACT_FIELDS.items()],
     )
+    return keep_where(rows, "_ok").drop("_ok")

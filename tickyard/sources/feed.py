@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard.functions.payload import Payload
+from tickyard.functions.rows import spread
 from tickyard.sources.tables import FEED_SCHEMA, read_table, read_table_stream
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -22,7 +23,7 @@ def read_feed(spark: SparkSession, folder: str, topics: list[str] | None = None)
     df = read_table(spark, folder, "feed_records")
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
-    return df
+    return spread(df)
 
 
 def read_feed_stream(spark: SparkSession, folder: str, topics: list[str] | None = None,

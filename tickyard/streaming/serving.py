@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard.constants import ANOMALY_TOPIC, INDICATOR_TOPIC, MARKET_TOPIC, PRICE_TOPIC
+from tickyard.functions.rows import keep_where
 from tickyard.operators import loaders
 from tickyard.operators.upsert import number_new_rows, upsert
 from tickyard.sources.feed import MESSAGE_KEY, read_feed_stream, unique_stream_messages
@@ -92,10 +93,10 @@ def serving_anomaly_load(spark: SparkSession, folder: str, out_dir: str | None =
     dirs = stream_dirs(spark, "serving_anomalies", out_dir)
     feed = unique_stream_messages(read_feed_stream(spark, folder, [ANOMALY_TOPIC]))
     rows = loaders.serving_anomaly_rows(feed)
-    appended = rows.where(F.size("reasons") == 0).select(*ANOMALY_COLUMNS)
+    appended = keep_where(rows, F.size("reasons") == 0).select(*ANOMALY_COLUMNS)
     run_available(appended.writeStream.format("parquet").option("path", dirs.table("appended")),
                   dirs.checkpoint("append"))
-    quarantined = rows.where(F.size("reasons") > 0).select(*MESSAGE_KEY, "reasons")
+    quarantined = keep_where(rows, F.size("reasons") > 0).select(*MESSAGE_KEY, "reasons")
     run_available(quarantined.writeStream.format("parquet").option("path", dirs.table("quarantine")),
                   dirs.checkpoint("quarantine"))
     return spark.read.parquet(dirs.table("appended")).select(*ANOMALY_COLUMNS)
