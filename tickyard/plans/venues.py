@@ -60,3 +60,39 @@ def venue_subscription_symbols(spark: SparkSession, folder: str, symbols: Sequen
         "venue", "venue_symbol", F.upper("symbol").alias("_canon")).distinct()
     joined = requested.join(F.broadcast(listed), F.upper(requested["requested"]) == listed["_canon"])
     return joined.select("venue", "requested", "venue_symbol")
+
+
+# Reference SQL (DuckDB) of the canonical symbol map.
+CANONICAL_SYMBOL_MAP_SQL = """
+WITH pairs AS (
+  SELECT venue, CASE WHEN venue = 'coinbase' THEN body->>'$.product_id' ELSE body->>'$[3]' END AS venue_symbol
+  FROM venue_frames
+  WHERE (venue = 'coinbase' AND coalesce(try(json_type(body) = 'OBJECT' AND body->>'$.type' = 'ticker'), false))
+     OR (venue = 'kraken' AND coalesce(try(json_type(body) = 'ARRAY' AND json_array_length(body) >= 4), false))),
+counted AS (SELECT venue, venue_symbol, count(*) AS frames FROM pairs WHERE venue_symbol IS NOT NULL GROUP BY 1, 2),
+mapped AS (SELECT venue, venue_symbol, min(symbol) AS symbol FROM symbol_map WHERE symbol IS NOT NULL GROUP BY 1, 2)
+SELECT c.venue, c.venue_symbol, coalesce(m.symbol, regexp_replace(c.venue_symbol, '[-/]', '', 'g')) AS symbol, c.frames
+FROM counted c LEFT JOIN mapped m ON c.venue = m.venue AND c.venue_symbol = m.venue_symbol
+"""
+
+# Reference SQL of the subscription pair names of the five default symbols.
+VENUE_SUBSCRIPTION_SYMBOLS_SQL = """
+SELECT DISTINCT m.venue, r.requested, m.venue_symbol
+FROM (SELECT unnest(['BTCUSDT', 'ETHUSDT', 'DOGEUSDT', 'BNBUSDT', 'XRPUSDT']) AS requested) r
+JOIN symbol_map m ON upper(m.symbol) = upper(r.requested)
+WHERE m.venue IN ('coinbase', 'kraken')
+"""
+
+# Reference SQL of the Binance ticker normalizer.
+BINANCE_FRAME_TICKS_SQL = """
+SELECT frame_id, s AS symbol, c AS price, pp AS price_change, v AS volume, h AS high, l AS low,
+       CAST(e AS BIGINT) AS "timestamp", 'binance_websocket' AS source
+FROM (SELECT frame_id, body->>'$.s' AS s,
+             TRY_CAST(body->>'$.c' AS DOUBLE) AS c, TRY_CAST(body->>'$.P' AS DOUBLE) AS pp,
+             TRY_CAST(body->>'$.v' AS DOUBLE) AS v, TRY_CAST(body->>'$.h' AS DOUBLE) AS h,
+             TRY_CAST(body->>'$.l' AS DOUBLE) AS l, TRY_CAST(body->>'$.E' AS DOUBLE) AS e
+      FROM venue_frames
+      WHERE venue = 'binance' AND coalesce(try(json_type(body) = 'OBJECT'), false))
+WHERE s IS NOT NULL AND c IS NOT NULL AND pp IS NOT NULL AND v IS NOT NULL AND h IS NOT NULL AND l IS NOT NULL
+  AND e IS NOT NULL AND e = floor(e)
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard.constants import ANOMALY_TOPIC, INDICATOR_TOPIC, MARKET_TOPIC, PRICE_TOPIC
-from tickyard.functions.rows import keep_where
+from tickyard.functions.rows import keep_where, spread
 from tickyard.operators import loaders
 from tickyard.operators.upsert import number_new_rows, upsert
 from tickyard.sources.feed import MESSAGE_KEY, read_feed_stream, unique_stream_messages
@@ -35,7 +35,7 @@ def _log_batches(mapper: Callable[[DataFrame], DataFrame], dirs: StreamDirs, upd
     updates, quarantine = dirs.table("updates"), dirs.table("quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = mapper(batch).persist()
+        rows = mapper(spread(batch)).persist()
         rows.where(F.size("reasons") == 0).select(*update_cols).write.mode("overwrite").parquet(
             f"{updates}/batch={batch_id:012d}")
         rows.where(F.size("reasons") > 0).select(*MESSAGE_KEY, "msg_key", "reasons").write.mode("overwrite").parquet(
