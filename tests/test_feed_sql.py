@@ -18,6 +18,9 @@ CASES = [
     (venues.canonical_symbol_map, venues.CANONICAL_SYMBOL_MAP_SQL),
     (venues.venue_subscription_symbols, venues.VENUE_SUBSCRIPTION_SYMBOLS_SQL),
     (venues.binance_frame_ticks, venues.BINANCE_FRAME_TICKS_SQL),
+    (venues.coinbase_frame_ticks, venues.COINBASE_FRAME_TICKS_SQL),
+    (venues.kraken_frame_ticks, venues.KRAKEN_FRAME_TICKS_SQL),
+    (venues.gecko_frame_snapshots, venues.GECKO_FRAME_SNAPSHOTS_SQL),
 ]
 
 
@@ -32,3 +35,20 @@ def test_matches_reference_sql(spark, request, data, job, sql):
 def test_backfill_indicators_match_sql(spark, request, data):
     folder = request.getfixturevalue(data)
     assert_same(backfill.backfill_indicators(spark, folder), folder, backfill.BACKFILL_INDICATORS_SQL)
+
+
+LOADS = [
+    (feed.analytical_raw_load, feed.ANALYTICAL_RAW_LOAD_SQL),
+    (feed.analytical_bar_load, feed.ANALYTICAL_BAR_LOAD_SQL),
+    (feed.quarantine_price_rows, feed.QUARANTINE_PRICE_ROWS_SQL),
+    (feed.analytical_trend_load, feed.ANALYTICAL_TREND_LOAD_SQL),
+    (feed.analytical_anomaly_load, feed.ANALYTICAL_ANOMALY_LOAD_SQL),
+    (feed.analytical_indicator_load, feed.ANALYTICAL_INDICATOR_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LOADS, ids=[c[0].__name__ for c in LOADS])
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_loads_match_sql(spark, request, data, job, sql):
+    folder = request.getfixturevalue(data)
+    assert_same(job(spark, folder), folder, sql)

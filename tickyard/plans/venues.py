@@ -96,3 +96,58 @@ FROM (SELECT frame_id, body->>'$.s' AS s,
 WHERE s IS NOT NULL AND c IS NOT NULL AND pp IS NOT NULL AND v IS NOT NULL AND h IS NOT NULL AND l IS NOT NULL
   AND e IS NOT NULL AND e = floor(e)
 """
+
+# Reference SQL of the Coinbase ticker normalizer.
+COINBASE_FRAME_TICKS_SQL = """
+SELECT frame_id,
+       CASE pid WHEN 'BTC-USD' THEN 'BTCUSDT' WHEN 'ETH-USD' THEN 'ETHUSDT' WHEN 'DOGE-USD' THEN 'DOGEUSDT'
+                WHEN 'XRP-USD' THEN 'XRPUSDT' ELSE replace(replace(pid, '-', ''), '/', '') END AS symbol,
+       price, 0.0 AS price_change,
+       CASE WHEN t_v IS NULL THEN 0.0 ELSE v END AS volume,
+       CASE WHEN t_h IS NULL THEN price ELSE h END AS high,
+       CASE WHEN t_l IS NULL THEN price ELSE l END AS low,
+       epoch_ms(ts) AS "timestamp", 'coinbase_websocket' AS source
+FROM (SELECT frame_id, body->>'$.product_id' AS pid, TRY_CAST(body->>'$.price' AS DOUBLE) AS price,
+             json_type(body, '$.volume_24h') AS t_v, TRY_CAST(body->>'$.volume_24h' AS DOUBLE) AS v,
+             json_type(body, '$.high_24h') AS t_h, TRY_CAST(body->>'$.high_24h' AS DOUBLE) AS h,
+             json_type(body, '$.low_24h') AS t_l, TRY_CAST(body->>'$.low_24h' AS DOUBLE) AS l,
+             TRY_CAST(body->>'$.time' AS TIMESTAMPTZ) AS ts
+      FROM venue_frames
+      WHERE venue = 'coinbase' AND coalesce(try(json_type(body) = 'OBJECT'), false) AND body->>'$.type' = 'ticker')
+WHERE pid IS NOT NULL AND price IS NOT NULL AND ts IS NOT NULL
+  AND (t_v IS NULL OR v IS NOT NULL) AND (t_h IS NULL OR h IS NOT NULL) AND (t_l IS NULL OR l IS NOT NULL)
+"""
+
+# Reference SQL of the Kraken ticker normalizer.
+KRAKEN_FRAME_TICKS_SQL = """
+SELECT frame_id,
+       CASE pair WHEN 'XBT/USD' THEN 'BTCUSDT' WHEN 'ETH/USD' THEN 'ETHUSDT' WHEN 'DOGE/USD' THEN 'DOGEUSDT'
+                 WHEN 'XRP/USD' THEN 'XRPUSDT' ELSE replace(replace(pair, '-', ''), '/', '') END AS symbol,
+       price, 0.0 AS price_change,
+       CASE WHEN t_v IS NULL THEN 0.0 ELSE v END AS volume,
+       CASE WHEN t_h IS NULL THEN 0.0 ELSE h END AS high,
+       CASE WHEN t_l IS NULL THEN 0.0 ELSE l END AS low,
+       epoch_ms(received_at) AS "timestamp", 'kraken_websocket' AS source
+FROM (SELECT frame_id, received_at, body->>'$[3]' AS pair, TRY_CAST(body->>'$[1].c[0]' AS DOUBLE) AS price,
+             json_type(body, '$[1].v') AS t_v, TRY_CAST(body->>'$[1].v[1]' AS DOUBLE) AS v,
+             json_type(body, '$[1].h') AS t_h, TRY_CAST(body->>'$[1].h[1]' AS DOUBLE) AS h,
+             json_type(body, '$[1].l') AS t_l, TRY_CAST(body->>'$[1].l[1]' AS DOUBLE) AS l,
+             json_type(body, '$[1]') AS t_1, json_type(body, '$[1].c') AS t_c
+      FROM venue_frames
+      WHERE venue = 'kraken' AND coalesce(try(json_type(body) = 'ARRAY' AND json_array_length(body) >= 4), false))
+WHERE t_1 = 'OBJECT' AND t_c IS NOT NULL AND pair IS NOT NULL AND price IS NOT NULL
+  AND (t_v IS NULL OR v IS NOT NULL) AND (t_h IS NULL OR h IS NOT NULL) AND (t_l IS NULL OR l IS NOT NULL)
+"""
+
+# Reference SQL of the CoinGecko response explosion.
+GECKO_FRAME_SNAPSHOTS_SQL = """
+SELECT frame_id, c->>'$.id' AS id, upper(c->>'$.symbol') AS symbol, c->>'$.name' AS name,
+       TRY_CAST(c->>'$.current_price' AS DOUBLE) AS current_price, TRY_CAST(c->>'$.market_cap' AS DOUBLE) AS market_cap,
+       TRY_CAST(c->>'$.price_change_percentage_24h' AS DOUBLE) AS price_change_24h,
+       TRY_CAST(c->>'$.total_volume' AS DOUBLE) AS volume_24h, epoch_ms(received_at) AS "timestamp",
+       'coingecko_api' AS source
+FROM (SELECT frame_id, received_at, unnest(json_extract(body, '$[*]')) AS c FROM venue_frames
+      WHERE venue = 'coingecko' AND coalesce(try(json_type(body) = 'ARRAY'), false))
+WHERE json_type(c) = 'OBJECT' AND c->>'$.id' IS NOT NULL AND c->>'$.symbol' IS NOT NULL
+  AND TRY_CAST(c->>'$.current_price' AS DOUBLE) IS NOT NULL
+"""
