@@ -6,6 +6,7 @@ import pytest
 
 from tests.oracle import assert_same
 from tickyard.plans import backfill, feed, venues
+from tickyard.streaming import serving
 
 CASES = [
     (feed.parse_tick_messages, feed.PARSE_TICK_MESSAGES_SQL),
@@ -52,3 +53,17 @@ LOADS = [
 def test_loads_match_sql(spark, request, data, job, sql):
     folder = request.getfixturevalue(data)
     assert_same(job(spark, folder), folder, sql)
+
+
+SERVING = [
+    (serving.serving_price_load, serving.SERVING_PRICE_LOAD_SQL),
+    (serving.serving_indicator_load, serving.SERVING_INDICATOR_LOAD_SQL),
+    (serving.serving_anomaly_load, serving.SERVING_ANOMALY_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SERVING, ids=[c[0].__name__ for c in SERVING])
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_serving_loads_match_sql(spark, request, data, job, sql):
+    folder = request.getfixturevalue(data)
+    assert_same(job(spark, folder), folder, sql)

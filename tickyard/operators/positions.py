@@ -30,8 +30,9 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
         .checkpoint(eager=True)
     )
     pieces = tagged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
+    # One row per (partition, group): at most groups + partitions rows.
     by_group = Window.partitionBy(*group_cols)
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.select(
         "_pid", *group_cols, "_first",
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"),

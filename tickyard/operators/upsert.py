@@ -14,16 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickyard.operators.positions import ordered_positions
+
 
 def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str], set_columns: Sequence[str],
-           seq: Sequence[str], keep_columns: Sequence[str] = (), id_col: str | None = None) -> DataFrame:
+           seq: Sequence[str], keep_columns: Sequence[str] = (), id_col: str | None = None,
+           created: str = "keep") -> DataFrame:
     """Resolve ``updates`` into ``current``.
 
     ``set_columns`` come from the update with the greatest ``seq`` (current rows
     rank below every update); ``keep_columns`` keep the current row's value
-    and are NULL for new keys; ``created_at`` is the earliest seen. When
-    ``id_col`` is given, existing rows keep their id and new keys get NULL
-    there, for the caller to number.
+    and are NULL for new keys. ``created_at`` keeps the current row's value
+    (``created="keep"``) or takes the earliest over the current row and the
+    updates (``created="earliest"``); new keys take their earliest update's.
+    When ``id_col`` is given, existing rows keep their id and new keys get
+    NULL there, for the caller to number.
     """
     keys, set_columns, keep_columns = list(keys), list(set_columns), list(keep_columns)
     carried = keep_columns + ([id_col] if id_col else [])
@@ -46,19 +51,27 @@ def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str], set_colu
         F.max_by("_set", F.struct("_kind", "_seq")).alias("_set"),
         F.max_by("_keep", F.struct(-F.col("_kind"))).alias("_keep"),
         F.max("_kind").alias("updated"),
-        F.min("created_at").alias("created_at"),
+        F.max(F.when(F.col("_kind") == 0, F.col("created_at"))).alias("_cur_created"),
+        F.min(F.when(F.col("_kind") == 1, F.col("created_at"))).alias("_upd_created"),
     )
+    if created == "keep":
+        created_at = F.coalesce("_cur_created", "_upd_created")
+    else:
+        created_at = F.least("_cur_created", "_upd_created")
+    merged = merged.withColumn("created_at", created_at)
     return merged.select(*keys, *[F.col("_set")[c].alias(c) for c in set_columns],
                          *[F.col("_keep")[c].alias(c) for c in carried], "created_at",
                          (F.col("updated") == 1).alias("updated"))
 
 
-def number_new_rows(df: DataFrame, id_col: str, base: DataFrame) -> DataFrame:
-    """Give rows with a NULL id fresh ids above the largest id of ``base``.
+def number_new_rows(df: DataFrame, id_col: str, base: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give rows with a NULL id fresh ids above the largest id of ``base``, dense in ``order``.
 
-    The offset is one scalar aggregate; new ids come from
-    ``monotonically_increasing_id`` (unique, not dense), so no single task
-    numbers all rows.
+    The offset is one scalar aggregate; positions in ``order`` come from a
+    distributed range sort (``ordered_positions``), so no single task numbers
+    all rows and reruns number the same rows the same way.
     """
-    start = base.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
-    return df.withColumn(id_col, F.coalesce(F.col(id_col), F.lit(int(start) + 1) + F.monotonically_increasing_id()))
+    start = int(base.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0])
+    fresh = ordered_positions(df.where(F.col(id_col).isNull()), [], list(order))
+    fresh = fresh.withColumn(id_col, F.lit(start + 1) + F.col("_pos")).drop("_pos", "_rpos", "_n")
+    return df.where(F.col(id_col).isNotNull()).unionByName(fresh.select(*df.columns))

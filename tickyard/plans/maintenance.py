@@ -105,7 +105,8 @@ def raw_updates(raw: DataFrame) -> DataFrame:
 def compact_prices(current: DataFrame, updates: DataFrame) -> DataFrame:
     merged = upsert(current, updates.withColumn("_p", F.col("price")).withColumn("_v", F.col("volume")),
                     keys=["symbol", "timestamp", "source"],
-                    set_columns=["price", "volume", "high_24h", "low_24h", "change_24h"], seq=["_p", "_v"])
+                    set_columns=["price", "volume", "high_24h", "low_24h", "change_24h"], seq=["_p", "_v"],
+                    created="earliest")
     return merged.select(*COMPACTED_COLUMNS)
 
 
