@@ -2,9 +2,9 @@
 
 Batch plan (any window length, any skew):
 
-1. Positive-price ticks get their position inside (symbol, window) from a
-   global range sort (``ordered_positions``), so a hot symbol's window is
-   spread over many tasks.
+1. Every tick gets its position inside (symbol, window) from one global
+   range sort (``ordered_positions``), so a hot symbol's window is spread
+   over many tasks; non-positive prices sort last and are not counted.
 2. One aggregation per (symbol, window) computes, as partial aggregates:
    counts and event-time bounds over all ticks, the EMA sums
    sum(alpha * (1 - alpha)^(rank from end) * price) for the three fixed
@@ -51,9 +51,13 @@ def windowed_indicators(ticks: DataFrame, size: str | int = "20 seconds") -> Dat
     base = ticks.select("symbol", "price", "timestamp", "kafka_partition", "kafka_offset",
                         window_bound(F.col("timestamp"), size_ms).alias("_w"))
     group = ["symbol", "_w"]
-    positive = ordered_positions(base.where(F.col("price") > 0), group, ["timestamp", "kafka_partition", "kafka_offset"])
-    others = base.where(~(F.col("price") > 0) | F.col("price").isNull())
-    rows = positive.unionByName(others, allowMissingColumns=True)
+    # Non-positive prices sort after the positive ones of their window, so
+    # positive rows hold positions 0 .. m - 1 among themselves.
+    positive = F.coalesce(F.col("price") > 0, F.lit(False))
+    rows = ordered_positions(base.withColumn("_np", (~positive).cast("int")), group,
+                             ["_np", "timestamp", "kafka_partition", "kafka_offset"], count_if=positive)
+    rows = rows.withColumn("_rpos", F.when(F.col("_np") == 0, F.col("_m") - 1 - F.col("_pos")))
+    rows = rows.withColumn("_pos", F.when(F.col("_np") == 0, F.col("_pos")))
 
     pos_ok = F.col("_pos").isNotNull()
     ema_sums = [F.sum(F.when(pos_ok, F.lit(a) * F.pow(F.lit(1.0 - a), F.col("_rpos")) * F.col("price"))).alias(name)

@@ -14,6 +14,7 @@ from tickyard.sources.feed import read_feed
 
 
 def _ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid unique ticks; all alert and indicator branches share their scan, parse and shuffle."""
     use_utc(spark)
     shared_dir(spark)
     return ticks_from_feed(read_feed(spark, folder, [PRICE_TOPIC])).select(

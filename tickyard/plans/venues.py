@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickyard.constants import DEFAULT_SYMBOLS, MARKET_TOPIC, PRICE_TOPIC
 from tickyard.operators import frames as fr
-from tickyard.session import run_dir, use_utc
+from tickyard.session import run_dir, shared_dir, use_utc
 from tickyard.sources.tables import read_table
 
 
@@ -20,8 +20,9 @@ def _frames(spark: SparkSession, folder: str) -> DataFrame:
 
 def _publish(spark: SparkSession, rows: DataFrame, columns: list[str], topic: str, out_dir: str | None) -> DataFrame:
     """Write the messages as JSON lines (key, value) to the topic folder; return the normalized rows."""
-    rows = rows.persist()
     path = out_dir or f"{run_dir(spark, 'frames')}/{topic}"
+    shared_dir(spark)
+    rows = rows.checkpoint(eager=True)
     fr.encode_messages(rows, columns).write.mode("error").json(path)
     return rows.select(*columns)
 
