@@ -35,7 +35,9 @@ def split_feed(sf001):
     return first, lambda: con.execute(rest)
 
 
-def test_landing_equals_batch_parse(spark, sf001):
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_landing_equals_batch_parse(spark, request, data):
+    sf001 = request.getfixturevalue(data)
     streamed = landing.tick_landing_stream(spark, sf001)
     batch = ticks_from_feed(read_feed(spark, sf001)).select(
         *[c if c != "timestamp" else "event_ts" for c in TICK_COLUMNS])
@@ -53,7 +55,9 @@ def test_landing_restart_keeps_each_message_once(spark, sf001, split_feed):
     _same(again.select("kafka_partition", "kafka_offset"), whole.select("kafka_partition", "kafka_offset"))
 
 
-def test_alert_stream_matches_backfill(spark, sf001):
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_alert_stream_matches_backfill(spark, request, data):
+    sf001 = request.getfixturevalue(data)
     streamed = alerts.tick_alert_stream(spark, sf001)
     batch = backfill.backfill_alerts(spark, sf001)
     per_tick = ["VOLATILITY_SPIKE", "PRICE_MOVEMENT"]
@@ -73,7 +77,9 @@ def test_indicator_stream_windows_match_backfill(spark, sf001):
     assert off.count() == 0
 
 
-def test_quote_board_equals_batch(spark, sf001):
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_quote_board_equals_batch(spark, request, data):
+    sf001 = request.getfixturevalue(data)
     streamed = boards.stream_latest_quotes(spark, sf001)
     ticks = ticks_from_feed(read_feed(spark, sf001))
     _same(streamed, boards.latest_quote_board(ticks).select("symbol", "price", "volume", "event_ts"))
@@ -88,13 +94,17 @@ def test_quote_board_restart(spark, sf001, split_feed):
     _same(again, boards.stream_latest_quotes(spark, sf001))
 
 
-def test_ingest_counters_equal_batch(spark, sf001):
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_ingest_counters_equal_batch(spark, request, data):
+    sf001 = request.getfixturevalue(data)
     streamed = boards.stream_ingest_stats(spark, sf001)
     batch = message_counters(read_feed(spark, sf001), with_event_time=False)
     _same(streamed, batch.select(*streamed.columns))
 
 
-def test_candle_views_equal_batch(spark, sf001):
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_candle_views_equal_batch(spark, request, data):
+    sf001 = request.getfixturevalue(data)
     streamed = candles.candle_views_stream(spark, sf001)
     raw = read_table(spark, sf001, "raw_price_store")
     _same(streamed, candles_for_periods(raw, candles.VIEW_PERIODS).select(*candles.CANDLE_VIEW_COLUMNS))
@@ -113,6 +123,8 @@ def test_serving_price_load_replay_changes_nothing(spark, sf001):
     assert first.where(F.col("price") <= 0).count() == 0
 
 
-def test_serving_anomaly_load_once_per_message(spark, sf001):
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_serving_anomaly_load_once_per_message(spark, request, data):
+    sf001 = request.getfixturevalue(data)
     rows = serving.serving_anomaly_load(spark, sf001)
     assert rows.count() == rows.select("kafka_partition", "kafka_offset").distinct().count()

@@ -84,16 +84,16 @@ def coinbase_ticks(frames: DataFrame) -> DataFrame:
     ))
 
 
-def _kraken_pair_and_shape(df: DataFrame, p: Payload) -> tuple[Column, Column]:
+def _kraken_shape(p: Payload) -> tuple[Column, Column]:
+    """Whether the frame is an array of at least four items, and its pair name (item 3)."""
     items = F.expr("try_variant_get(_v, '$', 'array<variant>')")
-    is_ticker = p.is_array() & (F.size(items) >= 4)
-    return is_ticker, _at("_v", "$[3]")
+    return p.is_array() & (F.size(items) >= 4), _at("_v", "$[3]")
 
 
 def kraken_ticks(frames: DataFrame) -> DataFrame:
     """Ticker arrays [channel, {c, v, h, l, ...}, 'ticker', pair]; time is the frame's arrival."""
     df, p = _parsed(frames, "kraken")
-    is_array4, pair = _kraken_pair_and_shape(df, p)
+    is_array4, pair = _kraken_shape(p)
     has_c = F.expr("schema_of_variant(variant_get(_v, '$[1]'))").startswith("OBJECT") & _present_at("_v", "$[1].c")
     price = _num_at("_v", "$[1].c[0]")
 

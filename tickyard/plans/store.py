@@ -266,7 +266,7 @@ def critical_alerts(spark: SparkSession, folder: str, hours: float = 24, k: int
     alerts = _read(spark, folder, "alert_store")
     order = [F.col("timestamp").desc(), F.col("id").desc()]
     newest = alerts.where(F.col("timestamp") >= cutoff(as_of, hours)).orderBy(*order).limit(100)
-    high = newest.where(F.lower(F.trim(F.col("severity"))) == "high")
+    high = newest.where(F.lower(F.regexp_replace(F.col("severity"), r"^\s+|\s+$", "")) == "high")
     return high.orderBy(*order).limit(int(k)).select("id", "symbol", "alert_type", "severity", "timestamp", "description")
 
 
@@ -421,7 +421,7 @@ CRITICAL_ALERTS_SQL = f"""
 SELECT id, symbol, alert_type, severity, "timestamp", description FROM (
   SELECT * FROM alert_store WHERE "timestamp" >= {_AS_OF_SQL} - INTERVAL 24 HOUR
   ORDER BY "timestamp" DESC, id DESC LIMIT 100)
-WHERE lower(trim(severity)) = 'high' ORDER BY "timestamp" DESC, id DESC LIMIT 3
+WHERE lower(regexp_replace(severity, '^\\s+|\\s+$', '', 'g')) = 'high' ORDER BY "timestamp" DESC, id DESC LIMIT 3
 """
 
 # RSI zone of every stored indicator row.
