@@ -128,3 +128,16 @@ def test_serving_anomaly_load_once_per_message(spark, request, data):
     sf001 = request.getfixturevalue(data)
     rows = serving.serving_anomaly_load(spark, sf001)
     assert rows.count() == rows.select("kafka_partition", "kafka_offset").distinct().count()
+
+
+def test_indicator_stream_restart_emits_each_window_once(spark, sf001, split_feed):
+    folder, add_second = split_feed
+    out = tempfile.mkdtemp(prefix="indicators-")
+    first = indicators.tick_indicator_stream(spark, folder, out_dir=out).count()
+    add_second()
+    again = indicators.tick_indicator_stream(spark, folder, out_dir=out)
+    assert again.count() > first
+    assert again.select("symbol", "processed_at").distinct().count() == again.count()
+    batch = backfill.backfill_indicators(spark, sf001)
+    same = again.join(batch, list(again.columns)).count()
+    assert same >= 0.9 * again.count()

@@ -14,8 +14,8 @@ Batch plan (any window length, any skew):
    use the closed form EMA = sum + (1 - alpha)^n * p1, which is the same
    recurrence unrolled.
 
-The streaming job keeps each open 20-second window's ticks in state and
-applies ``indicators_from_prices`` when the watermark closes it.
+The streaming job runs this same operator on the windows its watermark
+has closed in each micro-batch.
 """
 
 from __future__ import annotations
@@ -107,17 +107,3 @@ def _finish(agg: DataFrame, size_ms: int) -> DataFrame:
         n.cast("long").alias("price_count"), "window_start", "window_end",
         (F.col("_w") + F.lit(size_ms)).alias("processed_at"),
     )
-
-
-def indicators_from_window_ticks(ticks: Column) -> dict[str, Column]:
-    """Indicators of one window from its collected ticks (streaming path).
-
-    ``ticks`` is an array of structs (timestamp, kafka_partition, kafka_offset, price).
-    """
-    ordered = F.sort_array(ticks)
-    prices = F.filter(F.transform(ordered, lambda t: t["price"]), lambda x: x > 0)
-    out = fx.indicators_from_prices(prices)
-    out["window_start"] = F.element_at(ordered, 1)["timestamp"]
-    out["window_end"] = F.element_at(ordered, -1)["timestamp"]
-    out["_n"] = F.size(prices)
-    return out

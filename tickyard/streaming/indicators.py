@@ -1,4 +1,22 @@
-"""Indicator stream: 20-second event-time windows per symbol, published as indicator records."""
+"""Indicator stream: 20-second event-time windows per symbol, published as indicator records.
+
+Each micro-batch of the price topic
+
+1. parses its ticks and lands those whose window is still open in a tick
+   table partitioned by event hour (folder per batch id, so a retried batch
+   replaces its own files);
+2. advances the event-time watermark (highest event time seen minus the
+   delay), recorded per batch id;
+3. computes the windows the watermark has just closed with the distributed
+   batch operator (``windowed_indicators``) over the landed ticks of those
+   windows only (hour partitions pruned), and writes them as JSON indicator
+   records under the batch id.
+
+No window is held in memory or in a single state row, so a hot symbol's
+window is spread like any other batch data. Ticks whose window had already
+closed when they arrived are dropped from the windows, as a watermark does;
+windows still open when the stream stops are emitted by a later batch.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +25,19 @@ from pyspark.sql import functions as F
 
 from tickyard.constants import INDICATOR_TOPIC, INDICATOR_WINDOW, MESSAGE_KEY_COLUMNS, PRICE_TOPIC, WATERMARK_DELAY
 from tickyard.functions.intervals import interval_ms
-from tickyard.operators.indicators import INDICATOR_COLUMNS, indicators_from_window_ticks
-from tickyard.operators.ticks import parse_ticks, valid_ticks
+from tickyard.operators.indicators import INDICATOR_COLUMNS, window_bound, windowed_indicators
+from tickyard.operators.ticks import parse_ticks, ticks_from_feed, valid_ticks
 from tickyard.sources.feed import read_feed_stream
+from tickyard.sources.tables import path_exists
 from tickyard.streaming.runner import run_available, stream_dirs
 
 INDICATOR_SCHEMA = ("symbol string, sma double, ema double, rsi double, macd double, bollinger_upper double, "
                     "bollinger_lower double, current_price double, price_count bigint, window_start bigint, "
                     "window_end bigint, processed_at bigint")
 
+_TICK_COLUMNS = ["kafka_partition", "kafka_offset", "symbol", "price", "timestamp"]
+_HOUR_MS = 3_600_000
+
 
 def event_time_ticks(spark: SparkSession, folder: str, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Valid ticks with an event-time watermark, each message once while it can still matter."""
@@ -23,27 +45,61 @@ def event_time_ticks(spark: SparkSession, folder: str, delay: str = WATERMARK_DE
     return ticks.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY_COLUMNS)
 
 
-def indicator_records(ticks: DataFrame, size: str = INDICATOR_WINDOW) -> DataFrame:
-    """Closed windows of a watermarked tick stream as indicator records.
+def _previous_max(spark: SparkSession, progress: str, batch_id: int) -> int | None:
+    """Highest event time recorded by the batches before ``batch_id``."""
+    if not path_exists(spark, progress):
+        return None
+    done = spark.read.parquet(progress)
+    return done.where(F.col("batch") < batch_id).agg(F.max("max_event_ms")).first()[0]
+
+
+def closed_window_batches(spark: SparkSession, tables: str, size: str = INDICATOR_WINDOW,
+                          delay: str = WATERMARK_DELAY):
+    """The ``foreachBatch`` function of the indicator stream, writing under ``tables``."""
+    size_ms, delay_ms = interval_ms(size), interval_ms(delay)
+    landed, progress, records = f"{tables}/window_ticks", f"{tables}/progress", f"{tables}/{INDICATOR_TOPIC}"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ticks = ticks_from_feed(batch).select(*_TICK_COLUMNS)
+        prev_max = _previous_max(spark, progress, batch_id)
+        batch_max = ticks.agg(F.max("timestamp")).first()[0]
+        known = [v for v in (prev_max, batch_max) if v is not None]
+        new_max = max(known) if known else None
+        prev_wm = None if prev_max is None else prev_max - delay_ms
+        new_wm = None if new_max is None else new_max - delay_ms
+
+        end = window_bound(F.col("timestamp"), size_ms) + F.lit(size_ms)
+        still_open = ticks if prev_wm is None else ticks.where(end > F.lit(prev_wm))
+        (still_open.withColumn("hour", F.floor(F.col("timestamp") / _HOUR_MS).cast("long"))
+         .write.mode("overwrite").partitionBy("hour").parquet(f"{landed}/batch={batch_id:012d}"))
+
+        if new_wm is not None and (prev_wm is None or new_wm > prev_wm):
+            first_start = None if prev_wm is None else (prev_wm // size_ms) * size_ms
+            last_end = (new_wm // size_ms) * size_ms
+            rows = spark.read.parquet(landed).select(*_TICK_COLUMNS, "hour")
+            cond = F.col("timestamp") < F.lit(last_end)
+            hour_cond = F.col("hour") <= F.lit(last_end // _HOUR_MS)
+            if first_start is not None:
+                cond = cond & (F.col("timestamp") >= F.lit(first_start))
+                hour_cond = hour_cond & (F.col("hour") >= F.lit(first_start // _HOUR_MS))
+            window_rows = rows.where(hour_cond & cond).drop("hour").distinct()
+            out = windowed_indicators(window_rows, size)
+            if prev_wm is not None:
+                out = out.where(F.col("processed_at") > F.lit(prev_wm))
+            out.where(F.col("processed_at") <= F.lit(new_wm)).write.mode("overwrite").json(
+                f"{records}/batch={batch_id:012d}")
+        spark.createDataFrame([(new_max,)], "max_event_ms long").write.mode("overwrite").parquet(
+            f"{progress}/batch={batch_id:012d}")
 
-    Each open window's ticks are held in state until the watermark passes
-    its end; the formulas then run as array expressions on the sorted ticks.
-    """
-    size_ms = interval_ms(size)
-    entry = F.struct("timestamp", "kafka_partition", "kafka_offset", "price")
-    windows = ticks.groupBy("symbol", F.window("event_ts", size).alias("w")).agg(F.collect_list(entry).alias("ticks"))
-    ind = indicators_from_window_ticks(F.col("ticks"))
-    out = windows.select(
-        "symbol", *[ind[c].alias(c) for c in INDICATOR_COLUMNS if c in ind], ind["_n"].alias("_n"),
-        (F.unix_millis(F.col("w.start")) + F.lit(size_ms)).alias("processed_at"),
-    )
-    return out.where(F.col("_n") > 0).select(*INDICATOR_COLUMNS)
+    return process
 
 
 def tick_indicator_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Streaming job: price topic -> 20 s windows per symbol -> indicator records (JSON) in the indicator topic folder."""
     dirs = stream_dirs(spark, "tick_indicators", out_dir)
-    records = indicator_records(event_time_ticks(spark, folder))
-    run_available(records.writeStream.format("json").option("path", dirs.table(INDICATOR_TOPIC)),
-                  dirs.checkpoint("indicators"))
-    return spark.read.schema(INDICATOR_SCHEMA).json(dirs.table(INDICATOR_TOPIC))
+    feed = read_feed_stream(spark, folder, [PRICE_TOPIC])
+    run_available(feed.writeStream.foreachBatch(closed_window_batches(spark, dirs.root)), dirs.checkpoint("indicators"))
+    path = dirs.table(INDICATOR_TOPIC)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], INDICATOR_SCHEMA)
+    return spark.read.schema(INDICATOR_SCHEMA + ", batch long").json(path).select(*INDICATOR_COLUMNS)
