@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import assert_same
 from tickyard.operators.candles import candles_for_periods
 from tickyard.operators.messages import message_counters
 from tickyard.operators.ticks import TICK_COLUMNS, ticks_from_feed
@@ -21,7 +22,7 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def split_feed(sf001):
     """The feed split by arrival order (capture sequence) into two files, the second added after a first run."""
     first = tempfile.mkdtemp(prefix="feed-split-")
@@ -107,7 +108,25 @@ def test_candle_views_equal_batch(spark, request, data):
     sf001 = request.getfixturevalue(data)
     streamed = candles.candle_views_stream(spark, sf001)
     raw = read_table(spark, sf001, "raw_price_store")
-    _same(streamed, candles_for_periods(raw, candles.VIEW_PERIODS).select(*candles.CANDLE_VIEW_COLUMNS))
+    batch = candles_for_periods(raw, candles.VIEW_PERIODS).select(*candles.CANDLE_VIEW_COLUMNS)
+    exact = [c for c in candles.CANDLE_VIEW_COLUMNS if c not in ("avg_price", "volatility")]
+    _same(streamed.select(*exact), batch.select(*exact))
+    close = streamed.alias("s").join(batch.alias("b"), candles.KEY).where(
+        (F.abs(F.col("s.avg_price") - F.col("b.avg_price")) > 1e-9 * F.abs(F.col("b.avg_price")) + 1e-12)
+        | (F.abs(F.col("s.volatility") - F.col("b.volatility")) > 1e-6 * F.col("b.avg_price") + 1e-9))
+    assert close.count() == 0
+
+
+def test_candle_partials_merge_across_batches(spark, sf001):
+    raw = read_table(spark, sf001, "raw_price_store")
+    halves = raw.randomSplit([0.5, 0.5], seed=7)
+    merged = candles.merge_partials(candles.partial_candles(halves[0]).unionByName(candles.partial_candles(halves[1])))
+    whole = candles_for_periods(raw, candles.VIEW_PERIODS).select(*candles.CANDLE_VIEW_COLUMNS)
+    exact = [c for c in candles.CANDLE_VIEW_COLUMNS if c not in ("avg_price", "volatility")]
+    _same(merged.select(*exact), whole.select(*exact))
+    off = merged.alias("s").join(whole.alias("b"), candles.KEY).where(
+        F.abs(F.col("s.volatility") - F.col("b.volatility")) > 1e-6 * F.col("b.avg_price") + 1e-9)
+    assert off.count() == 0
 
 
 def test_serving_price_load_replay_changes_nothing(spark, sf001):
@@ -141,3 +160,9 @@ def test_indicator_stream_restart_emits_each_window_once(spark, sf001, split_fee
     batch = backfill.backfill_indicators(spark, sf001)
     same = again.join(batch, list(again.columns)).count()
     assert same >= 0.9 * again.count()
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_candle_views_match_sql(spark, request, data):
+    folder = request.getfixturevalue(data)
+    assert_same(candles.candle_views_stream(spark, folder), folder, candles.CANDLE_VIEWS_SQL)

@@ -45,12 +45,14 @@ def unique_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def unique_stream_messages(df: DataFrame, delay: str = "1 hour") -> DataFrame:
+def unique_stream_messages(df: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Each message once in a stream.
 
-    Copies carry the original broker time, so state is kept for ``delay``
-    after the newest arrival; an older copy falls behind the watermark and is
-    dropped, which is right because its original was already taken.
+    Copies carry the original broker time, so keys are kept in state only for
+    ``delay`` of broker time; an older copy falls behind the watermark and is
+    dropped, which is right because its original was already taken. The delay
+    only has to cover arrival disorder between partitions, which keeps the
+    de-duplication state to a few minutes of message keys.
     """
     return df.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 

@@ -1,15 +1,19 @@
 """Candle views kept up to date as raw price rows arrive.
 
-A streaming aggregation in update mode keeps the running state of every
-(symbol, period, bucket) in the checkpointed state store. Each micro-batch
-emits only the candles it changed; they are appended to a change log keyed
-by batch id (a retried batch overwrites its own folder). The candle table is
-the newest change per key, written partitioned by month.
+The stream keeps no state. Each micro-batch reduces its rows to partial
+candles per (symbol, period, bucket) — count, price sum, squared deviations
+from the batch mean, first and last price by time, high, low, volume — and
+appends them to a change log under its batch id (a retried batch replaces its
+own folder). Partials merge exactly in any order, so the candle table is one
+aggregation over the log: late rows still count, however late they are, and
+no bucket is ever held in a state store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard.operators.candles import bucket_start
@@ -19,42 +23,77 @@ from tickyard.streaming.runner import run_available, stream_dirs
 VIEW_PERIODS = (5, 60, 1440)
 CANDLE_VIEW_COLUMNS = ["symbol", "period_minutes", "bucket_start", "open_price", "close_price", "high_price",
                        "low_price", "avg_price", "volume", "volatility"]
+KEY = ["symbol", "period_minutes", "bucket_start"]
 
 
-def running_candles(prices: DataFrame, periods=VIEW_PERIODS) -> DataFrame:
+def partial_candles(prices: DataFrame, periods: Iterable[int] = VIEW_PERIODS) -> DataFrame:
+    """Mergeable partial candles of some price rows."""
     tagged = prices.select(
         "symbol", "price", "volume", "timestamp",
-        F.explode(F.array(*[F.struct(F.lit(p).cast("long").alias("period_minutes"),
-                                     bucket_start(F.col("timestamp"), p).alias("bucket_start")) for p in periods])).alias("_b"))
-    price = F.col("price")
+        F.explode(F.array(*[F.struct(F.lit(int(p)).cast("long").alias("period_minutes"),
+                                     bucket_start(F.col("timestamp"), int(p)).alias("bucket_start"))
+                            for p in periods])).alias("_b"))
+    price, x = F.col("price"), F.col("price").cast("double")
     return tagged.groupBy("symbol", F.col("_b.period_minutes").alias("period_minutes"),
                           F.col("_b.bucket_start").alias("bucket_start")).agg(
-        F.min_by(price, F.struct(F.col("timestamp"), -price)).alias("open_price"),
-        F.max_by(price, F.struct(F.col("timestamp"), price)).alias("close_price"),
+        F.min(F.struct(F.col("timestamp"), -price, price.alias("p"))).alias("first"),
+        F.max(F.struct(F.col("timestamp"), price, price.alias("p"))).alias("last"),
         F.max(price).alias("high_price"),
         F.min(price).alias("low_price"),
-        F.avg(price.cast("double")).alias("avg_price"),
-        F.sum("volume").cast("decimal(28,8)").alias("volume"),
-        F.coalesce(F.stddev_pop(price.cast("double")), F.lit(0.0)).alias("volatility"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(x).alias("sum_p"),
+        (F.coalesce(F.var_pop(x), F.lit(0.0)) * F.count(F.lit(1))).alias("m2"),
+    )
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Final candles from partials: exact for counts, extremes, first/last and sums; pooled variance for volatility."""
+    n = F.sum("n")
+    mean = F.sum("sum_p") / n
+    # Pooled squared deviations: sum of within-part deviations plus each part's shift from the overall mean.
+    within = F.sum("m2")
+    between = F.sum(F.col("sum_p") * F.col("sum_p") / F.col("n")) - F.sum("sum_p") * F.sum("sum_p") / n
+    agg = partials.groupBy(*KEY).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"),
+        F.sum("volume").alias("volume"), mean.alias("avg_price"), (within + between).alias("_m2"), n.alias("_n"),
+    )
+    return agg.select(
+        *KEY, F.col("first.p").alias("open_price"), F.col("last.p").alias("close_price"), "high_price", "low_price",
+        "avg_price", F.col("volume").cast("decimal(28,8)").alias("volume"),
+        _stddev(F.col("_m2"), F.col("_n")).alias("volatility"),
     )
 
 
+def _stddev(m2: Column, n: Column) -> Column:
+    return F.when(n > 1, F.sqrt(F.greatest(m2 / n, F.lit(0.0)))).otherwise(F.lit(0.0))
+
+
 def candle_views_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Keep 5-minute, hourly and daily candles over the raw price table as rows arrive."""
     dirs = stream_dirs(spark, "candle_views", out_dir)
     prices = read_table_stream(spark, folder, "raw_price_store", RAW_PRICE_SCHEMA)
-    changes = dirs.table("changes")
+    changes = dirs.table("partials")
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{changes}/batch={batch_id:012d}")
-
-    run_available(running_candles(prices).writeStream.outputMode("update").foreachBatch(log),
-                  dirs.checkpoint("candles"))
-    log_rows = spark.read.parquet(changes)
-    key = ["symbol", "period_minutes", "bucket_start"]
-    latest = log_rows.groupBy(*key).agg(F.max_by(F.struct(*[c for c in CANDLE_VIEW_COLUMNS if c not in key]),
-                                                 "batch_id").alias("_c")).select(*key, "_c.*")
+        partial_candles(batch).write.mode("overwrite").parquet(f"{changes}/batch={batch_id:012d}")
+
+    run_available(prices.writeStream.foreachBatch(log), dirs.checkpoint("candles"))
     table = dirs.table("candles")
-    write_by_month(latest, table, ts_col="bucket_start", mode="overwrite")
+    write_by_month(merge_partials(spark.read.parquet(changes).drop("batch")), table, ts_col="bucket_start",
+                   mode="overwrite")
     return spark.read.parquet(table).select(*CANDLE_VIEW_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the final candle views: true candles of 5, 60 and 1440 minutes.
+CANDLE_VIEWS_SQL = """
+SELECT symbol, p AS period_minutes,
+       to_timestamp(floor(epoch_us("timestamp") / (p * 60000000)) * p * 60) AS bucket_start,
+       first(price ORDER BY "timestamp" ASC, price DESC) AS open_price,
+       first(price ORDER BY "timestamp" DESC, price DESC) AS close_price,
+       max(price) AS high_price, min(price) AS low_price, avg(CAST(price AS DOUBLE)) AS avg_price,
+       CAST(sum(volume) AS DECIMAL(28,8)) AS volume, coalesce(stddev_pop(CAST(price AS DOUBLE)), 0) AS volatility
+FROM raw_price_store, (SELECT unnest([5, 60, 1440]::BIGINT[]) AS p)
+GROUP BY 1, 2, 3
+"""
