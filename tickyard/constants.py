@@ -1,7 +1,7 @@
 """Fixed names and thresholds of the market feed.
 
-These values define the data contract of the feed and its tables, so they
-must stay exactly as written here.
+These values are part of the feed's and the tables' format, so they must
+stay exactly as written here.
 """
 
 # Topic names of the captured feed.

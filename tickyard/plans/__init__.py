@@ -1,5 +1,5 @@
 """Jobs: each reads the tables of a data folder, runs operators, and returns a DataFrame.
 
 Every job takes ``(spark, folder, **parameters)``; parameters have the
-defaults of the original service endpoints.
+defaults the dashboard and the query endpoints use.
 """

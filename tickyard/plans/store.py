@@ -140,7 +140,7 @@ def top_gainers(spark: SparkSession, folder: str, k: int = 5, as_of: str | None
 
 
 def top_gainers_by_symbol(spark: SparkSession, folder: str, k: int = 5, as_of: str | None = None) -> DataFrame:
-    """The original dashboard's 'top gainers': first k symbols alphabetically among recent changes."""
+    """The dashboard's 'top gainers' listing: the first k symbols alphabetically among recent changes."""
     cands = _gainer_candidates(_read(spark, folder, "price_store"), as_of)
     return _ranked(cands, [F.col("symbol")], k)
 
