@@ -67,3 +67,44 @@ SERVING = [
 def test_serving_loads_match_sql(spark, request, data, job, sql):
     folder = request.getfixturevalue(data)
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_arrival_lateness_against_brute_force(spark, sf001):
+    import json
+    from collections import defaultdict
+
+    import duckdb
+
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT topic, kafka_partition, kafka_offset, payload, epoch_ms(ingest_ts) "
+        f"FROM read_parquet('{sf001}/feed_records.parquet') WHERE topic IN ('crypto-prices', 'crypto-market-data')"
+    ).fetchall()
+    lags = defaultdict(list)
+    for topic, _, _, payload, ingest_ms in rows:
+        try:
+            doc = json.loads(payload)
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(doc, dict):
+            continue
+        try:
+            ts = float(doc.get("timestamp"))
+        except (TypeError, ValueError):
+            continue
+        if ts > 1e12:
+            event_ms = int(ts)
+        elif ts > 0:
+            event_ms = int(ts * 1000)
+        else:
+            continue
+        src = doc.get("source") if isinstance(doc.get("source"), str) else None
+        lags[(topic, src)].append(ingest_ms - event_ms)
+    got = {(r.topic, r.source): r for r in feed.arrival_lateness(spark, sf001).collect()}
+    assert set(got) == set(lags)
+    for key, values in lags.items():
+        r = got[key]
+        assert r.messages == len(values) and r.max_lag_ms == max(values) and r.min_lag_ms == min(values)
+        assert r.later_than_500ms == sum(v > 500 for v in values)
+        ranked = sorted(values)
+        lo, hi = ranked[max(0, int(0.49 * len(ranked)) - 1)], ranked[min(len(ranked) - 1, int(0.51 * len(ranked)) + 1)]
+        assert lo <= r.p50_lag_ms <= hi
