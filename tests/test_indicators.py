@@ -110,3 +110,30 @@ def test_matches_brute_force_on_feed(spark, sf001, size):
         assert r.window_start == rows[0].timestamp and r.window_end == rows[-1].timestamp
         checked += 1
     assert checked == len(got)
+
+
+def test_positions_of_one_hot_group_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from tickyard.operators.positions import ordered_positions
+
+    n = 20_000
+    # One symbol holds almost every row; a few rows of another symbol sit in between.
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 1000 == 7, F.lit("COLD")).otherwise(F.lit("HOT")).alias("symbol"),
+        (F.col("id") * 7919 % n).alias("t"),
+    ).repartition(8)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        spread = rows.repartitionByRange("symbol", "t").where(F.col("symbol") == "HOT")
+        assert spread.select(F.spark_partition_id()).distinct().count() > 1
+        out = ordered_positions(rows, ["symbol"], ["t"]).collect()
+    finally:
+        spark.conf.set(key, before)
+    hot = sorted((r for r in out if r.symbol == "HOT"), key=lambda r: r.t)
+    assert [r._pos for r in hot] == list(range(len(hot)))
+    assert all(r._rpos == len(hot) - 1 - r._pos and r._n == len(hot) for r in hot)
+    cold = sorted((r for r in out if r.symbol == "COLD"), key=lambda r: r.t)
+    assert [r._pos for r in cold] == list(range(len(cold)))

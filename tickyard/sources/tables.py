@@ -83,10 +83,15 @@ def month_of(ts_col: str) -> F.Column:
 
 def write_by_month(df: DataFrame, path: str, ts_col: str = "timestamp", sort_cols: tuple[str, ...] = ("symbol",),
                    mode: str = "append") -> None:
-    """Append rows to a month-partitioned Parquet table, sorted by symbol and time within files."""
+    """Append rows to a month-partitioned Parquet table, sorted by symbol and time within files.
+
+    A range repartition on (month, symbol, time) gives each task a contiguous
+    slice of one month, so a large month is written by many tasks and every
+    file covers a narrow symbol and time range (tight row-group statistics).
+    """
     (
         df.withColumn("month", month_of(ts_col))
-        .repartition("month")
+        .repartitionByRange("month", *sort_cols, ts_col)
         .sortWithinPartitions("month", *sort_cols, ts_col)
         .write.mode(mode)
         .partitionBy("month")
