@@ -76,34 +76,44 @@ def windowed_indicators(ticks: DataFrame, size: str | int = "20 seconds") -> Dat
 
 
 def _finish(agg: DataFrame, size_ms: int) -> DataFrame:
+    """Indicators from the per-window aggregates, in stages so each array is built once.
+
+    ``tail`` holds the last min(14, n) prices and ``head`` the first 15, so
+    SMA, Bollinger bands and RSI always come from them. EMA and MACD use the
+    sequential fold over every price when the window has at most 29 (head and
+    tail then hold them all), and the closed form otherwise.
+    """
     n = F.col("n")
-    head = F.transform(F.col("_head"), lambda e: e["price"])
-    tail = F.transform(F.col("_tail"), lambda e: e["price"])
+    staged = agg.select(
+        "symbol", "_w", "n", "window_start", "window_end", "_p1", *_ALPHAS,
+        F.transform(F.col("_head"), lambda e: e["price"]).alias("head"),
+        F.transform(F.col("_tail"), lambda e: e["price"]).alias("tail"),
+    )
     # When n <= head + tail, the two lists together hold every price once.
     overlap = F.greatest(F.lit(0), F.lit(_HEAD) + F.lit(_TAIL) - n)
-    full = F.concat(head, F.slice(tail, F.least(overlap, F.size(tail)) + 1, F.lit(_TAIL)))
-    small = n <= _HEAD + _TAIL
-    exact = fx.indicators_from_prices(full)
+    staged = staged.withColumns({
+        "k": F.size("tail"),
+        "full": F.when(n <= _HEAD + _TAIL, F.concat("head", F.slice("tail", overlap + 1, F.lit(_TAIL)))),
+    })
+    staged = staged.withColumn("sma", F.try_divide(F.aggregate("tail", F.lit(0.0), lambda a, x: a + x), F.col("k")))
+    staged = staged.withColumn("_sd", F.sqrt(F.try_divide(F.aggregate(
+        "tail", F.lit(0.0), lambda a, x: a + (x - F.col("sma")) * (x - F.col("sma"))), F.col("k"))))
 
     def closed(name: str, alpha: float) -> Column:
         return F.col(name) + F.pow(F.lit(1.0 - alpha), n) * F.col("_p1")
 
-    macd_big = closed("_s12", _ALPHAS["_s12"]) - closed("_s26", _ALPHAS["_s26"])
-    k = fx.period(n)
-    upper, lower = fx.bollinger(tail, k)
-    big = {
-        "sma": F.aggregate(tail, F.lit(0.0), lambda a, x: a + x) / k,
-        "ema": closed("_s14", _ALPHAS["_s14"]),
-        "rsi": fx.rsi_from_head(head, n),
-        "macd": macd_big,
-        "bollinger_upper": upper,
-        "bollinger_lower": lower,
-        "current_price": F.element_at(tail, -1),
-    }
-    values = {name: F.when(small, exact[name]).otherwise(big[name]) for name in big}
-    return agg.select(
-        "symbol", *[values[c].alias(c) for c in ("sma", "ema", "rsi", "macd", "bollinger_upper", "bollinger_lower",
-                                                 "current_price")],
+    small = F.col("full").isNotNull()
+    a14 = F.lit(2.0) / (F.col("k") + 1)
+    fast, slow = _ALPHAS["_s12"], _ALPHAS["_s26"]
+    ema = F.when(small, fx.ema_fold(F.col("full"), n, a14)).otherwise(closed("_s14", _ALPHAS["_s14"]))
+    macd = (F.when(n < MACD_SLOW, F.lit(0.0))
+            .when(small, fx.ema_fold(F.col("full"), n, F.lit(fast)) - fx.ema_fold(F.col("full"), n, F.lit(slow)))
+            .otherwise(closed("_s12", fast) - closed("_s26", slow)))
+    width = F.lit(fx.BOLLINGER_WIDTH) * F.col("_sd")
+    return staged.select(
+        "symbol", "sma", ema.alias("ema"), fx.rsi_from_head(F.col("head"), n).alias("rsi"), macd.alias("macd"),
+        (F.col("sma") + width).alias("bollinger_upper"), (F.col("sma") - width).alias("bollinger_lower"),
+        F.element_at("tail", -1).alias("current_price"),
         n.cast("long").alias("price_count"), "window_start", "window_end",
         (F.col("_w") + F.lit(size_ms)).alias("processed_at"),
     )

@@ -4,8 +4,8 @@ A global range sort on ``(group, order)`` spreads even a very hot group over
 many tasks. Each row's index inside its sorted Spark partition comes from
 ``monotonically_increasing_id``; a small aggregate per (partition, group)
 turns those into positions from the start and from the end of the group.
-The sorted, tagged rows are checkpointed to the shared checkpoint folder so
-both uses see the same partitioning.
+The sorted, tagged rows are written once to the shared folder and read back,
+so both uses see the same positions and the sort is computed once.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickyard.session import run_dir
+
 
 def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                       count_if: Column | None = None) -> DataFrame:
@@ -25,13 +27,16 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     it is true (rows ordered first by it get positions 0 .. _m - 1).
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
-    tagged = (
+    spark = df.sparkSession
+    path = run_dir(spark, "positions")
+    (
         df.repartitionByRange(*group_cols, *order_cols)
         .sortWithinPartitions(*group_cols, *order_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    tagged = spark.read.parquet(path)
     if count_if is not None:
         tagged = tagged.withColumn("_flag", count_if.cast("int"))
     else:

@@ -3,13 +3,14 @@
 Each micro-batch of the price topic
 
 1. parses its ticks and lands those whose window is still open in a tick
-   table partitioned by event hour (folder per batch id, so a retried batch
-   replaces its own files);
+   table partitioned by event day and sorted by time, so reads of a time
+   range prune partitions and row groups (folder per batch id, so a retried
+   batch replaces its own files);
 2. advances the event-time watermark (highest event time seen minus the
    delay), recorded per batch id;
 3. computes the windows the watermark has just closed with the distributed
    batch operator (``windowed_indicators``) over the landed ticks of those
-   windows only (hour partitions pruned), and writes them as JSON indicator
+   windows only (day partitions and row groups pruned), and writes them as JSON indicator
    records under the batch id.
 
 No window is held in memory or in a single state row, so a hot symbol's
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from tickyard.constants import INDICATOR_TOPIC, INDICATOR_WINDOW, MESSAGE_KEY_COLUMNS, PRICE_TOPIC, WATERMARK_DELAY
 from tickyard.functions.intervals import interval_ms
 from tickyard.operators.indicators import INDICATOR_COLUMNS, window_bound, windowed_indicators
+from tickyard.functions.rows import spread
 from tickyard.operators.ticks import parse_ticks, ticks_from_feed, valid_ticks
 from tickyard.sources.feed import read_feed_stream
 from tickyard.sources.tables import path_exists
@@ -36,7 +38,7 @@ INDICATOR_SCHEMA = ("symbol string, sma double, ema double, rsi double, macd dou
                     "window_end bigint, processed_at bigint")
 
 _TICK_COLUMNS = ["kafka_partition", "kafka_offset", "symbol", "price", "timestamp"]
-_HOUR_MS = 3_600_000
+_DAY_MS = 86_400_000
 
 
 def event_time_ticks(spark: SparkSession, folder: str, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -60,7 +62,7 @@ def closed_window_batches(spark: SparkSession, tables: str, size: str = INDICATO
     landed, progress, records = f"{tables}/window_ticks", f"{tables}/progress", f"{tables}/{INDICATOR_TOPIC}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ticks = ticks_from_feed(batch).select(*_TICK_COLUMNS)
+        ticks = ticks_from_feed(spread(batch)).select(*_TICK_COLUMNS).persist()
         prev_max = _previous_max(spark, progress, batch_id)
         batch_max = ticks.agg(F.max("timestamp")).first()[0]
         known = [v for v in (prev_max, batch_max) if v is not None]
@@ -70,19 +72,21 @@ def closed_window_batches(spark: SparkSession, tables: str, size: str = INDICATO
 
         end = window_bound(F.col("timestamp"), size_ms) + F.lit(size_ms)
         still_open = ticks if prev_wm is None else ticks.where(end > F.lit(prev_wm))
-        (still_open.withColumn("hour", F.floor(F.col("timestamp") / _HOUR_MS).cast("long"))
-         .write.mode("overwrite").partitionBy("hour").parquet(f"{landed}/batch={batch_id:012d}"))
+        (still_open.withColumn("day", F.floor(F.col("timestamp") / _DAY_MS).cast("long"))
+         .repartitionByRange("day", "timestamp").sortWithinPartitions("day", "timestamp")
+         .write.mode("overwrite").partitionBy("day").parquet(f"{landed}/batch={batch_id:012d}"))
+        ticks.unpersist()
 
         if new_wm is not None and (prev_wm is None or new_wm > prev_wm):
             first_start = None if prev_wm is None else (prev_wm // size_ms) * size_ms
             last_end = (new_wm // size_ms) * size_ms
-            rows = spark.read.parquet(landed).select(*_TICK_COLUMNS, "hour")
+            rows = spark.read.parquet(landed).select(*_TICK_COLUMNS, "day")
             cond = F.col("timestamp") < F.lit(last_end)
-            hour_cond = F.col("hour") <= F.lit(last_end // _HOUR_MS)
+            day_cond = F.col("day") <= F.lit(last_end // _DAY_MS)
             if first_start is not None:
                 cond = cond & (F.col("timestamp") >= F.lit(first_start))
-                hour_cond = hour_cond & (F.col("hour") >= F.lit(first_start // _HOUR_MS))
-            window_rows = rows.where(hour_cond & cond).drop("hour").distinct()
+                day_cond = day_cond & (F.col("day") >= F.lit(first_start // _DAY_MS))
+            window_rows = rows.where(day_cond & cond).drop("day").distinct()
             out = windowed_indicators(window_rows, size)
             if prev_wm is not None:
                 out = out.where(F.col("processed_at") > F.lit(prev_wm))
