@@ -7,7 +7,6 @@ results never depend on the wall clock.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +19,7 @@ from tickyard.constants import (
     SERVING_PRICE_TABLE,
 )
 from tickyard.functions.symbols import clean_symbol_list
-from tickyard.functions.timeutil import as_of_value, cutoff
+from tickyard.functions.timeutil import cutoff
 from tickyard.operators.candles import bucket_start
 from tickyard.operators.latest import latest_per_key
 from tickyard.operators.signals import macd_trend, price_direction, rsi_zone

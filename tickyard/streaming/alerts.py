@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyard.constants import ANOMALY_TOPIC, MESSAGE_KEY_COLUMNS, VOLUME_WINDOW, WATERMARK_DELAY
+from tickyard.constants import ANOMALY_TOPIC, VOLUME_WINDOW, WATERMARK_DELAY
 from tickyard.operators.alerts import ALERT_COLUMNS, price_movements, spikes_from_aggregates, volatility_spikes, volume_aggregates
 from tickyard.operators.ticks import valid_ticks
 from tickyard.streaming.indicators import event_time_ticks
