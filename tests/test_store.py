@@ -28,6 +28,8 @@ CASES = [
     (store.price_series, store.PRICE_SERIES_SQL, False),
     (store.symbol_dashboard, store.SYMBOL_DASHBOARD_SQL, False),
     (store.market_summary, store.MARKET_SUMMARY_SQL, False),
+    (store.price_analytics_report, store.PRICE_ANALYTICS_REPORT_SQL, True),
+    (store.recent_market_trends, store.RECENT_MARKET_TRENDS_SQL, True),
     (maintenance.price_aggregates, maintenance.PRICE_AGGREGATES_SQL, False),
     (maintenance.preferred_source_ticks, maintenance.PREFERRED_SOURCE_TICKS_SQL, False),
     (maintenance.price_store_compaction, maintenance.PRICE_STORE_COMPACTION_SQL, False),

@@ -61,8 +61,9 @@ def price_analytics_report(spark: SparkSession, folder: str, symbol: str = "BTCU
     if int(period) not in BAR_PERIODS:
         rows = _empty_like(rows)
     grouped = rows.groupBy(bucket_start(F.col("timestamp"), int(period)).alias("bucket_start")).agg(
-        F.min_by("open_price", "timestamp").alias("open_price"),
-        F.max_by("close_price", "timestamp").alias("close_price"),
+        # Earliest and latest bar; among bars with the same time the lowest open and the highest close.
+        F.min_by("open_price", F.struct("timestamp", "open_price")).alias("open_price"),
+        F.max_by("close_price", F.struct("timestamp", "close_price")).alias("close_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.avg(F.col("avg_price").cast("double")).alias("avg_price"),
@@ -276,7 +277,11 @@ def recent_market_trends(spark: SparkSession, folder: str, symbol: str | None =
     cond = F.col("start_time") >= cutoff(as_of, hours)
     if symbol is not None:
         cond = cond & (F.col("symbol") == symbol)
-    return trends.where(cond).orderBy(F.col("confidence").desc_nulls_last(), F.col("start_time").desc()).limit(100)
+    # Rows tied on confidence and start time are ordered by their remaining columns, so the cut is reproducible.
+    order = [F.col("confidence").desc_nulls_last(), F.col("start_time").desc()] + [
+        F.col(c).asc_nulls_first() for c in ("symbol", "trend_direction", "strength", "duration_hours", "end_time",
+                                             "timestamp", "volume", "market_cap")]
+    return trends.where(cond).orderBy(*order).limit(100)
 
 
 # ---------------------------------------------------------------- dashboard
@@ -479,3 +484,29 @@ SELECT (SELECT count(DISTINCT symbol) FROM price_store) AS total_symbols,
        (SELECT coalesce(list({{'symbol': symbol, 'price': price, 'change_24h': change_24h}} ORDER BY symbol), [])
         FROM (SELECT * FROM ({_GAINER_CANDIDATES_SQL}) ORDER BY symbol LIMIT 5)) AS top_gainers
 """
+
+# BTCUSDT hourly bars of the last day regrouped by bucket, newest first.
+PRICE_ANALYTICS_REPORT_SQL = f"""
+SELECT bucket_start, open_price, close_price, high_price, low_price, avg_price, volume,
+       CAST(close_price - open_price AS DOUBLE) AS price_change,
+       CASE WHEN open_price <> 0 THEN CAST(close_price - open_price AS DOUBLE) / CAST(open_price AS DOUBLE) * 100 END
+         AS price_change_percent
+FROM (SELECT to_timestamp(floor(epoch_us("timestamp") / 3600000000) * 3600) AS bucket_start,
+             arg_min(open_price, ("timestamp", open_price)) AS open_price,
+             arg_max(close_price, ("timestamp", close_price)) AS close_price,
+             max(high_price) AS high_price, min(low_price) AS low_price, avg(CAST(avg_price AS DOUBLE)) AS avg_price,
+             CAST(sum(volume) AS DECIMAL(28,8)) AS volume
+      FROM bar_store
+      WHERE symbol = 'BTCUSDT' AND period_minutes = 60 AND "timestamp" >= {_AS_OF_SQL} - INTERVAL 24 HOUR
+      GROUP BY 1)
+ORDER BY bucket_start DESC LIMIT 1000
+"""
+
+# The 100 most confident trend rows that started in the last day.
+RECENT_MARKET_TRENDS_SQL = f"""
+SELECT * FROM trend_store WHERE start_time >= {_AS_OF_SQL} - INTERVAL 24 HOUR
+ORDER BY confidence DESC NULLS LAST, start_time DESC, symbol NULLS FIRST, trend_direction NULLS FIRST,
+         strength NULLS FIRST, duration_hours NULLS FIRST, end_time NULLS FIRST, "timestamp" NULLS FIRST,
+         volume NULLS FIRST, market_cap NULLS FIRST
+LIMIT 100
+"""
