@@ -166,3 +166,19 @@ def test_indicator_stream_restart_emits_each_window_once(spark, sf001, split_fee
 def test_candle_views_match_sql(spark, request, data):
     folder = request.getfixturevalue(data)
     assert_same(candles.candle_views_stream(spark, folder), folder, candles.CANDLE_VIEWS_SQL)
+
+
+STREAM_SQL = [
+    (landing.tick_landing_stream, landing.LANDED_TICKS_SQL),
+    (boards.stream_latest_quotes, boards.QUOTE_BOARD_SQL),
+    (boards.stream_ingest_stats, boards.STREAM_INGEST_STATS_SQL),
+    (indicators.tick_indicator_stream, indicators.CLOSED_WINDOW_INDICATORS_SQL),
+    (alerts.tick_alert_stream, alerts.STREAM_ALERTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_SQL, ids=[j.__name__ for j, _ in STREAM_SQL])
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_single_run_streams_match_sql(spark, request, data, job, sql):
+    folder = request.getfixturevalue(data)
+    assert_same(job(spark, folder), folder, sql)

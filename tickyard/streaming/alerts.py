@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickyard.constants import ANOMALY_TOPIC, VOLUME_WINDOW, WATERMARK_DELAY
 from tickyard.operators.alerts import ALERT_COLUMNS, price_movements, spikes_from_aggregates, volatility_spikes, volume_aggregates
 from tickyard.operators.ticks import valid_ticks
+from tickyard.plans.feed import BACKFILL_ALERTS_SQL, TICKS_SQL
 from tickyard.streaming.indicators import event_time_ticks
 from tickyard.streaming.landing import parsed_tick_stream
 from tickyard.streaming.runner import run_available, stream_dirs
@@ -36,3 +37,11 @@ def tick_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = No
     changes = spark.read.schema(ALERT_SCHEMA).json(dirs.table(f"{ANOMALY_TOPIC}/changes"))
     volume = spark.read.schema(ALERT_SCHEMA).json(dirs.table(f"{ANOMALY_TOPIC}/volume"))
     return changes.unionByName(volume).select(*ALERT_COLUMNS)
+
+
+# Reference SQL (DuckDB) of one run over the capture: every change alert, and volume spikes of closed windows.
+STREAM_ALERTS_SQL = (
+    "SELECT * FROM (" + BACKFILL_ALERTS_SQL + ") WHERE alert_type <> 'VOLUME_SPIKE' OR "
+    "(floor(\"timestamp\" / 30000) + 1) * 30000 <= (SELECT max(\"timestamp\") FROM (" + TICKS_SQL
+    + " SELECT * FROM t)) - 500"
+)

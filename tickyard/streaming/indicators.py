@@ -29,6 +29,8 @@ from tickyard.functions.intervals import interval_ms
 from tickyard.operators.indicators import INDICATOR_COLUMNS, window_bound, windowed_indicators
 from tickyard.functions.rows import spread
 from tickyard.operators.ticks import parse_ticks, ticks_from_feed, valid_ticks
+from tickyard.plans.backfill import BACKFILL_INDICATORS_SQL
+from tickyard.plans.feed import TICKS_SQL
 from tickyard.sources.feed import read_feed_stream
 from tickyard.sources.tables import path_exists
 from tickyard.streaming.runner import run_available, stream_dirs
@@ -107,3 +109,10 @@ def tick_indicator_stream(spark: SparkSession, folder: str, out_dir: str | None
     if not path_exists(spark, path):
         return spark.createDataFrame([], INDICATOR_SCHEMA)
     return spark.read.schema(INDICATOR_SCHEMA + ", batch long").json(path).select(*INDICATOR_COLUMNS)
+
+
+# Reference SQL (DuckDB) of one run over the capture: the windows closed by the 500 ms watermark.
+CLOSED_WINDOW_INDICATORS_SQL = (
+    "SELECT * FROM (" + BACKFILL_INDICATORS_SQL + ") WHERE processed_at <= "
+    "(SELECT max(\"timestamp\") FROM (" + TICKS_SQL + " SELECT * FROM t)) - 500"
+)
