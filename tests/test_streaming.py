@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
 import duckdb
@@ -182,3 +183,14 @@ STREAM_SQL = [
 def test_single_run_streams_match_sql(spark, request, data, job, sql):
     folder = request.getfixturevalue(data)
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_serving_price_load_restart_equals_single_run(spark, sf001, split_feed):
+    folder, add_second = split_feed
+    out = tempfile.mkdtemp(prefix="serving-restart-")
+    shutil.copy(f"{sf001}/price_store.parquet", f"{folder}/price_store.parquet")
+    serving.serving_price_load(spark, folder, out_dir=out)
+    add_second()
+    again = serving.serving_price_load(spark, folder, out_dir=out)
+    once = serving.serving_price_load(spark, sf001)
+    _same(again, once)
