@@ -205,3 +205,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def three_word_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents of ``folder`` that share at least 85% of their three-word shingles."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), width=3, percent=85)
+
+
+def distinct_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, one for each group, with their own columns.
+
+    Of rows that repeat an id, one stays.
+    """
+    kept = near_duplicates(docs, width, percent).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
