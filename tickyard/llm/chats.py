@@ -21,7 +21,7 @@ from tickyard.llm.groups import checkpointed
 BEGIN, END = "<|im_start|>", "<|im_end|>\n"
 #: Strings that steer common chat templates: inside a text, a backslash goes behind their first letter,
 #: and one more where texts already have them there, so that the change can be undone.
-_CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>>|</?SYS>>)"
+_CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>>)"
 _PLAIN, _ESCAPED = rf"([<\[])(\\*){_CONTROL}", rf"([<\[])\\(\\*){_CONTROL}"
 _UNESCAPE = re.compile(_ESCAPED)
 

@@ -122,6 +122,12 @@ def blocks(html: str) -> list[tuple[Element, str]]:
     return found
 
 
+def _upwards(element: Element | None) -> Iterator[Element]:
+    while element is not None:
+        yield element
+        element = element.up
+
+
 def main_text(html: str) -> str:
     """The blocks of the page's article, one a line."""
     found = blocks(html)
@@ -138,6 +144,9 @@ def main_text(html: str) -> str:
     whole = best
     while whole is not None and whole.tag not in WHOLE:
         whole = whole.up
+    if whole is None:  # a page may say itself which part is the article
+        marked = {id(x): x for element, _ in found for x in _upwards(element) if x.tag in WHOLE and 4 * x.length >= best.length}
+        whole = max(marked.values(), key=lambda x: x.points, default=None)
     best = whole or best
     enough = 0.2 * best.points
 
