@@ -40,30 +40,23 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     rows = checkpointed(rows.select("tree", "message", "up", "total", F.lit(1).cast("long").alias("depth")))
     leaves = rows.join(rows.select("tree", F.col("up").alias("message")), ["tree", "message"], "left_anti").select("tree", "message")
 
-    jumps, arrived, most = [], [rows.where("up is null")], rows.count()
+    jumps, most = [], rows.count()
     moving = rows.where("up is not null")
     while 2 ** len(jumps) <= most and not moving.isEmpty():
-        jumps.append(moving)
-        steps = arrived[0]
-        for more in [*arrived[1:], moving]:
-            steps = steps.union(more)
-        steps = steps.select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("depth").alias("further"))
+        jumps.append(moving.select("tree", "message", "up"))
+        steps = rows.select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("depth").alias("further"))
         moved = moving.join(steps, ["tree", "up"])
         moved = moved.select("tree", "message", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("depth") + F.col("further")).alias("depth"))
-        moved = checkpointed(moved)
-        arrived.append(moved.where("up is null"))
-        moving = moved.where("up is not null")
+        rows = checkpointed(rows.where("up is null").union(moved))
+        moving = rows.where("up is not null")
 
-    known = arrived[0]
-    for more in arrived[1:]:
-        known = known.union(more)
     order = Window.partitionBy("tree").orderBy(F.desc("total"), "message")
-    paths = known.join(leaves, ["tree", "message"]).withColumn("place", F.row_number().over(order)).where(F.col("place") <= branches)
-    paths = paths.select("tree", F.col("message").alias("leaf"), "depth", "message")
+    paths = rows.where("up is null").join(leaves, ["tree", "message"]).withColumn("place", F.row_number().over(order))
+    paths = paths.where(F.col("place") <= branches).select("tree", F.col("message").alias("leaf"), "depth", "message")
     for k in reversed(range(len(jumps))):
-        jump = jumps[k].select("tree", "message", "up")
-        above = paths.join(jump, ["tree", "message"]).select("tree", "leaf", (F.col("depth") - 2**k).alias("depth"), F.col("up").alias("message"))
-        paths = paths.union(above)
+        own, above = F.struct("depth", "message"), F.struct((F.col("depth") - 2**k).alias("depth"), F.col("up").alias("message"))
+        both = F.explode(F.when(F.col("up").isNull(), F.array(own)).otherwise(F.array(own, above)))
+        paths = paths.join(jumps[k], ["tree", "message"], "left").select("tree", "leaf", both.alias("at")).select("tree", "leaf", "at.*")
     return paths
 
 
