@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 #: Stands for the mark that ends a word; no byte maps to it.
 END = "\ue000"
-#: Distinct strings that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct strings in a worker's table before it becomes the older one of two; strings in neither are encoded anew.
+REMEMBERED = 200_000
 #: Rows that pass through the word table together.
 ROWS = 256
 
@@ -156,14 +156,18 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, resolve: Resolver | None = None):
         self.vocabulary, self.resolve = vocabulary, resolve or vocabulary.resolve
         self.table: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of UTF-8 texts as little-endian unsigned 32-bit integers; null counts as empty."""
         split = [(text or b"").split() for text in texts]
+        wanted = set().union(*split)
         if len(self.table) > REMEMBERED:
-            self.table = {}
-        if new := list(set().union(*split).difference(self.table)):
-            self._learn(new)
+            self.older, self.table = self.table, {}
+        if new := wanted.difference(self.table):
+            again = new.intersection(self.older)
+            self.table.update((part, self.older[part]) for part in again)
+            self._learn(list(new - again))
         look = self.table.__getitem__
         return [b"".join(map(look, parts)) for parts in split]
 
