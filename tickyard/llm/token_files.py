@@ -9,7 +9,6 @@ and the key's first row. A lookup reads one segment, one seed and one slot.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -96,13 +95,11 @@ def find(keys: np.ndarray, seeds: np.ndarray, prints: np.ndarray, rows: np.ndarr
 @lru_cache(maxsize=1)
 def library_encoder(path: str) -> Encoder:
     """A word table that the tokenizers library fills."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return Encoder(vocabulary(path), lambda words: [x.ids for x in tokenizer.encode_batch(words, add_special_tokens=False)])
+    words, model = vocabulary(path), Tokenizer.from_file(path).model
+    spell = lambda word: "".join(map(words.letters.__getitem__, word.encode()))
+    return Encoder(words, lambda new: [[token.id for token in model.tokenize(spell(word))] for word in new])
 
 
 def _segments(name: str, end: int):
