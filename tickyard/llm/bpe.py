@@ -17,6 +17,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -172,11 +173,11 @@ class Encoder:
         return [b"".join(map(look, parts)) for parts in split]
 
     def _learn(self, new: list[bytes]) -> None:
-        words = [self.vocabulary.words(part.decode()) for part in new]
+        words = [[part.decode().lower()] if part.isalpha() else self.vocabulary.words(part.decode()) for part in new]  # isalpha: ASCII letters
         different = list({word for found in words for word in found}.difference(self.vocabulary.special))
         ids = {name: np.uint32(i).tobytes() for name, i in self.vocabulary.special.items()}
         if different:
-            ids |= {word: np.array(x, "<u4").tobytes() for word, x in zip(different, self.resolve(different), strict=True)}
+            ids |= {word: pack(f"<{len(x)}I", *x) for word, x in zip(different, self.resolve(different), strict=True)}
         self.table.update((part, b"".join(map(ids.__getitem__, found))) for part, found in zip(new, words, strict=True))
 
 
