@@ -11,8 +11,8 @@ _MS_THRESHOLD = 1e12
 
 
 def millis_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds (long) to a timestamp."""
-    return F.timestamp_millis(ms.cast("long"))
+    """Epoch milliseconds to a timestamp; NULL beyond the year 9999."""
+    return F.when(F.abs(ms) <= _MAX_SECONDS * 1000.0 + 999, F.timestamp_millis(ms.try_cast("long")))
 
 
 def epoch_unit(num: Column) -> Column:
@@ -31,7 +31,3 @@ def epoch_to_ts(num: Column, fallback: Column) -> Column:
         .when(unit == "seconds", F.timestamp_micros(F.floor(num * 1_000_000).cast("long")))
         .otherwise(fallback)
     )
-
-
-def ts_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)

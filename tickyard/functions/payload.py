@@ -11,6 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A decimal number as JSON or a producer writes it; "NaN" or "1.5d" are not numbers.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def as_number(text: Column) -> Column:
+    """Numeric text as a double; NULL for anything else."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
 def _path(name: str) -> str:
     return "$." + name if name.isidentifier() else "$['" + name + "']"
 
@@ -27,8 +36,8 @@ class Payload:
         return F.col(self.var)
 
     def is_object(self) -> Column:
-        """Parsed, and the text's first non-blank character opens an object."""
-        return self.v.isNotNull() & F.col(self.text).rlike(r"^\s*\{")
+        """Parsed, and the whole text is one pair of braces with nothing around it."""
+        return self.v.isNotNull() & F.col(self.text).rlike(r"(?s)^\s*\{.*\}\s*$")
 
     def is_array(self) -> Column:
         return self.v.isNotNull() & F.col(self.text).rlike(r"^\s*\[")
@@ -59,7 +68,7 @@ class Payload:
 
     def number(self, name: str) -> Column:
         """The field as a double when it is a number or a numeric string; NULL otherwise."""
-        return F.expr(f"try_cast(try_variant_get({self.var}, '{_path(name)}', 'string') as double)")
+        return as_number(self.text_of(name))
 
     def decimal(self, name: str, precision: int, scale: int) -> Column:
         """The field as a decimal rounded to ``scale``; NULL when non-numeric or out of range."""

@@ -24,16 +24,16 @@ def clean_symbol_list(symbols: Iterable[str] | None) -> list[str] | None:
     return kept
 
 
-def strip_pair_separators(pair: Column) -> Column:
-    """A venue pair without its '-' and '/' characters (``SOL-USD`` -> ``SOLUSD``)."""
-    return F.regexp_replace(pair, "[-/]", "")
+def strip_pair_separators(pair: Column, separators: str = "-/") -> Column:
+    """A venue pair without its separators (``SOL-USD`` -> ``SOLUSD``)."""
+    return F.translate(pair, separators, "")
 
 
-def canonical_pair(pair: Column, mapping: dict[str, str]) -> Column:
+def canonical_pair(pair: Column, mapping: dict[str, str], separators: str = "-/") -> Column:
     """Mapped canonical symbol when listed, otherwise the pair without separators."""
     expr = None
     for venue_pair, canonical in mapping.items():
         expr = (F.when(pair == venue_pair, F.lit(canonical)) if expr is None
                 else expr.when(pair == venue_pair, F.lit(canonical)))
-    fallback = strip_pair_separators(pair)
+    fallback = strip_pair_separators(pair, separators)
     return fallback if expr is None else expr.otherwise(fallback)

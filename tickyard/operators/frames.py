@@ -19,7 +19,7 @@ from tickyard.constants import (
     KRAKEN_SOURCE,
     PRODUCER_ID,
 )
-from tickyard.functions.payload import Payload
+from tickyard.functions.payload import Payload, as_number
 from tickyard.functions.rows import keep_where, spread
 from tickyard.functions.symbols import canonical_pair, strip_pair_separators
 
@@ -28,6 +28,10 @@ SNAPSHOT_COLUMNS = ["frame_id", "id", "symbol", "name", "current_price", "market
                     "volume_24h", "timestamp", "source"]
 
 
+# A full ISO-8601 date and time, as against a bare year or time of day.
+ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d:?\d\d)?$"
+
+
 def _parsed(frames: DataFrame, venue: str) -> tuple[DataFrame, Payload]:
     df = spread(frames.where(F.col("venue") == venue)).withColumn("_v", F.try_parse_json(F.col("body")))
     return df, Payload("_v", "body")
@@ -42,7 +46,7 @@ def _at(var: str, path: str, kind: str = "string") -> Column:
 
 
 def _num_at(var: str, path: str) -> Column:
-    return F.expr(f"try_cast(try_variant_get({var}, '{path}', 'string') as double)")
+    return as_number(_at(var, path))
 
 
 def _present_at(var: str, path: str) -> Column:
@@ -56,11 +60,11 @@ def binance_ticks(frames: DataFrame) -> DataFrame:
     ok = p.is_object() & p.text_of("s").isNotNull()
     for value in nums.values():
         ok = ok & value.isNotNull()
-    ok = ok & (nums["E"] == F.floor(nums["E"]))
+    ok = ok & (F.abs(nums["E"]) < 2.0**63) & (nums["E"] % 1 == 0)
     return _kept(df.select(
         ok.alias("_ok"), "frame_id", p.text_of("s").alias("symbol"), nums["c"].alias("price"), nums["P"].alias("price_change"),
         nums["v"].alias("volume"), nums["h"].alias("high"), nums["l"].alias("low"),
-        nums["E"].cast("long").alias("timestamp"), F.lit(BINANCE_SOURCE).alias("source"), "received_at",
+        nums["E"].try_cast("long").alias("timestamp"), F.lit(BINANCE_SOURCE).alias("source"), "received_at",
     ))
 
 
@@ -68,7 +72,8 @@ def coinbase_ticks(frames: DataFrame) -> DataFrame:
     """'ticker' objects with product id, numeric price and ISO time; optional 24 h fields default."""
     df, p = _parsed(frames, "coinbase")
     price = p.number("price")
-    when = F.try_to_timestamp(p.text_of("time"))
+    time = p.text_of("time")
+    when = F.when(time.rlike(ISO_TIME), F.try_to_timestamp(time))
     optional_bad = p.null_or_non_numeric("volume_24h") | p.null_or_non_numeric("high_24h") | p.null_or_non_numeric("low_24h")
     ok = (p.is_object() & (p.text_of("type") == "ticker") & p.text_of("product_id").isNotNull()
           & price.isNotNull() & when.isNotNull() & ~optional_bad)
@@ -77,7 +82,7 @@ def coinbase_ticks(frames: DataFrame) -> DataFrame:
         return F.when(p.absent(name), default).otherwise(p.number(name))
 
     return _kept(df.select(
-        ok.alias("_ok"), "frame_id", canonical_pair(p.text_of("product_id"), COINBASE_PAIRS).alias("symbol"),
+        ok.alias("_ok"), "frame_id", canonical_pair(p.text_of("product_id"), COINBASE_PAIRS, "-").alias("symbol"),
         price.alias("price"), F.lit(0.0).alias("price_change"), opt("volume_24h", F.lit(0.0)).alias("volume"),
         opt("high_24h", price).alias("high"), opt("low_24h", price).alias("low"),
         F.unix_millis(when).alias("timestamp"), F.lit(COINBASE_SOURCE).alias("source"), "received_at",
@@ -138,7 +143,7 @@ def encode_messages(rows: DataFrame, columns: list[str], key: str = "symbol") ->
     """
     produced = F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     value = F.to_json(F.struct(*[F.col(c) for c in columns if c != "frame_id"], produced.alias("produced_at"),
-                               F.lit(PRODUCER_ID).alias("producer_id")))
+                               F.lit(PRODUCER_ID).alias("producer_id")), {"ignoreNullFields": "false"})
     return rows.select("frame_id", F.col(key).alias("key"), value.alias("value"))
 
 

@@ -23,7 +23,7 @@ from tickyard.constants import (
     UNKNOWN_SOURCE,
     VOLATILITY_SPIKE,
 )
-from tickyard.functions.epoch import epoch_to_ts
+from tickyard.functions.epoch import epoch_to_ts, millis_to_ts
 from tickyard.functions.payload import Payload
 from tickyard.functions.rows import keep_where
 from tickyard.sources.feed import with_payload
@@ -85,7 +85,7 @@ def serving_price_rows(messages: DataFrame) -> DataFrame:
     high = F.when(tick, _dec(p, "high", D20)).otherwise(price)
     low = F.when(tick, _dec(p, "low", D20)).otherwise(price)
     ts_num = p.number("timestamp")
-    timestamp = F.when(ts_num.isNull(), F.timestamp_millis(F.lit(0))).otherwise(F.timestamp_millis(ts_num.try_cast("long")))
+    timestamp = F.when(ts_num.isNull(), F.timestamp_millis(F.lit(0))).otherwise(millis_to_ts(ts_num))
     source = F.when(p.absent("source"), F.when(tick, F.lit(UNKNOWN_SOURCE)).otherwise(F.lit(GECKO_SOURCE))).otherwise(
         p.text_of("source"))
     tick_fields = ("volume", "high", "low", "price_change", "timestamp")
@@ -104,7 +104,7 @@ def serving_price_rows(messages: DataFrame) -> DataFrame:
         (~price_present | (price_num <= 0), "price_not_positive"),
         (vol_num < 0, "volume_negative"),
         (nonnum, "field_not_numeric"),
-        (range_checks, "out_of_range"),
+        (range_checks | timestamp.isNull(), "out_of_range"),
     ))
     return df.select(
         *KEY, "msg_key", "ingest_ts",
@@ -127,13 +127,13 @@ def serving_indicator_rows(messages: DataFrame) -> DataFrame:
     spec = {f: (D10 if f == "rsi" else D20) for f in INDICATOR_FIELDS}
     values = {f: _nullif_zero(_dec(p, f, spec[f])) for f in INDICATOR_FIELDS}
     pa = p.number("processed_at")
-    timestamp = F.when(p.absent("processed_at"), F.col("ingest_ts")).otherwise(F.timestamp_millis(pa.try_cast("long")))
+    timestamp = F.when(p.absent("processed_at"), F.col("ingest_ts")).otherwise(millis_to_ts(pa))
     rsi = p.number("rsi")
     reasons = F.when(~p.is_object(), F.array(F.lit("not_object"))).otherwise(_reasons(
         *_symbol_checks(symbol),
         (_any([p.non_numeric(f) for f in INDICATOR_FIELDS + ("processed_at",)]), "field_not_numeric"),
         ((rsi < 0) | (rsi > 100), "rsi_out_of_range"),
-        (_any([_out_of_range(p, f, spec[f]) for f in INDICATOR_FIELDS]), "out_of_range"),
+        (_any([_out_of_range(p, f, spec[f]) for f in INDICATOR_FIELDS]) | (pa.isNotNull() & timestamp.isNull()), "out_of_range"),
         (p.present("processed_at") & pa.isNull(), "timestamp_missing"),
     ))
     return df.select(*KEY, "msg_key", "ingest_ts", symbol.alias("symbol"),
@@ -163,7 +163,7 @@ def serving_anomaly_rows(messages: DataFrame) -> DataFrame:
     df, p = with_payload(messages.where(F.col("topic") == ANOMALY_TOPIC))
     symbol = F.when(p.absent("symbol"), F.lit("")).otherwise(p.text_of("symbol"))
     ts = p.number("timestamp")
-    timestamp = F.when(ts.isNull(), F.col("ingest_ts")).otherwise(F.timestamp_millis(ts.try_cast("long")))
+    timestamp = F.coalesce(millis_to_ts(ts), F.col("ingest_ts"))
     reasons = F.when(~p.is_object(), F.array(F.lit("not_object"))).otherwise(_reasons(*_symbol_checks(symbol)))
     return df.select(
         *KEY, "ingest_ts", symbol.alias("symbol"), _alert_type(p).alias("alert_type"),

@@ -17,7 +17,7 @@ def _candles_job(spark: SparkSession, folder: str, minutes: int, out_dir: str |
     raw = read_table(spark, folder, "raw_price_store").select("symbol", "price", "volume", "timestamp")
     bars = candles(raw, minutes)
     path = out_dir or run_dir(spark, f"candles_{minutes}m")
-    write_by_month(bars, path, ts_col="bucket_start")
+    write_by_month(bars, path, ts_col="bucket_start", mode="overwrite")
     return read_back(spark, path, CANDLE_COLUMNS)
 
 

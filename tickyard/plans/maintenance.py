@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickyard.functions.intervals import interval_ms
 from tickyard.operators.candles import bucket_start
 from tickyard.operators.upsert import upsert
-from tickyard.session import run_dir, use_utc
-from tickyard.sources.tables import read_table
+from tickyard.session import run_dir, shared_dir, use_utc
+from tickyard.sources.tables import path_exists, read_table, write_by_month
 
 AGGREGATE_COLUMNS = ["symbol", "avg_price", "min_price", "max_price", "total_volume", "price_change",
                      "window_start", "window_end"]
@@ -45,16 +46,19 @@ def merge_aggregates(current: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.select(*AGGREGATE_COLUMNS).unionByName(updates.select(*AGGREGATE_COLUMNS))
 
 
-def price_aggregates(spark: SparkSession, folder: str, minutes: int = 60, table_dir: str | None = None,
-                     out_dir: str | None = None) -> DataFrame:
-    """Fill the serving aggregate table from stored prices, merged into ``table_dir`` when it exists."""
+def price_aggregates(spark: SparkSession, folder: str, size: str = "1 hour", table_dir: str | None = None) -> DataFrame:
+    """Fill the serving aggregate table at ``table_dir`` from stored prices.
+
+    The first run creates the table; later ones replace windows that they
+    compute anew and keep the others. Only months with new windows are rewritten.
+    """
     use_utc(spark)
-    updates = window_aggregates(read_table(spark, folder, "price_store"), minutes)
-    merged = updates
-    if table_dir:
-        merged = merge_aggregates(spark.read.parquet(table_dir), updates)
-    path = out_dir or run_dir(spark, "price_aggregates")
-    merged.write.mode("error").parquet(path)
+    path = table_dir or run_dir(spark, "price_aggregates")
+    merged = window_aggregates(read_table(spark, folder, "price_store"), interval_ms(size) // 60_000)
+    if path_exists(spark, path):
+        shared_dir(spark)
+        merged = merge_aggregates(spark.read.parquet(path), merged).checkpoint()
+    write_by_month(merged, path, ts_col="window_start", mode="overwrite")
     return spark.read.parquet(path).select(*AGGREGATE_COLUMNS)
 
 
@@ -75,10 +79,11 @@ def preferred_source(prices: DataFrame, venue_config: DataFrame, minutes: int =
     return kept.select("id", "symbol", "timestamp", "source", "price")
 
 
-def preferred_source_ticks(spark: SparkSession, folder: str, minutes: int = 1) -> DataFrame:
+def preferred_source_ticks(spark: SparkSession, folder: str, bucket: str = "1 minute") -> DataFrame:
     """Connection failover over stored prices: the best enabled source per symbol and minute."""
     use_utc(spark)
-    return preferred_source(read_table(spark, folder, "price_store"), read_table(spark, folder, "venue_config"), minutes)
+    return preferred_source(read_table(spark, folder, "price_store"), read_table(spark, folder, "venue_config"),
+                            interval_ms(bucket) // 60_000)
 
 
 COMPACTED_COLUMNS = ["symbol", "timestamp", "source", "price", "volume", "high_24h", "low_24h", "change_24h", "created_at"]

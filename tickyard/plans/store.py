@@ -212,8 +212,8 @@ def export_prices_json(spark: SparkSession, folder: str, hours: float = 24, as_o
     )
     out = rows.select("id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"))
     path = out_dir or run_dir(spark, "export_prices_json")
-    out.write.mode("error").json(path)
-    return spark.read.schema("id long, json string").json(path)
+    out.select("json").write.mode("error").text(path)
+    return out
 
 
 def price_directions(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,16 +45,14 @@ def unique_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def unique_stream_messages(df: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Each message once in a stream.
-
-    Copies carry the original broker time, so keys are kept in state only for
-    ``delay`` of broker time; an older copy falls behind the watermark and is
-    dropped, which is right because its original was already taken. The delay
-    only has to cover arrival disorder between partitions, which keeps the
-    de-duplication state to a few minutes of message keys.
+def unique_stream_messages(df: DataFrame) -> DataFrame:
+    """Each message once in a stream, however late it arrives.
+
+    A late original cannot be told from a copy by its time: partitions of a
+    backlog progress unevenly. Keys of all messages therefore stay in the state
+    store; use the RocksDB provider, which keeps them on disk.
     """
-    return df.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    return df.dropDuplicates(MESSAGE_KEY)
 
 
 def with_payload(df: DataFrame) -> tuple[DataFrame, Payload]:

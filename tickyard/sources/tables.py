@@ -88,12 +88,14 @@ def write_by_month(df: DataFrame, path: str, ts_col: str = "timestamp", sort_col
     A range repartition on (month, symbol, time) gives each task a contiguous
     slice of one month, so a large month is written by many tasks and every
     file covers a narrow symbol and time range (tight row-group statistics).
+    ``mode="overwrite"`` replaces the months that occur in ``df`` and keeps others.
     """
     (
         df.withColumn("month", month_of(ts_col))
         .repartitionByRange("month", *sort_cols, ts_col)
         .sortWithinPartitions("month", *sort_cols, ts_col)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(path)
     )

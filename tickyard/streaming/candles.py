@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickyard.operators.candles import bucket_start
@@ -51,9 +51,12 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     """Final candles from partials: exact for counts, extremes, first/last and sums; pooled variance for volatility."""
     n = F.sum("n")
     mean = F.sum("sum_p") / n
+    bucket = Window.partitionBy(*KEY)
+    shift = F.col("sum_p") / F.col("n") - F.sum("sum_p").over(bucket) / F.sum("n").over(bucket)
+    partials = partials.withColumn("shifted", F.col("n") * shift * shift)
     # Pooled squared deviations: sum of within-part deviations plus each part's shift from the overall mean.
     within = F.sum("m2")
-    between = F.sum(F.col("sum_p") * F.col("sum_p") / F.col("n")) - F.sum("sum_p") * F.sum("sum_p") / n
+    between = F.sum("shifted")
     agg = partials.groupBy(*KEY).agg(
         F.min("first").alias("first"), F.max("last").alias("last"),
         F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"),

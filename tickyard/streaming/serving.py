@@ -87,8 +87,7 @@ def serving_anomaly_load(spark: SparkSession, folder: str, out_dir: str | None =
     """Append each anomaly message once to the serving anomaly table; returns the appended rows.
 
     Replayed copies are removed by streaming deduplication on the message
-    key (state kept for an hour of broker time); a file sink then appends
-    exactly once per micro-batch.
+    key; a file sink then appends exactly once per micro-batch.
     """
     dirs = stream_dirs(spark, "serving_anomalies", out_dir)
     feed = unique_stream_messages(read_feed_stream(spark, folder, [ANOMALY_TOPIC]))
