@@ -148,7 +148,9 @@ def test_encoding_equals_the_library(docs, spark):
     library = Tokenizer.from_file(path)
     odd = ["it's <|endoftext|>fine<|startoftext|>", "ΑΣ Σ İ ﬁ Å é", "a b\u0085c\x1cd", "don't'll '", "漢字かな 123 ½", "🙂🙃 ab" * 50]
     more = spark.createDataFrame([(-n, text, None, None, None) for n, text in enumerate(odd, 1)], DOCS)
-    for r in bpe.decode_ids(bpe.encode_texts(docs.union(more), path), path).collect():
+    apart = bpe.decode_ids(bpe.encode_texts(docs.union(more), path), path)
+    assert bpe.encode_texts(docs.union(more), path, decode=True).exceptAll(apart).count() == 0
+    for r in apart.collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == ids
         assert r.decoded == library.decode(ids, skip_special_tokens=False)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 #: Stands for the mark that ends a word; no byte maps to it.
 END = "\ue000"
 #: Distinct strings in a worker's table before it becomes the older one of two; strings in neither are encoded anew.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Rows that pass through the word table together.
 ROWS = 256
 
@@ -198,25 +198,34 @@ def shipped(docs: DataFrame, path: str) -> str:
     return path.rpartition("/")[2]
 
 
-def encode_texts(docs: DataFrame, path: str) -> DataFrame:
+def _texts_of(ids: list[bytes | None], names: dict[int, str]) -> pa.Array:
+    """The names of each row's tokens, joined by spaces."""
+    return pa.array([" ".join(map(names.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in ids], pa.string())
+
+
+def encode_texts(docs: DataFrame, path: str, decode: bool = False) -> DataFrame:
     """Add ``ids`` (binary, little-endian unsigned 32-bit integers) to each row of ``docs``.
 
     ``docs`` needs ``text`` and keeps its other columns; a column named ``ids``
     is replaced. Null and empty texts get no ids. The result equals that of the
     tokenizers library without added special tokens, truncation or padding;
-    control tokens spelled out in a text become their ids.
+    control tokens spelled out in a text become their ids. With ``decode``, the
+    same pass also adds what ``decode_ids`` would.
     """
-    docs, name = docs.drop("ids"), shipped(docs, path)
+    added = {"ids": F.lit(b"")} | ({"decoded": F.lit("")} if decode else {})
+    docs, name = docs.drop(*added), shipped(docs, path)
     column = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(SparkFiles.get(name)).encode
+        words = encoder(SparkFiles.get(name))
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 rows = batch.slice(at, ROWS)
-                yield rows.append_column("ids", pa.array(encode(rows.column(column).cast(pa.binary()).to_pylist()), pa.binary()))
+                ids = words.encode(rows.column(column).cast(pa.binary()).to_pylist())
+                rows = rows.append_column("ids", pa.array(ids, pa.binary()))
+                yield rows.append_column("decoded", _texts_of(ids, words.vocabulary.names)) if decode else rows
 
-    return docs.mapInArrow(run, docs.select("*", F.lit(b"").alias("ids")).schema)
+    return docs.mapInArrow(run, docs.select("*", *(value.alias(key) for key, value in added.items())).schema)
 
 
 def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
@@ -228,12 +237,11 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     column = encoded.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = vocabulary(SparkFiles.get(name)).names.__getitem__
+        names = vocabulary(SparkFiles.get(name)).names
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 rows = batch.slice(at, ROWS)
-                texts = [" ".join(map(names, np.frombuffer(x or b"", "<u4").tolist())) for x in rows.column(column).to_pylist()]
-                yield rows.append_column("decoded", pa.array(texts, pa.string()))
+                yield rows.append_column("decoded", _texts_of(rows.column(column).to_pylist(), names))
 
     return encoded.mapInArrow(run, encoded.select("*", F.lit("").alias("decoded")).schema)
 
@@ -245,7 +253,7 @@ def token_digests(spark: SparkSession, folder: str, path: str | None = None) ->
     """
     path = path or word_vocabulary()
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    done = decode_ids(encode_texts(docs, path).drop("text"), path)
+    done = encode_texts(docs, path, decode=True)
     return done.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
