@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickyard.llm.bpe import decode_ids, encode_texts, word_vocabulary
+from tickyard.llm.bpe import encode_texts, word_vocabulary
 from tickyard.llm.mixing import mixed_documents
 from tickyard.llm.near_duplicates import distinct_documents
 from tickyard.llm.quality import good_documents
@@ -33,8 +33,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the token ids of each text, and the text that they decode to."""
-    path = word_vocabulary()
-    return decode_ids(encode_texts(docs, path), path)
+    return encode_texts(docs, word_vocabulary(), decode=True)
 
 
 STAGES = [("keep good documents", keep_good), ("keep distinct documents", keep_distinct), ("mix sources", mix_sources), ("encode", encode)]
