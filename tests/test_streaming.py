@@ -185,12 +185,20 @@ def test_single_run_streams_match_sql(spark, request, data, job, sql):
     assert_same(job(spark, folder), folder, sql)
 
 
-def test_serving_price_load_restart_equals_single_run(spark, sf001, split_feed):
+def test_serving_price_load_keeps_ids_over_a_restart(spark, sf001, split_feed):
     folder, add_second = split_feed
     out = tempfile.mkdtemp(prefix="serving-restart-")
     shutil.copy(f"{sf001}/price_store.parquet", f"{folder}/price_store.parquet")
-    serving.serving_price_load(spark, folder, out_dir=out)
+    key = ["symbol", "timestamp", "source", "id"]
+    first = serving.serving_price_load(spark, folder, out_dir=out)
     add_second()
     again = serving.serving_price_load(spark, folder, out_dir=out)
-    once = serving.serving_price_load(spark, sf001)
-    _same(again, once)
+    assert again.count() > first.count()
+    assert first.select(key).exceptAll(again.select(key)).count() == 0
+    assert again.select("id").distinct().count() == again.count()
+    _same(serving.serving_price_load(spark, folder, out_dir=out), again)
+    once_dir = tempfile.mkdtemp(prefix="serving-once-")
+    _same(again.drop("id"), serving.serving_price_load(spark, sf001, out_dir=once_dir).drop("id"))
+    rejected = spark.read.parquet(f"{out}/quarantine").drop("batch")
+    assert rejected.count() == rejected.select("topic", "kafka_partition", "kafka_offset").distinct().count()
+    _same(rejected, spark.read.parquet(f"{once_dir}/quarantine").drop("batch"))

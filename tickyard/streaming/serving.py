@@ -2,10 +2,13 @@
 
 Each micro-batch maps its messages, writes accepted rows to an update log
 and rejected ones (with reasons) to a quarantine log, both under a folder
-named by the batch id, so a retried batch replaces its own output. The
-merged table is the stored table with every logged update applied by
-last-write-wins on the table key; since replayed messages carry the same
-order key as their originals, applying them again changes nothing.
+named by the batch id, so a retried batch replaces its own output. Each run
+writes a new version of the merged table: the version before it (at first the
+stored table) with every logged update applied by last-write-wins on the
+table key. Keys therefore keep their ids from run to run. Since replayed
+messages carry the same order key as their originals, applying them again
+changes nothing; the whole log is applied because a partition that lags may
+deliver a message older than one applied before.
 """
 
 from __future__ import annotations
@@ -14,13 +17,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickyard.constants import ANOMALY_TOPIC, INDICATOR_TOPIC, MARKET_TOPIC, PRICE_TOPIC
 from tickyard.functions.rows import keep_where, spread
 from tickyard.operators import loaders
 from tickyard.operators.upsert import number_new_rows, upsert
 from tickyard.sources.feed import MESSAGE_KEY, read_feed_stream, unique_stream_messages
-from tickyard.sources.tables import read_table
+from tickyard.sources.tables import path_exists, read_table
 from tickyard.streaming.runner import StreamDirs, run_available, stream_dirs
 
 PRICE_TABLE_COLUMNS = ["id", "symbol", "price", "timestamp", "volume", "high_24h", "low_24h", "change_24h", "source",
@@ -38,8 +42,11 @@ def _log_batches(mapper: Callable[[DataFrame], DataFrame], dirs: StreamDirs, upd
         rows = mapper(spread(batch)).persist()
         rows.where(F.size("reasons") == 0).select(*update_cols).write.mode("overwrite").parquet(
             f"{updates}/batch={batch_id:012d}")
-        rows.where(F.size("reasons") > 0).select(*MESSAGE_KEY, "msg_key", "reasons").write.mode("overwrite").parquet(
-            f"{quarantine}/batch={batch_id:012d}")
+        rejected = rows.where(F.size("reasons") > 0).select(*MESSAGE_KEY, "msg_key", "reasons").dropDuplicates(MESSAGE_KEY)
+        if batch_id and path_exists(batch.sparkSession, quarantine):  # copies can arrive in later batches than their originals
+            logged = batch.sparkSession.read.schema(StructType([*rejected.schema, StructField("batch", LongType())])).parquet(quarantine)
+            rejected = rejected.join(logged.where(F.col("batch") < batch_id), MESSAGE_KEY, "left_anti")
+        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:012d}")
         rows.unpersist()
 
     return write
@@ -51,15 +58,29 @@ def _consume(spark: SparkSession, folder: str, topics: list[str], mapper, dirs:
     return spark.read.parquet(dirs.table("updates"))
 
 
+def _newest_version(spark: SparkSession, path: str, columns: StructType) -> int | None:
+    """The last version under ``path`` that was written to its end."""
+    if not path_exists(spark, path):
+        return None
+    versions = spark.read.schema(StructType([*columns, StructField("version", LongType())])).parquet(path)
+    found = sorted((r.version for r in versions.select("version").distinct().collect()), reverse=True)
+    return next((v for v in found if path_exists(spark, f"{path}/version={v:012d}/_SUCCESS")), None)
+
+
 def _merge_and_write(spark: SparkSession, current: DataFrame, updates: DataFrame, keys: list[str],
                      set_columns: list[str], columns: list[str], dirs: StreamDirs) -> DataFrame:
+    version = lambda number: f"{dirs.table('merged')}/version={number:012d}"
+    before, last = _newest_version(spark, dirs.table("merged"), current.schema), updates.agg(F.max("batch")).first()[0] or 0
+    if before is not None:
+        current = spark.read.parquet(version(before))
+    if before == last:  # no batch has come since
+        return current
     ordered = updates.withColumn("created_at", F.col("ingest_ts"))
     merged = upsert(current, ordered, keys=keys, set_columns=set_columns,
                     seq=["ingest_ts", "kafka_partition", "kafka_offset"], id_col="id")
     merged = number_new_rows(merged.drop("updated"), "id", current, keys)
-    path = dirs.table("merged")
-    merged.select(*columns).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    merged.select(*columns).write.mode("overwrite").parquet(version(last))
+    return spark.read.parquet(version(last))
 
 
 def serving_price_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
