@@ -17,6 +17,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 from struct import pack
 
 import numpy as np
@@ -33,7 +34,8 @@ REMEMBERED = 100_000
 #: Rows that pass through the word table together.
 ROWS = 256
 
-Resolver = Callable[[list[str]], list[list[int]]]
+#: Gives the ids of words as little-endian unsigned 32-bit integers.
+Resolver = Callable[[list[str]], list[bytes]]
 
 
 def byte_letters() -> dict[int, str]:
@@ -43,6 +45,11 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + n) for n, b in enumerate(others)}
 
 
+def packed(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers."""
+    return pack(f"<{len(ids)}I", *ids)
+
+
 class Vocabulary:
     """Tokens, merges and splitting rules of a vocabulary file in the JSON format of the tokenizers library."""
 
@@ -66,19 +73,23 @@ class Vocabulary:
         self.known = np.zeros(0, np.int64)
         self.fits = np.zeros(0, bool)
 
-    def words(self, text: str) -> list[str]:
-        """The words of a text; control tokens stay whole."""
-        parts = self.apart(text) if "<|" in text else [text]
+    def words(self, lines: list[str]) -> list[list[str]]:
+        """The words of each line, none of which holds a line feed; control tokens stay whole."""
+        text = "\n".join(lines)
+        if "<|" not in text:
+            return self._plain_words(text)
         found = []
-        for n, part in enumerate(parts):
-            if n % 2:
-                found.append(part)
-            else:
-                found += self.split(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+        for line in lines:
+            parts = self.apart(line)
+            found.append([word for n, part in enumerate(parts) for word in ([part] if n % 2 else self._plain_words(part)[0])])
         return found
 
+    def _plain_words(self, text: str) -> list[list[str]]:
+        return [self.split(line) for line in unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().split("\n")]
+
     def spell(self, word: str) -> str:
-        return "".join(map(self.letters.__getitem__, word.encode("utf-8", "surrogatepass"))) + END
+        """One letter for each byte; ASCII letters and digits stand for themselves."""
+        return word if word.isascii() and word.isalnum() else "".join(map(self.letters.__getitem__, word.encode("utf-8", "surrogatepass")))
 
     def merge(self, spelled: str) -> list[int]:
         """Encode by applying the merges in their order."""
@@ -118,9 +129,9 @@ class Vocabulary:
                 return self.merge(spelled)
         return found
 
-    def resolve(self, words: list[str]) -> list[list[int]]:
+    def resolve(self, words: list[str]) -> list[bytes]:
         """Encode words: propose, check all adjacent pairs together, and merge where a pair fails."""
-        spelled = [self.spell(word) for word in words]
+        spelled = [self.spell(word) + END for word in words]
         proposed = [self.propose(x) for x in spelled]
         sizes = np.array([len(x) for x in proposed])
         flat = np.fromiter((i for x in proposed for i in x), np.int64, sizes.sum())
@@ -130,7 +141,8 @@ class Vocabulary:
         ahead[begins] = 0
         pairs = ahead * self.size + flat
         good = np.logical_and.reduceat(self._fit(pairs), begins)
-        return [x if fine else self.merge(text) for x, fine, text in zip(proposed, good.tolist(), spelled, strict=True)]
+        found = [x if fine else self.merge(text) for x, fine, text in zip(proposed, good.tolist(), spelled, strict=True)]
+        return list(map(packed, found))
 
     def _fit(self, pairs: np.ndarray) -> np.ndarray:
         different, back = np.unique(pairs, return_inverse=True)
@@ -154,31 +166,34 @@ class Encoder:
     string has the same ids wherever it stands.
     """
 
-    def __init__(self, vocabulary: Vocabulary, resolve: Resolver | None = None):
-        self.vocabulary, self.resolve = vocabulary, resolve or vocabulary.resolve
+    def __init__(self, vocabulary: Vocabulary, resolve: Resolver | None = None, remembered: int = REMEMBERED):
+        self.vocabulary, self.resolve, self.remembered = vocabulary, resolve or vocabulary.resolve, remembered
         self.table: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of UTF-8 texts as little-endian unsigned 32-bit integers; null counts as empty."""
         split = [(text or b"").split() for text in texts]
-        wanted = set().union(*split)
-        if len(self.table) > REMEMBERED:
+        if len(self.table) > self.remembered:
             self.older, self.table = self.table, {}
-        if new := wanted.difference(self.table):
-            again = new.intersection(self.older)
+        if new := set(filterfalse(self.table.__contains__, chain.from_iterable(split))):
+            again = set(filter(self.older.__contains__, new))
             self.table.update((part, self.older[part]) for part in again)
             self._learn(list(new - again))
         look = self.table.__getitem__
         return [b"".join(map(look, parts)) for parts in split]
 
     def _learn(self, new: list[bytes]) -> None:
-        words = [[part.decode().lower()] if part.isalpha() else self.vocabulary.words(part.decode()) for part in new]  # isalpha: ASCII letters
-        different = list({word for found in words for word in found}.difference(self.vocabulary.special))
-        ids = {name: np.uint32(i).tobytes() for name, i in self.vocabulary.special.items()}
-        if different:
-            ids |= {word: pack(f"<{len(x)}I", *x) for word, x in zip(different, self.resolve(different), strict=True)}
-        self.table.update((part, b"".join(map(ids.__getitem__, found))) for part, found in zip(new, words, strict=True))
+        plain = list(filter(bytes.isalpha, new))  # ASCII letters alone: one word as it stands
+        if plain:
+            self.table.update(zip(plain, self.resolve([part.decode().lower() for part in plain]), strict=True))
+        mixed = list(filterfalse(bytes.isalpha, new))
+        if mixed:
+            words = self.vocabulary.words([part.decode() for part in mixed])
+            special = {name: packed([i]) for name, i in self.vocabulary.special.items()}
+            different = list(set(chain.from_iterable(words)).difference(special))
+            ids = special | dict(zip(different, self.resolve(different) if different else [], strict=True))
+            self.table.update((part, b"".join(map(ids.__getitem__, found))) for part, found in zip(mixed, words, strict=True))
 
 
 @lru_cache(maxsize=2)

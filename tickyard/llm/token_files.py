@@ -19,7 +19,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickyard.llm.bpe import Encoder, shipped, vocabulary, word_vocabulary
+from tickyard.llm.bpe import Encoder, packed, shipped, vocabulary, word_vocabulary
 from tickyard.llm.groups import small_side
 from tickyard.llm.shingles import mix
 from tickyard.session import run_dir
@@ -28,6 +28,8 @@ from tickyard.session import run_dir
 SEGMENT_IDS, SEGMENT_DOCS = 1 << 20, 1 << 14
 #: Keys of a bucket, on average, and seeds tried at a time.
 KEYS_PER_BUCKET, TRIES = 4, 64
+#: Distinct strings in a worker's word table before it becomes the older one of two; about 150 bytes each.
+REMEMBERED = 300_000
 
 SEGMENT = (
     "shard int, segment int, first_key long, last_key long, n_ids long, id_bytes int, keys array<long>, ends array<long>, "
@@ -98,8 +100,8 @@ def library_encoder(path: str) -> Encoder:
     from tokenizers import Tokenizer
 
     words, model = vocabulary(path), Tokenizer.from_file(path).model
-    spell = lambda word: "".join(map(words.letters.__getitem__, word.encode()))
-    return Encoder(words, lambda new: [[token.id for token in model.tokenize(spell(word))] for word in new])
+    encode = lambda word: packed([token.id for token in model.tokenize(words.spell(word))])
+    return Encoder(words, lambda new: list(map(encode, new)), REMEMBERED)
 
 
 def _segments(name: str, end: int):
