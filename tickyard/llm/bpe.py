@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 #: Stands for the mark that ends a word; no byte maps to it.
 END = "\ue000"
-#: Distinct strings in a worker's table before it becomes the older one of two; strings in neither are encoded anew.
+#: Distinct strings in a task's table before it becomes the older one of two; strings in neither are encoded anew.
 REMEMBERED = 100_000
 #: Rows that pass through the word table together.
 ROWS = 256
@@ -201,12 +201,6 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """The word table of a worker process, which its tasks share."""
-    return Encoder(vocabulary(path))
-
-
 def shipped(docs: DataFrame, path: str) -> str:
     """Send a vocabulary file from the driver to every executor; gives its name there."""
     docs.sparkSession.sparkContext.addFile(path)
@@ -232,7 +226,7 @@ def encode_texts(docs: DataFrame, path: str, decode: bool = False) -> DataFrame:
     column = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(SparkFiles.get(name))
+        words = Encoder(vocabulary(SparkFiles.get(name)))  # its table goes with the task; idle workers hold none
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 rows = batch.slice(at, ROWS)
