@@ -112,6 +112,26 @@ def test_main_text_of_odd_pages(html, text):
     assert main_text(html) == text
 
 
+LONG = "A long paragraph, with commas, and with enough words to count as a part of the article."
+SIDE = '<div class="sidebar"><p>Elsewhere, in short.</p></div>'
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (f'<div class="content has-sidebar"><h1>Title</h1><p>{LONG}<p>{LONG}{SIDE}</div>', f"Title\n{LONG}\n{LONG}"),
+        (f'<div class="content-sidebar-wrap"><article><p>{LONG}</article>{SIDE}</div><div><p>{LONG[:50]}</div>', LONG),
+        (f'<div id="header-wrap widget"><main><p>{LONG}</main></div>{SIDE}', LONG),
+        ("<div>" + f'<div class="page-widget page-widget-text"><p>{LONG}</p></div>' * 3 + f"{SIDE}</div>", "\n".join([LONG] * 3)),
+        (f'<form id="page"><div><p>{LONG}<p>{LONG}</div></form>', f"{LONG}\n{LONG}"),
+        (f'<div><p>{LONG}<p>{LONG}</div><div id="comments">' + f'<article class="comment-body"><p>{LONG * 3}</article>' * 3 + "</div>", f"{LONG}\n{LONG}"),
+        (f'<article><p>{LONG}<div class="related"><article>{LONG[:40]}</article></div></article>', LONG),
+    ],
+)
+def test_names_of_wrappers_do_not_hide_the_article(html, text):
+    assert main_text(html) == text
+
+
 def test_pages_with_nulls_and_other_columns(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "<p>é</p>", "y")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).collect())) == [(1, None, "", 0), (2, "u", "é", 1)]

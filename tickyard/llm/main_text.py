@@ -3,7 +3,8 @@
 Each block of text passes points for its length and commas to its ancestors,
 less where it consists of links. The best element is the article; neighbours
 that look like parts of it are kept. Elements that frame a page (menus, forms,
-adverts, comments and the like) are left out beforehand.
+adverts, comments and the like) are left out beforehand. Where only their name
+says so, they stay if they hold the article: layout wrappers have such names too.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is never shown as text, and elements that frame the main text.
 HIDDEN = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "object", "svg", "math", "canvas", "audio", "video"}
-FRAME = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
+FRAME = {"head", "nav", "header", "footer", "aside", "button", "select", "menu", "dialog"}
 #: Elements that flow within a block of text; all others begin and end blocks.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -27,12 +28,19 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 #: An element that ends when one of these begins beside it.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 WHOLE = {"article", "main"}
-#: Words in class names, ids and roles of elements that are not part of the article.
+#: Words in class names, ids and roles that hint at elements outside the article.
 ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|"
+    r"(?:^|[\s_-])(ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|"
     r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|side-bar|widget|header|masthead|footer|comments?|disqus|replies|respond|discussion|"
-    r"share|sharing|social|related|recommended|newsletter|subscribe|subscription|signup|login|pagination|pager|complementary|contentinfo|alert)(?:$|[\s_-])"
+    r"share|sharing|social|related|recommended|newsletter|subscribe|subscription|signup|login|pagination|pager|complementary|contentinfo|alert)(?=$|[\s_-])"
 )
+#: Names of readers' comments, which can be longer than the article; "has-comments" or "comments-open" name the article itself.
+REPLIES = re.compile(
+    r"(?:^|\s)(?!(?:has|no|with|show)[_-])(?:[a-z]+[_-])?(?:comments?|disqus|replies)"
+    r"(?:[_-](?:area|body|container|content|list|section|thread|wrap|wrapper|\d+))*(?=$|\s)"
+)
+#: Characters outside the comments that make them comments on something.
+REPLIED_TO = 100
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^'\"<>]|\"[^\"<]*\"|'[^'<]*'|['\"])*+)>|<[!?][^>]*>",
@@ -43,26 +51,26 @@ _GONE = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE
 
 
 class Element:
-    __slots__ = ("tag", "up", "dropped", "points", "length", "linked")
-
-    def __init__(self, tag: str, up: Element | None, dropped: bool):
-        self.tag, self.up, self.dropped = tag, up, dropped
-        self.points = self.length = self.linked = 0.0
-
-
-def _left_out(tag: str, attributes: str) -> bool:
-    if tag in FRAME:
-        return True
-    if not attributes or tag in WHOLE or tag in ("html", "body"):
-        return False
-    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
-    return bool(names and ASIDE.search(names)) or bool(_GONE.search(attributes))
-
-
-def blocks(html: str) -> list[tuple[Element, str]]:
-    """The page's blocks of text in order, each with its innermost block element; scores the elements."""
-    at = Element("", None, False)
-    found: list[tuple[Element, str]] = []
+    __slots__ = ("tag", "up", "dropped", "hints", "replies", "plain", "points", "length", "linked")
+
+    def __init__(self, tag: str, up: Element | None = None, attributes: str = ""):
+        self.tag, self.up = tag, up
+        self.dropped = tag in FRAME or (up is not None and up.dropped)
+        self.hints: set[str] = {tag} if tag == "form" else set()
+        self.replies = up is not None and up.replies and tag != "main"
+        self.plain = self.points = self.length = self.linked = 0.0
+        if attributes and not self.dropped and tag not in ("html", "body"):
+            names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
+            self.replies = self.replies or bool(names and tag != "main" and REPLIES.search(names))
+            if tag not in WHOLE:
+                self.hints.update(ASIDE.findall(names))
+                self.dropped = bool(_GONE.search(attributes))
+
+
+def blocks(html: str) -> list[tuple[Element, str, int]]:
+    """The page's blocks of text in order, each with its innermost block element and how much of it is in links."""
+    at = Element("")
+    found: list[tuple[Element, str, int]] = []
     pieces: list[str] = []
     linked, links, end = 0, 0, 0
 
@@ -71,18 +79,7 @@ def blocks(html: str) -> list[tuple[Element, str]]:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text and not at.dropped:
-            found.append((at, text))
-            points, share = 1 + text.count(",") + min(len(text) / 100, 3), 1.0
-            points *= max(0.0, 1 - linked / len(text))
-            element, level = at if at.tag != "p" else at.up or at, 0
-            while element is not None:
-                element.points += points * share
-                element.length += len(text)
-                element.linked += min(linked, len(text))
-                level += 1
-                element, share = element.up, 1 / (2 * level)
-            if at.tag == "p":
-                at.length, at.linked = len(text), min(linked, len(text))
+            found.append((at, text, min(linked, len(text))))
         linked = 0
 
     for mark in _MARKUP.finditer(html):
@@ -99,9 +96,11 @@ def blocks(html: str) -> list[tuple[Element, str]]:
                 links = 0 if closing else 1
             elif tag == "br":
                 pieces.append(" ")
-            if not closing and tag not in EMPTY and mark[4] and _left_out(tag, mark[4]):
-                close_block()
-                at = Element(tag, at, True)
+            if not closing and tag not in EMPTY and mark[4]:
+                inner = Element(tag, at, mark[4])
+                if inner.hints or inner.dropped > at.dropped:
+                    close_block()
+                    at = inner
             elif closing and at.tag == tag:
                 close_block()
                 at = at.up
@@ -116,7 +115,7 @@ def blocks(html: str) -> list[tuple[Element, str]]:
         elif tag not in EMPTY:
             while at.up is not None and (at.tag == "p" or tag in ENDED_BY.get(at.tag, ()) or at.tag in INLINE):
                 at = at.up
-            at = Element(tag, at, at.dropped or _left_out(tag, mark[4]))
+            at = Element(tag, at, mark[4])
     pieces.append(html[end:])
     close_block()
     return found
@@ -128,11 +127,65 @@ def _upwards(element: Element | None) -> Iterator[Element]:
         element = element.up
 
 
+def without_asides(found: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks outside elements that are named as asides and do not hold the article.
+
+    The article is taken to be in an element with a ``main``, the longest
+    ``article`` or most of the page's text outside links. Where all elements
+    named with one word hold most of the text together, the word is one of the
+    page's layout. Comments on something else are left out whatever their length.
+    """
+    hinted: dict[int, Element] = {}
+    marked: dict[int, Element] = {}
+    total = outside = 0
+    for at, text, linked in found:
+        total += len(text) - linked
+        outside += 0 if at.replies else len(text) - linked
+        for element in _upwards(at):
+            element.plain += len(text) - linked
+            if element.hints:
+                hinted[id(element)] = element
+            elif element.tag in WHOLE and not element.replies:
+                marked[id(element)] = element
+    if not hinted:
+        return found
+    articles = [x for x in marked.values() if x.tag == "article"]
+    holders = [x for x in marked.values() if x.tag == "main"] + ([max(articles, key=lambda x: x.plain)] if articles else [])
+    holding = {id(x) for holder in holders for x in _upwards(holder)}
+    comments = {key for key, x in hinted.items() if x.replies and outside >= REPLIED_TO}
+    asides = {key: x for key, x in hinted.items() if key not in holding and (2 * x.plain <= total or key in comments)}
+    together: dict[str, float] = {}
+    for x in asides.values():
+        around = set().union(*(y.hints for y in _upwards(x.up) if id(y) in asides))
+        for word in x.hints - around:
+            together[word] = together.get(word, 0) + x.plain
+    layout = {word for word, plain in together.items() if 2 * plain > total}
+    left_out = {key for key, x in asides.items() if key in comments or x.hints - layout}
+    return [block for block in found if not any(id(x) in left_out for x in _upwards(block[0]))]
+
+
+def score(found: list[tuple[Element, str, int]]) -> None:
+    """Pass points for every block to the elements around it."""
+    for at, text, linked in found:
+        points, share = 1 + text.count(",") + min(len(text) / 100, 3), 1.0
+        points *= 1 - linked / len(text)
+        element, level = at if at.tag != "p" else at.up or at, 0
+        while element is not None:
+            element.points += points * share
+            element.length += len(text)
+            element.linked += linked
+            level += 1
+            element, share = element.up, 1 / (2 * level)
+        if at.tag == "p":
+            at.length, at.linked = len(text), linked
+
+
 def main_text(html: str) -> str:
     """The blocks of the page's article, one a line."""
-    found = blocks(html)
+    found = without_asides(blocks(html))
+    score(found)
     best: Element | None = None
-    for element, _ in found:
+    for element, _, _ in found:
         while element is not None:
             if element.up is None or element.tag != "p":
                 value = element.points * (1 - element.linked / max(element.length, 1))
@@ -145,7 +198,7 @@ def main_text(html: str) -> str:
     while whole is not None and whole.tag not in WHOLE:
         whole = whole.up
     if whole is None:  # a page may say itself which part is the article
-        marked = {id(x): x for element, _ in found for x in _upwards(element) if x.tag in WHOLE and 4 * x.length >= best.length}
+        marked = {id(x): x for element, _, _ in found for x in _upwards(element) if x.tag in WHOLE and 4 * x.length >= best.length}
         whole = max(marked.values(), key=lambda x: x.points, default=None)
     best = whole or best
     enough = 0.2 * best.points
@@ -160,7 +213,7 @@ def main_text(html: str) -> str:
             inner, element = element, element.up
         return whole is None and inner is best
 
-    return "\n".join(text for element, text in found if kept(element))
+    return "\n".join(text for element, text, _ in found if kept(element))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
