@@ -132,6 +132,15 @@ def test_names_of_wrappers_do_not_hide_the_article(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("columns", [1, 2, 4])
+def test_article_in_several_columns(columns):
+    parts = [[f"Part {n}", f"{n}. {LONG}", f"{n}. {LONG}"] for n in range(columns)]
+    inner = "".join(f'<div class="column"><section><h2>{a}</h2><p>{b}</p><p>{c}</p></section></div>' for a, b, c in parts)
+    links = '<div><ul><li><a href="/a">One, two, three</a><li><a href="/b">Four, five, six</a></ul></div>'
+    page = f'<body>{links}<div class="content"><h1>Title</h1>{inner}</div></body>'
+    assert main_text(page).split("\n") == ["Title", *(line for part in parts for line in part)]
+
+
 def test_pages_with_nulls_and_other_columns(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "<p>é</p>", "y")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).collect())) == [(1, None, "", 0), (2, "u", "é", 1)]

@@ -180,6 +180,22 @@ def score(found: list[tuple[Element, str, int]]) -> None:
             at.length, at.linked = len(text), linked
 
 
+def with_other_parts(best: Element, found: list[tuple[Element, str, int]]) -> Element:
+    """The element around ``best`` that also holds the article's parts in other columns or sections.
+
+    An element further up counts if it adds a fifth or more to the text outside links.
+    """
+    plain: dict[int, int] = {}
+    for at, text, linked in found:
+        for element in _upwards(at):
+            plain[id(element)] = plain.get(id(element), 0) + len(text) - linked
+    around = best
+    for element in _upwards(best.up):
+        if plain[id(element)] >= 1.2 * plain[id(around)]:
+            around = element
+    return around
+
+
 def main_text(html: str) -> str:
     """The blocks of the page's article, one a line."""
     found = without_asides(blocks(html))
@@ -200,20 +216,25 @@ def main_text(html: str) -> str:
     if whole is None:  # a page may say itself which part is the article
         marked = {id(x): x for element, _, _ in found for x in _upwards(element) if x.tag in WHOLE and 4 * x.length >= best.length}
         whole = max(marked.values(), key=lambda x: x.points, default=None)
-    best = whole or best
-    enough = 0.2 * best.points
+    if whole is not None:
+        return "\n".join(text for element, text, _ in found if any(x is whole for x in _upwards(element)))
+    around = with_other_parts(best, found)
+    enough = 0.2 * around.points
 
-    def kept(element: Element) -> bool:
-        inner = element
-        while element is not None:
-            if element is best:
+    def kept(element: Element, text: str, linked: int) -> bool:
+        mostly_text = 2 * linked < len(text)
+        if element.tag == "h1" and mostly_text:  # the title may stand anywhere above
+            return True
+        for x in _upwards(element):
+            if x is best:
                 return True
-            if whole is None and element.up is best.up and element.up is not None:
-                return element.points >= enough or 2 * element.linked < element.length
-            inner, element = element, element.up
-        return whole is None and inner is best
+            if x is around:
+                return mostly_text
+            if x.up is around.up and x.up is not None:
+                return x.points >= enough or 2 * x.linked < x.length
+        return False
 
-    return "\n".join(text for element, text, _ in found if kept(element))
+    return "\n".join(block[1] for block in found if kept(*block))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
