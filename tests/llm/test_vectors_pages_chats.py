@@ -141,6 +141,18 @@ def test_article_in_several_columns(columns):
     assert main_text(page).split("\n") == ["Title", *(line for part in parts for line in part)]
 
 
+def test_article_beside_teasers():
+    teasers = f"<article><h3>Other</h3><p>{LONG * 2}</p></article>" * 3
+    post = [f"{n}. {LONG * 2}" for n in range(4)]
+    text = "".join(f"<p>{x}</p>" for x in post)
+    assert main_text(f"<div><div>{text}</div><div>{teasers}</div></div>").split("\n") == post
+    assert main_text(f"<div>{text}</div>{teasers}").split("\n") == post
+    assert main_text(f"<div>{text}</div><article>{text}{text}</article>").split("\n") == post * 2
+    assert main_text(f"<div>{text}</div><article><p>{post[0]}<p>{post[1]}</article>").split("\n") == post + post[:2]
+    assert main_text("<div>" + "".join(f"<article>{x}</article>" for x in post) + "</div>").split("\n") == post
+    assert main_text(f'<div class="ad">{LONG}</div><article><p>Short.</article>') == "Short."
+
+
 def test_pages_with_nulls_and_other_columns(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "<p>é</p>", "y")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).collect())) == [(1, None, "", 0), (2, "u", "é", 1)]

@@ -41,6 +41,8 @@ REPLIES = re.compile(
 )
 #: Characters outside the comments that make them comments on something.
 REPLIED_TO = 100
+#: Characters from which text named as an aside can be the article although another part of the page is marked as one.
+UNMARKED = 500
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^'\"<>]|\"[^\"<]*\"|'[^'<]*'|['\"])*+)>|<[!?][^>]*>",
@@ -152,14 +154,19 @@ def without_asides(found: list[tuple[Element, str, int]]) -> list[tuple[Element,
     articles = [x for x in marked.values() if x.tag == "article"]
     holders = [x for x in marked.values() if x.tag == "main"] + ([max(articles, key=lambda x: x.plain)] if articles else [])
     holding = {id(x) for holder in holders for x in _upwards(holder)}
+    least = UNMARKED if holders else 0
+
+    def is_most(plain: float) -> bool:
+        return 2 * plain > total and plain >= least
+
     comments = {key for key, x in hinted.items() if x.replies and outside >= REPLIED_TO}
-    asides = {key: x for key, x in hinted.items() if key not in holding and (2 * x.plain <= total or key in comments)}
+    asides = {key: x for key, x in hinted.items() if key not in holding and (key in comments or not is_most(x.plain))}
     together: dict[str, float] = {}
     for x in asides.values():
         around = set().union(*(y.hints for y in _upwards(x.up) if id(y) in asides))
         for word in x.hints - around:
             together[word] = together.get(word, 0) + x.plain
-    layout = {word for word, plain in together.items() if 2 * plain > total}
+    layout = {word for word, plain in together.items() if is_most(plain)}
     left_out = {key for key, x in asides.items() if key in comments or x.hints - layout}
     return [block for block in found if not any(id(x) in left_out for x in _upwards(block[0]))]
 
@@ -180,20 +187,21 @@ def score(found: list[tuple[Element, str, int]]) -> None:
             at.length, at.linked = len(text), linked
 
 
-def with_other_parts(best: Element, found: list[tuple[Element, str, int]]) -> Element:
+def with_other_parts(best: Element, found: list[tuple[Element, str, int]]) -> tuple[Element, int]:
     """The element around ``best`` that also holds the article's parts in other columns or sections.
 
-    An element further up counts if it adds a fifth or more to the text outside links.
+    An element further up counts if it adds a fifth or more to the text outside links,
+    whose length is returned too.
     """
     plain: dict[int, int] = {}
     for at, text, linked in found:
         for element in _upwards(at):
             plain[id(element)] = plain.get(id(element), 0) + len(text) - linked
-    around = best
-    for element in _upwards(best.up):
-        if plain[id(element)] >= 1.2 * plain[id(around)]:
-            around = element
-    return around
+    around, size = best, plain.get(id(best), 0)
+    for element in _upwards(best.up) if size else ():
+        if plain[id(element)] >= 1.2 * size:
+            around, size = element, plain[id(element)]
+    return around, size
 
 
 def main_text(html: str) -> str:
@@ -210,18 +218,28 @@ def main_text(html: str) -> str:
             element = element.up
     if best is None:
         return ""
-    whole = best
-    while whole is not None and whole.tag not in WHOLE:
-        whole = whole.up
-    if whole is None:  # a page may say itself which part is the article
-        marked = {id(x): x for element, _, _ in found for x in _upwards(element) if x.tag in WHOLE and 4 * x.length >= best.length}
-        whole = max(marked.values(), key=lambda x: x.points, default=None)
+    whole = next((x for x in _upwards(best) if x.tag in WHOLE), None)
+    marked: dict[int, Element] = {}
+    if whole is None:  # a page may say itself which part is the article, or mark teasers of others
+        for element, _, _ in found:
+            outermost = [x for x in _upwards(element) if x.tag in WHOLE][-1:]
+            marked.update((id(x), x) for x in outermost)
+        unmarked = [block for block in found if not any(id(x) in marked for x in _upwards(block[0]))]
+        around, size = with_other_parts(best, unmarked)
+        longest = max(marked.values(), key=lambda x: x.length - x.linked, default=None)
+        if longest is not None and longest.length - longest.linked >= size:
+            whole = longest
     if whole is not None:
-        return "\n".join(text for element, text, _ in found if any(x is whole for x in _upwards(element)))
-    around = with_other_parts(best, found)
+        among = {id(whole)}  # and, if the best element is a list of articles, its others
+        among |= {key for key, x in marked.items() if best in _upwards(x) and 5 * (x.length - x.linked) >= whole.length - whole.linked}
+        return "\n".join(text for element, text, _ in found if any(id(x) in among for x in _upwards(element)))
+    parts = {key for key, x in marked.items() if x.tag == "main" or 2 * (x.length - x.linked) >= size}
     enough = 0.2 * around.points
 
     def kept(element: Element, text: str, linked: int) -> bool:
+        own = next((key for key in map(id, _upwards(element)) if key in marked), None)
+        if own is not None:
+            return own in parts
         mostly_text = 2 * linked < len(text)
         if element.tag == "h1" and mostly_text:  # the title may stand anywhere above
             return True
