@@ -7,9 +7,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tickyard.llm import bpe, licences, mixing, near_duplicates, quality, token_files
+from tickyard.llm import bpe, licences, mixing, near_duplicates, quality, shingles as shingling, token_files
 from tickyard.session import run_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -83,6 +84,22 @@ def test_near_duplicates_equal_all_pairs(docs, rows, width, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("size", [1, 7, 16])
+def test_words_longer_than_a_piece_count_once(monkeypatch, size):
+    texts = pa.array(["a " + "xY" * 40 + " b  c", "z" * 64, " " * 40 + "é" * 30, "one two", "", "w" * 16 + " " + "v" * 15 + " u"])
+
+    def found() -> list[list[int]]:
+        rows = []
+        for _, _, hashes, counts in shingling.hashed_words(texts):
+            rows += [part.tolist() for part in np.split(hashes, np.cumsum(counts)[:-1])]
+        return rows
+
+    whole = found()
+    assert [len(row) for row in whole] == [4, 1, 1, 2, 0, 3]
+    monkeypatch.setattr(shingling, "CHUNK_BYTES", size)
+    assert found() == whole
+
+
 def test_near_duplicates_in_divided_groups(docs, rows, monkeypatch):
     monkeypatch.setattr(near_duplicates, "LIST_PART", 2)
     monkeypatch.setattr(near_duplicates, "GROUP_PART", 2)

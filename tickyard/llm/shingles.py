@@ -56,7 +56,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _words(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words in ``data`` and their start positions; no word crosses an edge."""
+    """Sums over the bytes of the words in ``data``, to be mixed, and their start positions; no word crosses an edge."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     inside = ~_SPACE[data]
@@ -70,7 +70,7 @@ def _words(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_FOLD[data] * _UP[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _DOWN[start]), start
+    return (sums[end] - sums[start]) * _DOWN[start], start
 
 
 def hashed_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -82,26 +82,28 @@ def hashed_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         last = min(max(last, first + 1), rows)
         begin, end = int(offsets[first]), int(offsets[last])
         if end - begin <= CHUNK_BYTES:
-            hashes, start = _words(data[begin:end], offsets[first:last] - begin)
+            sums, start = _words(data[begin:end], offsets[first:last] - begin)
             cuts = np.searchsorted(start, offsets[first : last + 1] - begin)
-            yield first, last, hashes, np.diff(cuts)
+            yield first, last, mix(sums), np.diff(cuts)
         else:
-            parts = [_words(piece, np.zeros(1, np.int64))[0] for piece in _pieces(data[begin:end])]
-            hashes = np.concatenate(parts)
+            hashes = mix(_long_text_words(data[begin:end]))
             yield first, last, hashes, np.array([len(hashes)])
         first = last
 
 
-def _pieces(data: np.ndarray) -> Iterator[np.ndarray]:
-    """One very long text in pieces that end between words; a longer word is cut."""
-    at = 0
-    while at < len(data):
-        piece = data[at : at + CHUNK_BYTES]
-        if at + len(piece) < len(data):
-            gaps = np.flatnonzero(_SPACE[piece])
-            piece = piece[: gaps[-1] + 1] if len(gaps) else piece
-        yield piece
-        at += len(piece)
+def _long_text_words(data: np.ndarray) -> np.ndarray:
+    """Sums of the words of one very long text, taken in pieces; a word that goes on in the next piece stays one."""
+    parts = [np.zeros(0, np.uint64)]
+    begun = 0
+    for at in range(0, len(data), CHUNK_BYTES):
+        sums, start = _words(data[at : at + CHUNK_BYTES], np.zeros(1, np.int64))
+        if at and not _SPACE[data[at - 1]] and not _SPACE[data[at]]:
+            parts[-1][-1:] += sums[:1] * np.uint64(pow(_BASE, at - begun, 1 << 64))
+            sums, start = sums[1:], start[1:]
+        if len(sums):
+            parts.append(sums)
+            begun = at + int(start[-1])
+    return np.concatenate(parts)
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
