@@ -20,7 +20,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_FOLD = np.arange(1, 257, dtype=np.uint64)
+_EXACT = np.arange(1, 257, dtype=np.uint64)
+_FOLD = _EXACT.copy()
 _FOLD[0x41:0x5B] += 32
 
 
@@ -55,7 +56,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8), offsets.astype(np.int64)
 
 
-def _words(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _words(data: np.ndarray, edges: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums over the bytes of the words in ``data``, to be mixed, and their start positions; no word crosses an edge."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -69,12 +70,13 @@ def _words(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     ends[-1] = inside[-1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_FOLD[data] * _UP[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * _UP[: len(data)], out=sums[1:])
     return (sums[end] - sums[start]) * _DOWN[start], start
 
 
-def hashed_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of rows as (first row, row after the last, word hashes, word counts by row)."""
+def hashed_words(column: pa.Array, fold: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of rows as (first row, row after the last, word hashes, word counts by row); without ``fold``, A-Z keep their case."""
+    values = _FOLD if fold else _EXACT
     data, offsets = text_buffers(column)
     first, rows = 0, len(offsets) - 1
     while first < rows:
@@ -82,21 +84,21 @@ def hashed_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         last = min(max(last, first + 1), rows)
         begin, end = int(offsets[first]), int(offsets[last])
         if end - begin <= CHUNK_BYTES:
-            sums, start = _words(data[begin:end], offsets[first:last] - begin)
+            sums, start = _words(data[begin:end], offsets[first:last] - begin, values)
             cuts = np.searchsorted(start, offsets[first : last + 1] - begin)
             yield first, last, mix(sums), np.diff(cuts)
         else:
-            hashes = mix(_long_text_words(data[begin:end]))
+            hashes = mix(_long_text_words(data[begin:end], values))
             yield first, last, hashes, np.array([len(hashes)])
         first = last
 
 
-def _long_text_words(data: np.ndarray) -> np.ndarray:
+def _long_text_words(data: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Sums of the words of one very long text, taken in pieces; a word that goes on in the next piece stays one."""
     parts = [np.zeros(0, np.uint64)]
     begun = 0
     for at in range(0, len(data), CHUNK_BYTES):
-        sums, start = _words(data[at : at + CHUNK_BYTES], np.zeros(1, np.int64))
+        sums, start = _words(data[at : at + CHUNK_BYTES], np.zeros(1, np.int64), values)
         if at and not _SPACE[data[at - 1]] and not _SPACE[data[at]]:
             parts[-1][-1:] += sums[:1] * np.uint64(pow(_BASE, at - begun, 1 << 64))
             sums, start = sums[1:], start[1:]
