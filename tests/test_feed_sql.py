@@ -77,7 +77,7 @@ def test_arrival_lateness_against_brute_force(spark, sf001):
 
     rows = duckdb.connect().execute(
         f"SELECT DISTINCT topic, kafka_partition, kafka_offset, payload, epoch_ms(ingest_ts) "
-        f"FROM read_parquet('{sf001}/feed_records.parquet') WHERE topic IN ('crypto-prices', 'crypto-market-data')"
+        f"FROM read_parquet('{sf001}/feed_records.parquet') WHERE (topic LIKE '%-prices' OR topic LIKE '%-market-data')"
     ).fetchall()
     lags = defaultdict(list)
     for topic, _, _, payload, ingest_ms in rows:

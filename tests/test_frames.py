@@ -42,11 +42,12 @@ def test_coinbase(spark):
 def test_kraken(spark):
     good = '[1,{"c":["100.4","1"],"v":["2","9"],"h":["101","105"],"l":["99","95"]},"ticker","XBT/USD"]'
     no_lists = '[2,{"c":["3","1"]},"ticker","SOL/USD"]'
+    dashed = '[3,{"c":["4","1"]},"ticker","A-B/USD"]'
     bad = ['{"event":"heartbeat"}', '[1,{"c":["1","1"]},"ticker"]', '[1,{"v":["1","1"]},"ticker","A/USD"]',
            '[1,{"c":["x","1"]},"ticker","A/USD"]']
-    rows = sorted(fr.kraken_ticks(_frames(spark, "kraken", [good, no_lists] + bad)).collect(), key=lambda r: r.frame_id)
+    rows = sorted(fr.kraken_ticks(_frames(spark, "kraken", [good, no_lists, dashed] + bad)).collect(), key=lambda r: r.frame_id)
     assert [(r.symbol, r.price, r.volume, r.high, r.low) for r in rows] == [
-        ("BTCUSDT", 100.4, 9.0, 105.0, 95.0), ("SOLUSD", 3.0, 0.0, 0.0, 0.0)]
+        ("BTCUSDT", 100.4, 9.0, 105.0, 95.0), ("SOLUSD", 3.0, 0.0, 0.0, 0.0), ("A-BUSD", 4.0, 0.0, 0.0, 0.0)]
     assert all(r.timestamp == int(T0.timestamp() * 1000) for r in rows)
 
 

@@ -24,7 +24,7 @@ def _feed(spark, topic, payloads):
 def test_tick_defaults_and_drops(spark):
     payloads = ['{"symbol":"X","price":"1.5"}', '{"symbol":"X","price":1,"volume":null}', '{bad', '{"price":1}',
                 '{"symbol":"","price":1}', '{"symbol":"Y","price":"abc"}', '{"symbol":"Z","price":-2}']
-    rows = {r.kafka_offset: r for r in valid_ticks(parse_ticks(_feed(spark, "crypto-prices", payloads))).collect()}
+    rows = {r.kafka_offset: r for r in valid_ticks(parse_ticks(_feed(spark, "spot-prices", payloads))).collect()}
     assert sorted(rows) == [0, 6]
     r = rows[0]
     assert (r.price, r.high, r.low, r.volume, r.price_change, r.source) == (1.5, 1.5, 1.5, 0.0, 0.0, "unknown")
@@ -50,7 +50,7 @@ def test_serving_price_rows_zero_change_is_null_and_zero_price_rejected(spark):
                 '{"symbol":"X","price":0,"timestamp":1704067200000}',
                 '{"symbol":"ABCDEFGHIJKLMNOPQRSTU","price":1}',
                 '{"symbol":null,"price":"x","volume":-1}']
-    rows = {r.kafka_offset: r for r in loaders.serving_price_rows(_feed(spark, "crypto-prices", payloads)).collect()}
+    rows = {r.kafka_offset: r for r in loaders.serving_price_rows(_feed(spark, "spot-prices", payloads)).collect()}
     assert rows[0].reasons == [] and rows[0].change_24h is None and rows[0].volume is None
     assert rows[0].price == Decimal("5.00000000") and rows[0].high_24h is None and rows[0].low_24h is None
     assert rows[1].reasons == ["price_not_positive"]
@@ -72,7 +72,7 @@ def test_upsert_last_write_wins_and_keeps_creation(spark):
 def test_snapshot_trends(spark):
     payloads = ['{"symbol":"abc","current_price":1,"price_change_24h":0,"timestamp":1704067200000}',
                 '{"symbol":"abc","current_price":1,"price_change_24h":250,"timestamp":1704067200000}']
-    rows = {r.kafka_offset: r for r in loaders.trend_rows(_feed(spark, "crypto-market-data", payloads)).collect()}
+    rows = {r.kafka_offset: r for r in loaders.trend_rows(_feed(spark, "spot-market-data", payloads)).collect()}
     assert (rows[0].symbol, rows[0].trend_direction, rows[0].strength) == ("ABC", "down", 0.0)
     assert (rows[1].trend_direction, rows[1].strength, rows[1].confidence) == ("up", 1.0, 0.8)
     assert rows[1].end_time - rows[1].start_time == dt.timedelta(hours=1)

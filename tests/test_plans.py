@@ -36,7 +36,7 @@ def test_no_python_in_plan(spark, sf001, job):
 
 def test_topic_filter_reaches_scan(spark, sf001):
     plan = _plan(feed.tick_candles_1m(spark, sf001))
-    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(topic,crypto-prices\)", plan)
+    assert re.search(r"PushedFilters: \[[^\]]*StringEndsWith\(topic,-prices\)", plan)
 
 
 def test_time_filter_and_pruning_reach_scan(spark, sf001):

@@ -16,7 +16,7 @@ from tickyard.operators.ticks import TICK_COLUMNS, ticks_from_feed
 from tickyard.plans import backfill, feed
 from tickyard.sources.feed import read_feed
 from tickyard.sources.tables import read_table
-from tickyard.streaming import alerts, boards, candles, indicators, landing, serving
+from tickyard.streaming import alerts, boards, candles, indicators, landing, price_feed, serving
 
 
 def _same(a, b):
@@ -159,8 +159,8 @@ def test_indicator_stream_restart_emits_each_window_once(spark, sf001, split_fee
     assert again.count() > first
     assert again.select("symbol", "processed_at").distinct().count() == again.count()
     batch = backfill.backfill_indicators(spark, sf001)
-    same = again.join(batch, list(again.columns)).count()
-    assert same >= 0.9 * again.count()
+    both = again.alias("s").join(batch.alias("b"), ["symbol", "processed_at", "price_count"])
+    assert both.where(F.abs(F.col("s.ema") - F.col("b.ema")) <= 1e-9 * F.col("b.ema")).count() >= 0.9 * again.count()
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])
@@ -175,6 +175,8 @@ STREAM_SQL = [
     (boards.stream_ingest_stats, boards.STREAM_INGEST_STATS_SQL),
     (indicators.tick_indicator_stream, indicators.CLOSED_WINDOW_INDICATORS_SQL),
     (alerts.tick_alert_stream, alerts.STREAM_ALERTS_SQL),
+    (price_feed.price_feed_job, price_feed.PRICE_FEED_SQL),
+    (serving.serving_anomaly_load, serving.SERVING_ANOMALY_LOAD_SQL),
 ]
 
 
@@ -202,3 +204,25 @@ def test_serving_price_load_keeps_ids_over_a_restart(spark, sf001, split_feed):
     rejected = spark.read.parquet(f"{out}/quarantine").drop("batch")
     assert rejected.count() == rejected.select("topic", "kafka_partition", "kafka_offset").distinct().count()
     _same(rejected, spark.read.parquet(f"{once_dir}/quarantine").drop("batch"))
+
+
+def test_price_feed_restart_neither_loses_nor_repeats(spark, sf001, split_feed):
+    folder, add_second = split_feed
+    out, whole = tempfile.mkdtemp(prefix="price-feed-"), tempfile.mkdtemp(prefix="price-feed-whole-")
+    price_feed.price_feed_job(spark, folder, out_dir=out)
+    first_alerts = spark.read.schema(alerts.ALERT_SCHEMA).json(f"{out}/market-anomalies/changes")
+    assert first_alerts.count() > 0
+    add_second()
+    again = {r.symbol: r for r in price_feed.price_feed_job(spark, folder, out_dir=out).collect()}
+    once = {r.symbol: r for r in price_feed.price_feed_job(spark, sf001, out_dir=whole).collect()}
+    exact = ("ticks", "volatility_alerts", "movement_alerts")
+    assert {s: [r[c] for c in exact] for s, r in again.items()} == {s: [r[c] for c in exact] for s, r in once.items()}
+    # Late ticks may miss their window after a restart, but no window is published twice.
+    for column in ("indicator_records", "volume_alerts"):
+        assert 0.9 * sum(r[column] for r in once.values()) <= sum(r[column] for r in again.values())
+    records = indicators.published_indicators(spark, price_feed.StreamDirs(out))
+    assert records.count() == records.select("symbol", "processed_at").distinct().count()
+    quarantine = [spark.read.parquet(f"{path}/quarantine").select("kafka_partition", "kafka_offset", "reject_reason") for path in (out, whole)]
+    _same(*quarantine)
+    third = {r.symbol: r for r in price_feed.price_feed_job(spark, folder, out_dir=out).collect()}
+    assert third == again

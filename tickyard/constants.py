@@ -4,14 +4,13 @@ These values are part of the feed's and the tables' format, so they must
 stay exactly as written here.
 """
 
-# Topic names of the captured feed.
-PRICE_TOPIC = "crypto-prices"
-MARKET_TOPIC = "crypto-market-data"
+# How topic names of the captured feed end; what stands before differs between deployments.
+PRICE_TOPIC = "-prices"
+MARKET_TOPIC = "-market-data"
 INDICATOR_TOPIC = "technical-indicators"
 ANOMALY_TOPIC = "market-anomalies"
 
-# Table names reported by the serving-table statistics.
-SERVING_PRICE_TABLE = "crypto_prices"
+# Table names reported by the serving-table statistics; the price table is named after its topic.
 SERVING_INDICATOR_TABLE = "technical_indicators"
 SERVING_ANOMALY_TABLE = "market_anomalies"
 

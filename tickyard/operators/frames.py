@@ -112,7 +112,7 @@ def kraken_ticks(frames: DataFrame) -> DataFrame:
     low, bad_l = second("l")
     ok = is_array4 & has_c & pair.isNotNull() & price.isNotNull() & ~bad_v & ~bad_h & ~bad_l
     return _kept(df.select(
-        ok.alias("_ok"), "frame_id", canonical_pair(pair, KRAKEN_PAIRS).alias("symbol"), price.alias("price"),
+        ok.alias("_ok"), "frame_id", canonical_pair(pair, KRAKEN_PAIRS, "/").alias("symbol"), price.alias("price"),
         F.lit(0.0).alias("price_change"), volume.alias("volume"), high.alias("high"), low.alias("low"),
         F.unix_millis("received_at").alias("timestamp"), F.lit(KRAKEN_SOURCE).alias("source"), "received_at",
     ))

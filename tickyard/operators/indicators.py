@@ -7,15 +7,10 @@ Batch plan (any window length, any skew):
    over many tasks; non-positive prices sort last and are not counted.
 2. One aggregation per (symbol, window) computes, as partial aggregates:
    counts and event-time bounds over all ticks, the EMA sums
-   sum(alpha * (1 - alpha)^(rank from end) * price) for the three fixed
-   alphas, and the bounded head (first 15) and tail (last 14) prices.
-3. A final projection combines them. Windows of at most 29 prices hold every
-   price in head and tail, and use the exact sequential fold; longer windows
-   use the closed form EMA = sum + (1 - alpha)^n * p1, which is the same
-   recurrence unrolled.
-
-The streaming job runs this same operator on the windows its watermark
-has closed in each micro-batch.
+   sum(alpha * (1 - alpha)^(rank from end) * price) for the three alphas, and
+   the bounded head (first 15) and tail (last 14) prices.
+3. A final projection combines them; EMA = sum + (1 - alpha)^n * p1 is the
+   sequential recurrence unrolled.
 """
 
 from __future__ import annotations
@@ -33,7 +28,11 @@ INDICATOR_COLUMNS = ["symbol", "sma", "ema", "rsi", "macd", "bollinger_upper", "
 
 _HEAD = INDICATOR_PERIOD + 1
 _TAIL = INDICATOR_PERIOD
-_ALPHAS = {"_s14": 2.0 / (INDICATOR_PERIOD + 1), "_s12": 2.0 / (MACD_FAST + 1), "_s26": 2.0 / (MACD_SLOW + 1)}
+
+
+def _alphas(n: Column) -> dict[str, Column]:
+    """Smoothing factors by the name of their sum; that of the EMA depends on the number of prices below 14."""
+    return {"_ema": fx.ema_alpha(n), "_fast": F.lit(2.0 / (MACD_FAST + 1)), "_slow": F.lit(2.0 / (MACD_SLOW + 1))}
 
 
 def window_bound(ts_ms: Column, size_ms: int) -> Column:
@@ -60,8 +59,8 @@ def windowed_indicators(ticks: DataFrame, size: str | int = "20 seconds") -> Dat
     rows = rows.withColumn("_pos", F.when(F.col("_np") == 0, F.col("_pos")))
 
     pos_ok = F.col("_pos").isNotNull()
-    ema_sums = [F.sum(F.when(pos_ok, F.lit(a) * F.pow(F.lit(1.0 - a), F.col("_rpos")) * F.col("price"))).alias(name)
-                for name, a in _ALPHAS.items()]
+    ema_sums = [F.sum(F.when(pos_ok, a * F.pow(1.0 - a, F.col("_rpos")) * F.col("price"))).alias(name)
+                for name, a in _alphas(F.col("_m")).items()]
     entry = F.struct(F.col("_pos"), F.col("price"))
     agg = rows.groupBy(*group).agg(
         F.count(F.col("_pos")).alias("n"),
@@ -79,39 +78,22 @@ def _finish(agg: DataFrame, size_ms: int) -> DataFrame:
     """Indicators from the per-window aggregates, in stages so each array is built once.
 
     ``tail`` holds the last min(14, n) prices and ``head`` the first 15, so
-    SMA, Bollinger bands and RSI always come from them. EMA and MACD use the
-    sequential fold over every price when the window has at most 29 (head and
-    tail then hold them all), and the closed form otherwise.
+    SMA, Bollinger bands and RSI come from them.
     """
     n = F.col("n")
     staged = agg.select(
-        "symbol", "_w", "n", "window_start", "window_end", "_p1", *_ALPHAS,
+        "symbol", "_w", "n", "window_start", "window_end",
+        *[(F.col(name) + F.pow(1.0 - a, n) * F.col("_p1")).alias(name) for name, a in _alphas(n).items()],
         F.transform(F.col("_head"), lambda e: e["price"]).alias("head"),
         F.transform(F.col("_tail"), lambda e: e["price"]).alias("tail"),
-    )
-    # When n <= head + tail, the two lists together hold every price once.
-    overlap = F.greatest(F.lit(0), F.lit(_HEAD) + F.lit(_TAIL) - n)
-    staged = staged.withColumns({
-        "k": F.size("tail"),
-        "full": F.when(n <= _HEAD + _TAIL, F.concat("head", F.slice("tail", overlap + 1, F.lit(_TAIL)))),
-    })
+    ).withColumn("k", F.size("tail"))
     staged = staged.withColumn("sma", F.try_divide(F.aggregate("tail", F.lit(0.0), lambda a, x: a + x), F.col("k")))
     staged = staged.withColumn("_sd", F.sqrt(F.try_divide(F.aggregate(
         "tail", F.lit(0.0), lambda a, x: a + (x - F.col("sma")) * (x - F.col("sma"))), F.col("k"))))
-
-    def closed(name: str, alpha: float) -> Column:
-        return F.col(name) + F.pow(F.lit(1.0 - alpha), n) * F.col("_p1")
-
-    small = F.col("full").isNotNull()
-    a14 = F.lit(2.0) / (F.col("k") + 1)
-    fast, slow = _ALPHAS["_s12"], _ALPHAS["_s26"]
-    ema = F.when(small, fx.ema_fold(F.col("full"), n, a14)).otherwise(closed("_s14", _ALPHAS["_s14"]))
-    macd = (F.when(n < MACD_SLOW, F.lit(0.0))
-            .when(small, fx.ema_fold(F.col("full"), n, F.lit(fast)) - fx.ema_fold(F.col("full"), n, F.lit(slow)))
-            .otherwise(closed("_s12", fast) - closed("_s26", slow)))
+    macd = F.when(n < MACD_SLOW, F.lit(0.0)).otherwise(F.col("_fast") - F.col("_slow"))
     width = F.lit(fx.BOLLINGER_WIDTH) * F.col("_sd")
     return staged.select(
-        "symbol", "sma", ema.alias("ema"), fx.rsi_from_head(F.col("head"), n).alias("rsi"), macd.alias("macd"),
+        "symbol", "sma", F.col("_ema").alias("ema"), fx.rsi_from_head(F.col("head"), n).alias("rsi"), macd.alias("macd"),
         (F.col("sma") + width).alias("bollinger_upper"), (F.col("sma") - width).alias("bollinger_lower"),
         F.element_at("tail", -1).alias("current_price"),
         n.cast("long").alias("price_count"), "window_start", "window_end",

@@ -26,7 +26,7 @@ from tickyard.constants import (
 from tickyard.functions.epoch import epoch_to_ts, millis_to_ts
 from tickyard.functions.payload import Payload
 from tickyard.functions.rows import keep_where
-from tickyard.sources.feed import with_payload
+from tickyard.sources.feed import on_topic, with_payload
 
 KEY = ["topic", "kafka_partition", "kafka_offset"]
 D20 = (20, 8)
@@ -70,8 +70,8 @@ def serving_price_rows(messages: DataFrame) -> DataFrame:
     Zero, null or absent optional values become NULL; the symbol is ''
     when absent; time is the payload's epoch milliseconds (absent: epoch 0).
     """
-    df, p = with_payload(messages.where(F.col("topic").isin(PRICE_TOPIC, MARKET_TOPIC)))
-    tick = F.col("topic") == PRICE_TOPIC
+    df, p = with_payload(messages.where(on_topic(PRICE_TOPIC, MARKET_TOPIC)))
+    tick = on_topic(PRICE_TOPIC)
     def pick(tick_field: str, snap_field: str, fn):
         return F.when(tick, fn(tick_field)).otherwise(fn(snap_field))
 
@@ -122,7 +122,7 @@ INDICATOR_FIELDS = ("sma", "ema", "rsi", "macd", "bollinger_upper", "bollinger_l
 
 def serving_indicator_rows(messages: DataFrame) -> DataFrame:
     """Indicator messages as serving rows: zeros as NULL, stamped with ``processed_at``."""
-    df, p = with_payload(messages.where(F.col("topic") == INDICATOR_TOPIC))
+    df, p = with_payload(messages.where(on_topic(INDICATOR_TOPIC)))
     symbol = F.when(p.absent("symbol"), F.lit("")).otherwise(p.text_of("symbol"))
     spec = {f: (D10 if f == "rsi" else D20) for f in INDICATOR_FIELDS}
     values = {f: _nullif_zero(_dec(p, f, spec[f])) for f in INDICATOR_FIELDS}
@@ -160,13 +160,14 @@ def _severity(p: Payload) -> Column:
 
 def serving_anomaly_rows(messages: DataFrame) -> DataFrame:
     """Anomaly messages as serving rows; the whole payload is kept as metadata."""
-    df, p = with_payload(messages.where(F.col("topic") == ANOMALY_TOPIC))
+    df, p = with_payload(messages.where(on_topic(ANOMALY_TOPIC)))
     symbol = F.when(p.absent("symbol"), F.lit("")).otherwise(p.text_of("symbol"))
     ts = p.number("timestamp")
     timestamp = F.coalesce(millis_to_ts(ts), F.col("ingest_ts"))
-    reasons = F.when(~p.is_object(), F.array(F.lit("not_object"))).otherwise(_reasons(*_symbol_checks(symbol)))
+    reasons = F.when(~p.is_object(), F.array(F.lit("not_object"))).otherwise(_reasons(
+        *_symbol_checks(symbol), (p.is_null("alert_type"), "alert_type_null")))
     return df.select(
-        *KEY, "ingest_ts", symbol.alias("symbol"), _alert_type(p).alias("alert_type"),
+        *KEY, "msg_key", "ingest_ts", symbol.alias("symbol"), _alert_type(p).alias("alert_type"),
         _description(p, True).alias("description"), _severity(p).alias("severity"),
         timestamp.alias("timestamp"), F.col("payload").alias("metadata"), reasons.alias("reasons"),
     )
@@ -193,8 +194,8 @@ def analytical_price_rows(messages: DataFrame) -> DataFrame:
     Returns the shared columns of both tables plus an ``ok`` flag per table;
     callers select the table they load.
     """
-    df, p = with_payload(messages.where(F.col("topic").isin(PRICE_TOPIC, MARKET_TOPIC)))
-    tick = F.col("topic") == PRICE_TOPIC
+    df, p = with_payload(messages.where(on_topic(PRICE_TOPIC, MARKET_TOPIC)))
+    tick = on_topic(PRICE_TOPIC)
     sym_text = p.text_of("symbol")
     symbol = F.when(tick, sym_text).otherwise(F.upper(sym_text))
     price_f = F.when(tick, _dec(p, "price", D28)).otherwise(_dec(p, "current_price", D28))
@@ -230,8 +231,8 @@ TREND_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "symbol", "trend_di
 
 def trend_rows(messages: DataFrame) -> DataFrame:
     """One-hour trend rows from market snapshots (up/down) and from alerts (bullish/bearish/sideways)."""
-    df, p = with_payload(messages.where(F.col("topic").isin(MARKET_TOPIC, ANOMALY_TOPIC)))
-    snap = F.col("topic") == MARKET_TOPIC
+    df, p = with_payload(messages.where(on_topic(MARKET_TOPIC, ANOMALY_TOPIC)))
+    snap = on_topic(MARKET_TOPIC)
     sym_text = p.text_of("symbol")
     c = F.coalesce(p.number("price_change_24h"), F.lit(0.0))
     change = F.coalesce(p.number("price_change"), F.lit(0.0))
@@ -265,7 +266,7 @@ ANOMALY_FACT_COLUMNS = ["kafka_partition", "kafka_offset", "symbol", "anomaly_ty
 
 def anomaly_fact_rows(messages: DataFrame) -> DataFrame:
     """Alert messages as analytical anomaly facts."""
-    df, p = with_payload(messages.where(F.col("topic") == ANOMALY_TOPIC))
+    df, p = with_payload(messages.where(on_topic(ANOMALY_TOPIC)))
     sym = p.text_of("symbol")
     conf = F.when(p.absent("confidence"), F.lit(ANOMALY_CONFIDENCE)).otherwise(p.number("confidence"))
     rows = df.select(
@@ -286,7 +287,7 @@ INDICATOR_FACT_COLUMNS = ["kafka_partition", "kafka_offset", "symbol", "timestam
 
 def indicator_fact_rows(messages: DataFrame) -> DataFrame:
     """Indicator messages under the analytical column names, zeros kept."""
-    df, p = with_payload(messages.where(F.col("topic") == INDICATOR_TOPIC))
+    df, p = with_payload(messages.where(on_topic(INDICATOR_TOPIC)))
     sym = p.text_of("symbol")
     pa = p.number("processed_at")
     when_ = F.when(pa.isNull() | (pa == 0), p.number("timestamp")).otherwise(pa)

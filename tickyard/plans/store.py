@@ -12,18 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickyard.constants import (
-    BAR_PERIODS,
-    SERVING_ANOMALY_TABLE,
-    SERVING_INDICATOR_TABLE,
-    SERVING_PRICE_TABLE,
-)
+from tickyard.constants import BAR_PERIODS, PRICE_TOPIC, SERVING_ANOMALY_TABLE, SERVING_INDICATOR_TABLE
 from tickyard.functions.symbols import clean_symbol_list
 from tickyard.functions.timeutil import cutoff
 from tickyard.operators.candles import bucket_start
 from tickyard.operators.latest import latest_per_key
 from tickyard.operators.signals import macd_trend, price_direction, rsi_zone
 from tickyard.session import run_dir, use_utc
+from tickyard.sources.feed import on_topic
 from tickyard.sources.tables import read_table
 
 PRICE_COLUMNS = ["symbol", "price", "timestamp", "volume", "high_24h", "low_24h", "change_24h", "source"]
@@ -172,10 +168,12 @@ def market_summary(spark: SparkSession, folder: str, as_of: str | None = None) -
 
 def table_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Row count and latest timestamp of each serving table."""
+    topic = _read(spark, folder, "feed_records").where(on_topic(PRICE_TOPIC)).select("topic").first()
+    price_table = (topic[0] if topic else PRICE_TOPIC.strip("-")).replace("-", "_")
     parts = [
         _read(spark, folder, table).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
                                         F.max("timestamp").alias("latest_timestamp"))
-        for table, name in (("price_store", SERVING_PRICE_TABLE), ("indicator_store", SERVING_INDICATOR_TABLE),
+        for table, name in (("price_store", price_table), ("indicator_store", SERVING_INDICATOR_TABLE),
                             ("alert_store", SERVING_ANOMALY_TABLE))
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -364,7 +362,7 @@ FROM bar_store WHERE period_minutes = 1440 AND "timestamp" >= {_AS_OF_SQL} - INT
 
 # Row count and latest time of the three serving tables.
 TABLE_STATS_SQL = """
-SELECT 'crypto_prices' AS table_name, count(*) AS row_count, max("timestamp") AS latest_timestamp FROM price_store
+SELECT (SELECT replace(min(topic), '-', '_') FROM feed_records WHERE topic LIKE '%-prices') AS table_name, count(*) AS row_count, max("timestamp") AS latest_timestamp FROM price_store
 UNION ALL SELECT 'technical_indicators', count(*), max("timestamp") FROM indicator_store
 UNION ALL SELECT 'market_anomalies', count(*), max("timestamp") FROM alert_store
 """

@@ -20,7 +20,7 @@ def _frames(spark: SparkSession, folder: str) -> DataFrame:
 
 def _publish(spark: SparkSession, rows: DataFrame, columns: list[str], topic: str, out_dir: str | None) -> DataFrame:
     """Write the messages as JSON lines (key, value) to the topic folder; return the normalized rows."""
-    path = out_dir or f"{run_dir(spark, 'frames')}/{topic}"
+    path = out_dir or f"{run_dir(spark, 'frames')}/{topic.strip('-')}"
     shared_dir(spark)
     rows = rows.checkpoint(eager=True)
     fr.encode_messages(rows, columns).write.mode("error").json(path)
@@ -123,7 +123,7 @@ WHERE pid IS NOT NULL AND price IS NOT NULL AND ts IS NOT NULL
 KRAKEN_FRAME_TICKS_SQL = """
 SELECT frame_id,
        CASE pair WHEN 'XBT/USD' THEN 'BTCUSDT' WHEN 'ETH/USD' THEN 'ETHUSDT' WHEN 'DOGE/USD' THEN 'DOGEUSDT'
-                 WHEN 'XRP/USD' THEN 'XRPUSDT' ELSE replace(replace(pair, '-', ''), '/', '') END AS symbol,
+                 WHEN 'XRP/USD' THEN 'XRPUSDT' ELSE replace(pair, '/', '') END AS symbol,
        price, 0.0 AS price_change,
        CASE WHEN t_v IS NULL THEN 0.0 ELSE v END AS volume,
        CASE WHEN t_h IS NULL THEN 0.0 ELSE h END AS high,

@@ -8,7 +8,7 @@ messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard.functions.payload import Payload
@@ -18,11 +18,19 @@ from tickyard.sources.tables import FEED_SCHEMA, read_table, read_table_stream
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 
+def on_topic(*endings: str) -> Column:
+    """Whether a message belongs to a topic whose name ends in one of ``endings``."""
+    found = F.col("topic").endswith(endings[0])
+    for ending in endings[1:]:
+        found = found | F.col("topic").endswith(ending)
+    return found
+
+
 def read_feed(spark: SparkSession, folder: str, topics: list[str] | None = None) -> DataFrame:
     """Batch read of the feed, optionally restricted to some topics (pushed to the scan)."""
     df = read_table(spark, folder, "feed_records")
     if topics is not None:
-        df = df.where(F.col("topic").isin(list(topics)))
+        df = df.where(on_topic(*topics))
     return spread(df)
 
 
@@ -31,7 +39,7 @@ def read_feed_stream(spark: SparkSession, folder: str, topics: list[str] | None
     """Streaming read of the feed with its explicit schema."""
     df = read_table_stream(spark, folder, "feed_records", FEED_SCHEMA, max_files_per_trigger)
     if topics is not None:
-        df = df.where(F.col("topic").isin(list(topics)))
+        df = df.where(on_topic(*topics))
     return df
 
 
@@ -45,16 +53,6 @@ def unique_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def unique_stream_messages(df: DataFrame) -> DataFrame:
-    """Each message once in a stream, however late it arrives.
-
-    A late original cannot be told from a copy by its time: partitions of a
-    backlog progress unevenly. Keys of all messages therefore stay in the state
-    store; use the RocksDB provider, which keeps them on disk.
-    """
-    return df.dropDuplicates(MESSAGE_KEY)
-
-
 def with_payload(df: DataFrame) -> tuple[DataFrame, Payload]:
     """Parse the JSON payload once into a variant column ``_v``."""
     out = df.withColumn("_v", F.try_parse_json(F.col("payload")))

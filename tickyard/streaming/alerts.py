@@ -5,38 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyard.constants import ANOMALY_TOPIC, VOLUME_WINDOW, WATERMARK_DELAY
+from tickyard.constants import ANOMALY_TOPIC, PRICE_TOPIC, VOLUME_WINDOW, WATERMARK_DELAY
 from tickyard.operators.alerts import ALERT_COLUMNS, price_movements, spikes_from_aggregates, volatility_spikes, volume_aggregates
-from tickyard.operators.ticks import valid_ticks
 from tickyard.plans.feed import BACKFILL_ALERTS_SQL, TICKS_SQL
-from tickyard.streaming.indicators import event_time_ticks
-from tickyard.streaming.landing import parsed_tick_stream
-from tickyard.streaming.runner import run_available, stream_dirs
+from tickyard.sources.feed import read_feed_stream
+from tickyard.streaming.landing import land_ticks, landed_tick_stream
+from tickyard.streaming.runner import StreamDirs, StreamRun, run_all_available, stream_dirs
 
 ALERT_SCHEMA = ("symbol string, alert_type string, timestamp bigint, price_change double, price double, "
                 "severity string, volume double, mean_volume double, volume_ratio double")
 
 
-def tick_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Streaming job: volatility and price-movement alerts per tick (late ticks included) and volume spikes.
+def alert_runs(spark: SparkSession, dirs: StreamDirs) -> list[StreamRun]:
+    """Publish the alerts of landed ticks as JSON in the anomaly topic folder.
 
-    The per-tick alerts need no state beyond removing replayed copies, so
-    late ticks still raise them; volume spikes aggregate 30 s event-time
-    windows under the 500 ms watermark. Both write JSON into the anomaly
-    topic folder, each from its own checkpointed query.
+    Change alerts look at one tick each, so late ticks raise them as well;
+    volume spikes aggregate windows that the watermark closes.
     """
+    ticks = landed_tick_stream(spark, dirs)
+    changes = volatility_spikes(ticks).unionByName(price_movements(ticks))
+    windows = volume_aggregates(ticks.withWatermark("event_ts", WATERMARK_DELAY),
+                                ["symbol", F.window("event_ts", VOLUME_WINDOW).alias("w")])
+    publish = lambda rows, name: StreamRun(
+        rows.writeStream.format("json").option("path", dirs.table(f"{ANOMALY_TOPIC}/{name}")), dirs.checkpoint(name))
+    return [publish(changes, "changes"), publish(spikes_from_aggregates(windows), "volume")]
+
+
+def published_alerts(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
+    read = lambda name: spark.read.schema(ALERT_SCHEMA).json(dirs.table(f"{ANOMALY_TOPIC}/{name}"))
+    return read("changes").unionByName(read("volume")).select(*ALERT_COLUMNS)
+
+
+def tick_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming job: volatility and price-movement alerts per tick (late ticks included) and volume spikes."""
     dirs = stream_dirs(spark, "tick_alerts", out_dir)
-    ticks = valid_ticks(parsed_tick_stream(spark, folder))
-    per_tick = volatility_spikes(ticks).unionByName(price_movements(ticks))
-    run_available(per_tick.writeStream.format("json").option("path", dirs.table(f"{ANOMALY_TOPIC}/changes")),
-                  dirs.checkpoint("changes"))
-    windowed = volume_aggregates(event_time_ticks(spark, folder, WATERMARK_DELAY),
-                                 ["symbol", F.window("event_ts", VOLUME_WINDOW).alias("w")])
-    run_available(spikes_from_aggregates(windowed).writeStream.format("json")
-                  .option("path", dirs.table(f"{ANOMALY_TOPIC}/volume")), dirs.checkpoint("volume"))
-    changes = spark.read.schema(ALERT_SCHEMA).json(dirs.table(f"{ANOMALY_TOPIC}/changes"))
-    volume = spark.read.schema(ALERT_SCHEMA).json(dirs.table(f"{ANOMALY_TOPIC}/volume"))
-    return changes.unionByName(volume).select(*ALERT_COLUMNS)
+    land_ticks(read_feed_stream(spark, folder, [PRICE_TOPIC]), dirs)
+    run_all_available(alert_runs(spark, dirs))
+    return published_alerts(spark, dirs)
 
 
 # Reference SQL (DuckDB) of one run over the capture: every change alert, and volume spikes of closed windows.

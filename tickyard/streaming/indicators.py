@@ -1,22 +1,10 @@
 """Indicator stream: 20-second event-time windows per symbol, published as indicator records.
 
-Each micro-batch of the price topic
-
-1. parses its ticks and lands those whose window is still open in a tick
-   table partitioned by event day and sorted by time, so reads of a time
-   range prune partitions and row groups (folder per batch id, so a retried
-   batch replaces its own files);
-2. advances the event-time watermark (highest event time seen minus the
-   delay), recorded per batch id;
-3. computes the windows the watermark has just closed with the distributed
-   batch operator (``windowed_indicators``) over the landed ticks of those
-   windows only (day partitions and row groups pruned), and writes them as JSON indicator
-   records under the batch id.
-
-No window is held in memory or in a single state row, so a hot symbol's
-window is spread like any other batch data. Ticks whose window had already
-closed when they arrived are dropped from the windows, as a watermark does;
-windows still open when the stream stops are emitted by a later batch.
+The landed ticks are grouped by Spark's own event-time windows. A window is
+published once, when the watermark passes its end, and then leaves the state;
+ticks that arrive later are dropped from it. What a window holds is what one
+symbol sends in its few seconds; for long windows, or to include late ticks, use
+the batch job ``plans.backfill.backfill_indicators``.
 """
 
 from __future__ import annotations
@@ -24,91 +12,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyard.constants import INDICATOR_TOPIC, INDICATOR_WINDOW, MESSAGE_KEY_COLUMNS, PRICE_TOPIC, WATERMARK_DELAY
-from tickyard.functions.intervals import interval_ms
-from tickyard.operators.indicators import INDICATOR_COLUMNS, window_bound, windowed_indicators
-from tickyard.functions.rows import spread
-from tickyard.operators.ticks import parse_ticks, ticks_from_feed, valid_ticks
+from tickyard.constants import INDICATOR_TOPIC, INDICATOR_WINDOW, PRICE_TOPIC, WATERMARK_DELAY
+from tickyard.functions.indicators import indicators_from_prices
+from tickyard.operators.indicators import INDICATOR_COLUMNS
 from tickyard.plans.backfill import BACKFILL_INDICATORS_SQL
 from tickyard.plans.feed import TICKS_SQL
 from tickyard.sources.feed import read_feed_stream
-from tickyard.sources.tables import path_exists
-from tickyard.streaming.runner import run_available, stream_dirs
+from tickyard.streaming.landing import land_ticks, landed_tick_stream
+from tickyard.streaming.runner import StreamDirs, StreamRun, run_all_available, stream_dirs
 
 INDICATOR_SCHEMA = ("symbol string, sma double, ema double, rsi double, macd double, bollinger_upper double, "
                     "bollinger_lower double, current_price double, price_count bigint, window_start bigint, "
                     "window_end bigint, processed_at bigint")
 
-_TICK_COLUMNS = ["kafka_partition", "kafka_offset", "symbol", "price", "timestamp"]
-_DAY_MS = 86_400_000
-
-
-def event_time_ticks(spark: SparkSession, folder: str, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Valid ticks with an event-time watermark, each message once while it can still matter."""
-    ticks = valid_ticks(parse_ticks(read_feed_stream(spark, folder, [PRICE_TOPIC])))
-    return ticks.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY_COLUMNS)
-
-
-def _previous_max(spark: SparkSession, progress: str, batch_id: int) -> int | None:
-    """Highest event time recorded by the batches before ``batch_id``."""
-    if not path_exists(spark, progress):
-        return None
-    done = spark.read.parquet(progress)
-    return done.where(F.col("batch") < batch_id).agg(F.max("max_event_ms")).first()[0]
-
 
-def closed_window_batches(spark: SparkSession, tables: str, size: str = INDICATOR_WINDOW,
-                          delay: str = WATERMARK_DELAY):
-    """The ``foreachBatch`` function of the indicator stream, writing under ``tables``."""
-    size_ms, delay_ms = interval_ms(size), interval_ms(delay)
-    landed, progress, records = f"{tables}/window_ticks", f"{tables}/progress", f"{tables}/{INDICATOR_TOPIC}"
+def indicator_records(ticks: DataFrame, size: str = INDICATOR_WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Indicators of each window that the watermark has closed, from a stream of landed ticks."""
+    entry = F.struct("timestamp", "kafka_partition", "kafka_offset", "price")
+    windows = ticks.withWatermark("event_ts", delay).groupBy("symbol", F.window("event_ts", size).alias("w")).agg(
+        F.sort_array(F.collect_list(F.when(F.col("price") > 0, entry))).alias("entries"),
+        F.min("timestamp").alias("window_start"), F.max("timestamp").alias("window_end"))
+    prices = windows.where(F.size("entries") > 0).select(
+        "symbol", F.col("entries.price").alias("prices"), "window_start", "window_end", F.unix_millis("w.end").alias("processed_at"))
+    values = indicators_from_prices(F.col("prices"))
+    return prices.select("symbol", *[value.alias(name) for name, value in values.items()],
+                         "window_start", "window_end", "processed_at").select(*INDICATOR_COLUMNS)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        ticks = ticks_from_feed(spread(batch)).select(*_TICK_COLUMNS).persist()
-        prev_max = _previous_max(spark, progress, batch_id)
-        batch_max = ticks.agg(F.max("timestamp")).first()[0]
-        known = [v for v in (prev_max, batch_max) if v is not None]
-        new_max = max(known) if known else None
-        prev_wm = None if prev_max is None else prev_max - delay_ms
-        new_wm = None if new_max is None else new_max - delay_ms
 
-        end = window_bound(F.col("timestamp"), size_ms) + F.lit(size_ms)
-        still_open = ticks if prev_wm is None else ticks.where(end > F.lit(prev_wm))
-        (still_open.withColumn("day", F.floor(F.col("timestamp") / _DAY_MS).cast("long"))
-         .repartitionByRange("day", "timestamp").sortWithinPartitions("day", "timestamp")
-         .write.mode("overwrite").partitionBy("day").parquet(f"{landed}/batch={batch_id:012d}"))
-        ticks.unpersist()
+def indicator_run(spark: SparkSession, dirs: StreamDirs) -> StreamRun:
+    """Publishes the records of landed ticks as JSON in the indicator topic folder."""
+    records = indicator_records(landed_tick_stream(spark, dirs))
+    return StreamRun(records.writeStream.format("json").option("path", dirs.table(INDICATOR_TOPIC)), dirs.checkpoint("indicators"))
 
-        if new_wm is not None and (prev_wm is None or new_wm > prev_wm):
-            first_start = None if prev_wm is None else (prev_wm // size_ms) * size_ms
-            last_end = (new_wm // size_ms) * size_ms
-            rows = spark.read.parquet(landed).select(*_TICK_COLUMNS, "day")
-            cond = F.col("timestamp") < F.lit(last_end)
-            day_cond = F.col("day") <= F.lit(last_end // _DAY_MS)
-            if first_start is not None:
-                cond = cond & (F.col("timestamp") >= F.lit(first_start))
-                day_cond = day_cond & (F.col("day") >= F.lit(first_start // _DAY_MS))
-            window_rows = rows.where(day_cond & cond).drop("day").distinct()
-            out = windowed_indicators(window_rows, size)
-            if prev_wm is not None:
-                out = out.where(F.col("processed_at") > F.lit(prev_wm))
-            out.where(F.col("processed_at") <= F.lit(new_wm)).write.mode("overwrite").json(
-                f"{records}/batch={batch_id:012d}")
-        spark.createDataFrame([(new_max,)], "max_event_ms long").write.mode("overwrite").parquet(
-            f"{progress}/batch={batch_id:012d}")
 
-    return process
+def published_indicators(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
+    return spark.read.schema(INDICATOR_SCHEMA).json(dirs.table(INDICATOR_TOPIC))
 
 
 def tick_indicator_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Streaming job: price topic -> 20 s windows per symbol -> indicator records (JSON) in the indicator topic folder."""
     dirs = stream_dirs(spark, "tick_indicators", out_dir)
-    feed = read_feed_stream(spark, folder, [PRICE_TOPIC])
-    run_available(feed.writeStream.foreachBatch(closed_window_batches(spark, dirs.root)), dirs.checkpoint("indicators"))
-    path = dirs.table(INDICATOR_TOPIC)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], INDICATOR_SCHEMA)
-    return spark.read.schema(INDICATOR_SCHEMA + ", batch long").json(path).select(*INDICATOR_COLUMNS)
+    land_ticks(read_feed_stream(spark, folder, [PRICE_TOPIC]), dirs)
+    run_all_available([indicator_run(spark, dirs)])
+    return published_indicators(spark, dirs)
 
 
 # Reference SQL (DuckDB) of one run over the capture: the windows closed by the 500 ms watermark.

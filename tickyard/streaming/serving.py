@@ -1,8 +1,8 @@
 """Serving-table loads: consume the topics as a stream and merge into the serving tables.
 
-Each micro-batch maps its messages, writes accepted rows to an update log
-and rejected ones (with reasons) to a quarantine log, both under a folder
-named by the batch id, so a retried batch replaces its own output. Each run
+Each micro-batch maps the messages that no earlier one has logged, writes accepted
+rows to an update log and rejected ones (with reasons) to a quarantine log, both
+under a folder named by the batch id, so a retried batch replaces its own output. Each run
 writes a new version of the merged table: the version before it (at first the
 stored table) with every logged update applied by last-write-wins on the
 table key. Keys therefore keep their ids from run to run. Since replayed
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickyard.constants import ANOMALY_TOPIC, INDICATOR_TOPIC, MARKET_TOPIC, PRICE_TOPIC
-from tickyard.functions.rows import keep_where, spread
+from tickyard.functions.rows import spread
 from tickyard.operators import loaders
 from tickyard.operators.upsert import number_new_rows, upsert
-from tickyard.sources.feed import MESSAGE_KEY, read_feed_stream, unique_stream_messages
+from tickyard.sources.feed import MESSAGE_KEY, read_feed_stream
 from tickyard.sources.tables import path_exists, read_table
+from tickyard.streaming.landing import batch_path, unseen
 from tickyard.streaming.runner import StreamDirs, run_available, stream_dirs
 
 PRICE_TABLE_COLUMNS = ["id", "symbol", "price", "timestamp", "volume", "high_24h", "low_24h", "change_24h", "source",
@@ -39,14 +40,12 @@ def _log_batches(mapper: Callable[[DataFrame], DataFrame], dirs: StreamDirs, upd
     updates, quarantine = dirs.table("updates"), dirs.table("quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = mapper(spread(batch)).persist()
-        rows.where(F.size("reasons") == 0).select(*update_cols).write.mode("overwrite").parquet(
-            f"{updates}/batch={batch_id:012d}")
-        rejected = rows.where(F.size("reasons") > 0).select(*MESSAGE_KEY, "msg_key", "reasons").dropDuplicates(MESSAGE_KEY)
-        if batch_id and path_exists(batch.sparkSession, quarantine):  # copies can arrive in later batches than their originals
-            logged = batch.sparkSession.read.schema(StructType([*rejected.schema, StructField("batch", LongType())])).parquet(quarantine)
-            rejected = rejected.join(logged.where(F.col("batch") < batch_id), MESSAGE_KEY, "left_anti")
-        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:012d}")
+        fresh = unseen(spread(batch), [updates, quarantine], batch_id)
+        rows = mapper(fresh).select(*dict.fromkeys([*update_cols, *MESSAGE_KEY, "msg_key", "reasons"])).distinct().persist()
+        accepted = rows.where(F.size("reasons") == 0).select(*update_cols)
+        accepted.sortWithinPartitions("kafka_offset").write.mode("overwrite").parquet(batch_path(updates, batch_id))
+        rejected = rows.where(F.size("reasons") > 0).select(*MESSAGE_KEY, "msg_key", "reasons")
+        rejected.sortWithinPartitions("kafka_offset").write.mode("overwrite").parquet(batch_path(quarantine, batch_id))
         rows.unpersist()
 
     return write
@@ -107,19 +106,11 @@ def serving_indicator_load(spark: SparkSession, folder: str, out_dir: str | None
 def serving_anomaly_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Append each anomaly message once to the serving anomaly table; returns the appended rows.
 
-    Replayed copies are removed by streaming deduplication on the message
-    key; a file sink then appends exactly once per micro-batch.
+    Rejected messages go to the quarantine folder with their reasons.
     """
     dirs = stream_dirs(spark, "serving_anomalies", out_dir)
-    feed = unique_stream_messages(read_feed_stream(spark, folder, [ANOMALY_TOPIC]))
-    rows = loaders.serving_anomaly_rows(feed)
-    appended = keep_where(rows, F.size("reasons") == 0).select(*ANOMALY_COLUMNS)
-    run_available(appended.writeStream.format("parquet").option("path", dirs.table("appended")),
-                  dirs.checkpoint("append"))
-    quarantined = keep_where(rows, F.size("reasons") > 0).select(*MESSAGE_KEY, "reasons")
-    run_available(quarantined.writeStream.format("parquet").option("path", dirs.table("quarantine")),
-                  dirs.checkpoint("quarantine"))
-    return spark.read.parquet(dirs.table("appended")).select(*ANOMALY_COLUMNS)
+    appended = _consume(spark, folder, [ANOMALY_TOPIC], loaders.serving_anomaly_rows, dirs, ["topic", *ANOMALY_COLUMNS])
+    return appended.select(*ANOMALY_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
@@ -129,16 +120,16 @@ _D = "TRY_CAST(TRY_CAST({x} AS DECIMAL(38,18)) AS DECIMAL({p},{s}))"
 # Serving price table after applying every price and market-data message.
 SERVING_PRICE_LOAD_SQL = """
 WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, payload, ingest_ts FROM feed_records
-           WHERE topic IN ('crypto-prices', 'crypto-market-data')),
+           WHERE (topic LIKE '%-prices' OR topic LIKE '%-market-data')),
 v AS (SELECT * FROM m WHERE coalesce(try(json_valid(payload) AND json_type(payload) = 'OBJECT'), false)),
-f AS (SELECT *, topic = 'crypto-prices' AS tick,
+f AS (SELECT *, topic LIKE '%-prices' AS tick,
         json_type(payload, '$.symbol') AS t_s, payload->>'$.symbol' AS s,
-        json_type(payload, CASE WHEN topic = 'crypto-prices' THEN '$.price' ELSE '$.current_price' END) AS t_p,
-        payload->>(CASE WHEN topic = 'crypto-prices' THEN '$.price' ELSE '$.current_price' END) AS x_p,
-        json_type(payload, CASE WHEN topic = 'crypto-prices' THEN '$.volume' ELSE '$.volume_24h' END) AS t_v,
-        payload->>(CASE WHEN topic = 'crypto-prices' THEN '$.volume' ELSE '$.volume_24h' END) AS x_v,
-        json_type(payload, CASE WHEN topic = 'crypto-prices' THEN '$.price_change' ELSE '$.price_change_24h' END) AS t_c,
-        payload->>(CASE WHEN topic = 'crypto-prices' THEN '$.price_change' ELSE '$.price_change_24h' END) AS x_c,
+        json_type(payload, CASE WHEN topic LIKE '%-prices' THEN '$.price' ELSE '$.current_price' END) AS t_p,
+        payload->>(CASE WHEN topic LIKE '%-prices' THEN '$.price' ELSE '$.current_price' END) AS x_p,
+        json_type(payload, CASE WHEN topic LIKE '%-prices' THEN '$.volume' ELSE '$.volume_24h' END) AS t_v,
+        payload->>(CASE WHEN topic LIKE '%-prices' THEN '$.volume' ELSE '$.volume_24h' END) AS x_v,
+        json_type(payload, CASE WHEN topic LIKE '%-prices' THEN '$.price_change' ELSE '$.price_change_24h' END) AS t_c,
+        payload->>(CASE WHEN topic LIKE '%-prices' THEN '$.price_change' ELSE '$.price_change_24h' END) AS x_c,
         json_type(payload, '$.high') AS t_h, payload->>'$.high' AS x_h,
         json_type(payload, '$.low') AS t_l, payload->>'$.low' AS x_l,
         json_type(payload, '$.timestamp') AS t_ts, payload->>'$.timestamp' AS x_ts,
@@ -250,5 +241,5 @@ SELECT kafka_partition, kafka_offset, symbol, coalesce(payload->>'$.alert_type',
        CASE WHEN TRY_CAST(payload->>'$.timestamp' AS DOUBLE) IS NULL THEN ingest_ts
             ELSE make_timestamp(CAST(trunc(TRY_CAST(payload->>'$.timestamp' AS DOUBLE)) AS BIGINT) * 1000) END AS "timestamp",
        payload AS metadata
-FROM f WHERE symbol IS NOT NULL AND length(symbol) <= 20
+FROM f WHERE symbol IS NOT NULL AND length(symbol) <= 20 AND coalesce(json_type(payload, '$.alert_type'), '') <> 'NULL'
 """
