@@ -250,6 +250,21 @@ def macd_trends(spark: SparkSession, folder: str) -> DataFrame:
     return ind.select("id", "symbol", "timestamp", "macd", macd_trend(F.col("macd")).alias("macd_trend"))
 
 
+def indicator_fact_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean RSI and shares of overbought and oversold readings per symbol and UTC day of the analytical indicators."""
+    facts = _read(spark, folder, "indicator_fact_store")
+    share = lambda beyond: F.try_divide(F.count_if(beyond), F.count("rsi"))
+    return facts.groupBy("symbol", F.to_date("timestamp").alias("day")).agg(
+        F.count("rsi").alias("readings"), F.avg(F.col("rsi").cast("double")).alias("mean_rsi"),
+        share(F.col("rsi") > 70).alias("overbought_share"), share(F.col("rsi") < 30).alias("oversold_share"))
+
+
+def alert_rate_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts per symbol, hour and type from the anomaly facts, to find symbols that are noisy."""
+    facts = _read(spark, folder, "anomaly_fact_store")
+    return facts.groupBy("symbol", F.date_trunc("hour", "timestamp").alias("hour_start"), "anomaly_type").agg(F.count("*").alias("alerts"))
+
+
 def recent_anomalies(spark: SparkSession, folder: str, hours: float = 24, limit: int = 100,
                      as_of: str | None = None) -> DataFrame:
     """The newest stored anomalies of all symbols over recent hours."""
@@ -508,3 +523,17 @@ ORDER BY confidence DESC NULLS LAST, start_time DESC, symbol NULLS FIRST, trend_
          volume NULLS FIRST, market_cap NULLS FIRST
 LIMIT 100
 """
+
+# Reference SQL of the daily indicator summary.
+INDICATOR_FACT_ROLLUP_SQL = """
+SELECT symbol, CAST("timestamp" AS DATE) AS day, count(rsi) AS readings, avg(rsi::DOUBLE) AS mean_rsi,
+       count(*) FILTER (WHERE rsi > 70) / nullif(count(rsi), 0) AS overbought_share,
+       count(*) FILTER (WHERE rsi < 30) / nullif(count(rsi), 0) AS oversold_share
+FROM indicator_fact_store GROUP BY 1, 2
+"""
+
+# Reference SQL of the hourly alert counts.
+ALERT_RATE_SQL = """
+SELECT symbol, date_trunc('hour', "timestamp") AS hour_start, anomaly_type, count(*) AS alerts
+FROM anomaly_fact_store GROUP BY 1, 2, 3
+"""
