@@ -65,7 +65,9 @@ class Vocabulary:
         self.ids = {inner(token): i for token, i in model["vocab"].items() if token not in self.special}
         self.spelled = {i: token for token, i in self.ids.items()}
         self.ranks = {(inner(a), inner(b)): n for n, (a, b) in enumerate(model["merges"])}
-        self.longest = max(map(len, self.ids))
+        self.longest: dict[str, int] = {}  # length of the longest token by its first three letters
+        for token in self.ids:
+            self.longest[token[:3]] = max(len(token), self.longest.get(token[:3], 0))
         self.size = max(self.names) + 1
         split = next(x["pattern"]["Regex"] for x in content["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
         self.split = regex.compile(split.replace("\\s", "\\p{White_Space}")).findall
@@ -120,7 +122,7 @@ class Vocabulary:
         """Greedy longest match; a token that reaches the last letter includes the end mark."""
         found, at, last = [], 0, len(spelled) - 1
         while at <= last:
-            for end in range(min(at + self.longest, last + 1), at, -1):
+            for end in range(min(at + self.longest.get(spelled[at : at + 3], 2), last + 1), at, -1):
                 if end != last and (token := self.ids.get(spelled[at:end])) is not None:
                     found.append(token)
                     at = end
@@ -176,24 +178,34 @@ class Encoder:
         split = [(text or b"").split() for text in texts]
         if len(self.table) > self.remembered:
             self.older, self.table = self.table, {}
-        if new := set(filterfalse(self.table.__contains__, chain.from_iterable(split))):
-            again = set(filter(self.older.__contains__, new))
-            self.table.update((part, self.older[part]) for part in again)
-            self._learn(list(new - again))
+        self._learn(self._new(set(chain.from_iterable(split))))
         look = self.table.__getitem__
         return [b"".join(map(look, parts)) for parts in split]
 
+    def _new(self, keys: set[bytes | str]) -> list[bytes | str]:
+        """The keys that neither table holds; those of the older one come back."""
+        missing = set(filterfalse(self.table.__contains__, keys))
+        again = set(filter(self.older.__contains__, missing))
+        self.table.update((key, self.older[key]) for key in again)
+        return list(missing - again)
+
     def _learn(self, new: list[bytes]) -> None:
-        plain = list(filter(bytes.isalpha, new))  # ASCII letters alone: one word as it stands
-        if plain:
-            self.table.update(zip(plain, self.resolve([part.decode().lower() for part in plain]), strict=True))
-        mixed = list(filterfalse(bytes.isalpha, new))
-        if mixed:
-            words = self.vocabulary.words([part.decode() for part in mixed])
-            special = {name: packed([i]) for name, i in self.vocabulary.special.items()}
-            different = list(set(chain.from_iterable(words)).difference(special))
-            ids = special | dict(zip(different, self.resolve(different) if different else [], strict=True))
-            self.table.update((part, b"".join(map(ids.__getitem__, found))) for part, found in zip(mixed, words, strict=True))
+        """Add strings by the words that they consist of, so a word is encoded once, whatever its case and what stands beside it.
+
+        An ASCII word is kept under its bytes, as it is also a string of its own.
+        Others are kept as text: as strings they might be composed differently.
+        """
+        plain = {part: part.lower() for part in new if part.isalpha()}  # ASCII letters alone: one word
+        mixed = list(filterfalse(plain.__contains__, new))
+        words = self.vocabulary.words([part.decode() for part in mixed]) if mixed else []
+        keys = [[word.encode() if word.isascii() else word for word in found] for found in words]
+        self.table.update((name.encode(), packed([i])) for name, i in self.vocabulary.special.items())
+        unknown = self._new(set(chain(plain.values(), chain.from_iterable(keys))))
+        if unknown:
+            self.table.update(zip(unknown, self.resolve([key.decode() if isinstance(key, bytes) else key for key in unknown]), strict=True))
+        look = self.table.__getitem__
+        self.table.update(zip(plain, map(look, plain.values()), strict=True))
+        self.table.update((part, look(own[0]) if len(own) == 1 else b"".join(map(look, own))) for part, own in zip(mixed, keys, strict=True))
 
 
 @lru_cache(maxsize=2)

@@ -183,8 +183,13 @@ def with_scores(described: DataFrame, model: Model) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose score is at least ``ACCEPTED``, with their own columns."""
     model = fit_quality(with_statistics(docs.select("doc_id", "text")), labels)
-    kept = docs.select(F.struct("*").alias("row"), "text")
-    return with_scores(with_statistics(kept), model).where(F.col("score") >= ACCEPTED).select("row.*")
+    column = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(_describe(batch.column(column))) >= ACCEPTED)) if len(batch) else batch
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
