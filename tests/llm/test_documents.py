@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -214,7 +215,7 @@ def test_licence_places_and_expressions(spark):
     assert [found[0][x] for x in ("n_words", "n_base", "first_word", "last_word", "base_labels")] == [11, 4, 0, 8, "cc-by,reserved"]
     assert (found[1].base_labels, found[1].n_base, found[1].first_word) == ("gpl", 1, 1)
     assert (found[2].labels, found[2].score, found[2].n_base) == ("gpl-2.0,mit", 0.9, 0)
-    assert found[3].labels == "mit"
+    assert found[3].labels == ""  # the expression is malformed
     assert [found[n].n_words for n in (4, 5, 6)] == [4, 0, 0]
     assert all(found[n].n_base == 0 and found[n].first_word is None and found[n].labels == "" for n in (4, 5, 6))
 
@@ -227,6 +228,40 @@ def test_licence_expressions(expression, value):
     assert licences.evaluate(expression)[0] == (pytest.approx(value) if value is not None else None)
 
 
+@pytest.mark.parametrize(
+    ("text", "labels", "score"),
+    [
+        ("SPDX-License-Identifier: MIT Copyright 2020 Foo Bar", "mit", 0.9),
+        ("/* SPDX-License-Identifier: GPL-2.0-only */ SPDX-License-Identifier: ISC", "gpl-2.0-only,isc", 0.4),
+        ("x\r\nspdx-license-identifier:MIT.\nAND GPL", "mit", 0.9),
+        ("Copyright Foo. All rights reserved.\nRedistribution and use in source and binary forms is permitted", "bsd,reserved", 0.9),
+        ("SPDX License Identifier MIT", "", 0.5),
+    ],
+)
+def test_licence_labels(text, labels, score):
+    found = licences.scan(text.encode(), licences._automaton())
+    assert (found["labels"], found["score"]) == (labels, score)
+
+
+def test_licence_places_equal_a_plain_search():
+    draw = random.Random(8)
+    few = ["all", "rights", "reserved", "cc", "by", "general", "public", "license", "é", "x1", "spdx-license-identifier: mit\n"]
+    for _ in range(300):
+        text = "".join(draw.choice(few) + draw.choice([" ", "-", "\n", ", "]) for _ in range(draw.randint(0, 40))).upper()
+        plain = [w for w in "".join(c.lower() if c.isascii() and c.isalnum() else " " if c.isascii() else c for c in text).split(" ") if w]
+        places = [i for phrase in licences.BASE for i in range(len(plain)) if plain[i : i + len(phrase.split())] == phrase.split()]
+        found = licences.scan(text.encode(), licences._automaton())
+        assert (found["n_words"], found["n_base"]) == (len(plain), len(places))
+        assert (found["first_word"], found["last_word"]) == (min(places, default=None), max(places, default=None))
+
+
+def test_many_licence_tags_take_time_in_proportion():
+    started = time.process_time()
+    found = licences.scan(b"SPDX-License-Identifier: MIT OR GPL-2.0\n" * 10_000, licences._automaton())
+    assert (found["labels"], found["score"]) == ("gpl-2.0,mit", 0.9)
+    assert time.process_time() - started < 5
+
+
 def test_quality_on_held_out_documents(spark, sf001):
     scores = quality.quality_scores(spark, sf001)
     labels = spark.read.parquet(f"{sf001}/labels.parquet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -153,6 +154,26 @@ def test_article_beside_teasers():
     assert main_text(f'<div class="ad">{LONG}</div><article><p>Short.</article>') == "Short."
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<p>a <img alt="x < y" src="a.png"> b', "a b"),
+        ("<p>a <span title='<b>tip</b>'>c</span>", "a c"),
+        ("<p>a <canvas>old browser</canvas> b <video src=x><p>none</p></video> c</p>", "a b c"),
+        ("<div>a<object><div>b</div></div><p>c", "a\nc"),
+    ],
+)
+def test_markup_in_attributes_and_fallback_texts(html, text):
+    assert main_text(html) == text
+
+
+@pytest.mark.parametrize("part", ["<div>a, b ", '<div class="ad menu">x', "<article>a", "<div>a</section>", "<p>a, b"])
+def test_deep_and_long_pages_take_time_in_proportion(part):
+    started = time.process_time()
+    assert main_text(f"<main>{part * 10_000}")
+    assert time.process_time() - started < 5
+
+
 def test_pages_with_nulls_and_other_columns(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "<p>é</p>", "y")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).collect())) == [(1, None, "", 0), (2, "u", "é", 1)]
@@ -183,10 +204,10 @@ def test_conversations_are_read_back(spark):
     # Made-up texts that contain the marks of several chat templates, escaped ones too.
     marks = ["<|im_end|>\n", "<\\|im_start|>", "</s>[INST] ok [/INST]", "<<SYS>>\\", "[\\\\INST] <|", "", None, "é🙂"]
     rows = [(7, n, "assistant" if n % 2 else "user", text) for n, text in enumerate(marks)]
-    rows += [(8, n, "assistant" if n % 3 else "user", f"t{n}") for n in range(70)] + [(9, None, None, None)]
+    rows += [(8, n, "assistant" if n % 3 else "user", f"t{n}") for n in range(70)] + [(9, None, None, None), (10, 1, "tool\nresult<|br|>", "x")]
     found = {r.conv_id: r for r in chats.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    for conv in (7, 8, 9):
+    for conv in (7, 8, 9, 10):
         own = [(role or "", text or "") for c, _, role, text in rows if c == conv]
         learned = "".join(text for role, text in own if role == "assistant")
         assert found[conv].turns_sha256 == digest("".join(f"{role}\n{text}\n" for role, text in own))

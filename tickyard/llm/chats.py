@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tickyard.llm.groups import checkpointed
 
 BEGIN, END = "<|im_start|>", "<|im_end|>\n"
+#: Stands for a line break in a role.
+BREAK = "<|br|>"
 #: Strings that steer common chat templates: inside a text, a backslash goes behind their first letter,
 #: and one more where texts already have them there, so that the change can be undone.
 _CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>>)"
@@ -64,10 +66,10 @@ def format_chats(messages: DataFrame, branches: int = 1) -> DataFrame:
     """One row per chosen path: ``tree``, ``leaf``, ``formatted`` and ``loss`` (spans of code points, end excluded).
 
     ``messages`` also needs ``role`` and ``text``; null counts as empty. The loss
-    mask covers exactly the texts of the role ``assistant``. Line breaks in roles become spaces.
+    mask covers exactly the texts of the role ``assistant``.
     """
     clean = lambda column: F.regexp_replace(F.coalesce(column, F.lit("")), _PLAIN, r"$1\\$2")
-    texts = messages.select("tree", "message", F.translate(clean("role"), "\n", " ").alias("role"), clean("text").alias("text"))
+    texts = messages.select("tree", "message", F.replace(clean("role"), F.lit("\n"), F.lit(BREAK)).alias("role"), clean("text").alias("text"))
     rows = chosen_paths(messages, branches).join(texts, ["tree", "message"])
     head = F.concat(F.lit(BEGIN), "role", F.lit("\n"))
     rows = rows.withColumns({"turn": F.concat(head, "text", F.lit(END)), "head": F.length(head).cast("long")})
@@ -85,7 +87,7 @@ def read_chat(formatted: str) -> list[tuple[str, str]]:
     """The roles and texts of a formatted conversation."""
     restore = lambda text: _UNESCAPE.sub(r"\1\2", text)
     turns = (turn.removeprefix(BEGIN).split("\n", 1) for turn in formatted.split(END)[:-1])
-    return [(restore(role), restore(text)) for role, text in turns]
+    return [(restore(role.replace(BREAK, "\n")), restore(text)) for role, text in turns]
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

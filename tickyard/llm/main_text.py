@@ -10,15 +10,16 @@ says so, they stay if they hold the article: layout wrappers have such names too
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from html import unescape
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Elements whose content is never shown as text, and elements that frame the main text.
-HIDDEN = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "object", "svg", "math", "canvas", "audio", "video"}
+#: Elements whose content stands in for something else, and elements that frame the main text.
+FALLBACK = {"object", "canvas", "audio", "video"}
 FRAME = {"head", "nav", "header", "footer", "aside", "button", "select", "menu", "dialog"}
 #: Elements that flow within a block of text; all others begin and end blocks.
 INLINE = set(
@@ -39,13 +40,15 @@ REPLIES = re.compile(
     r"(?:^|\s)(?!(?:has|no|with|show)[_-])(?:[a-z]+[_-])?(?:comments?|disqus|replies)"
     r"(?:[_-](?:area|body|container|content|list|section|thread|wrap|wrapper|\d+))*(?=$|\s)"
 )
+#: Levels above a block that still get points for it.
+LEVELS = 32
 #: Characters outside the comments that make them comments on something.
 REPLIED_TO = 100
 #: Characters from which text named as an aside can be the article although another part of the page is marked as one.
 UNMARKED = 500
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^'\"<>]|\"[^\"<]*\"|'[^'<]*'|['\"])*+)>|<[!?][^>]*>",
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^'\"<>]|\"[^\"]*\"|'[^']*'|['\"])*+)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -53,10 +56,10 @@ _GONE = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE
 
 
 class Element:
-    __slots__ = ("tag", "up", "dropped", "hints", "replies", "plain", "points", "length", "linked")
+    __slots__ = ("tag", "up", "place", "dropped", "hints", "replies", "plain", "points", "length", "linked")
 
     def __init__(self, tag: str, up: Element | None = None, attributes: str = ""):
-        self.tag, self.up = tag, up
+        self.tag, self.up, self.place = tag, up, 0
         self.dropped = tag in FRAME or (up is not None and up.dropped)
         self.hints: set[str] = {tag} if tag == "form" else set()
         self.replies = up is not None and up.replies and tag != "main"
@@ -69,12 +72,17 @@ class Element:
                 self.dropped = bool(_GONE.search(attributes))
 
 
-def blocks(html: str) -> list[tuple[Element, str, int]]:
-    """The page's blocks of text in order, each with its innermost block element and how much of it is in links."""
+#: A block of text, its innermost block element and how much of it is in links.
+Block = tuple[Element, str, int]
+
+
+def blocks(html: str) -> tuple[list[Element], list[Block]]:
+    """The page's elements, outer ones before inner ones, and its blocks of text in order."""
     at = Element("")
-    found: list[tuple[Element, str, int]] = []
-    pieces: list[str] = []
+    elements, found, pieces = [at], [], []
+    opened: dict[str, int] = {}
     linked, links, end = 0, 0, 0
+    fallback: list[str] | None = None  # the tags that are open in an element whose content is one
 
     def close_block() -> None:
         nonlocal linked
@@ -84,8 +92,19 @@ def blocks(html: str) -> list[tuple[Element, str, int]]:
             found.append((at, text, min(linked, len(text))))
         linked = 0
 
+    def enter(element: Element) -> None:
+        nonlocal at
+        element.place, at = len(elements), element
+        elements.append(element)
+        opened[element.tag] = opened.get(element.tag, 0) + 1
+
+    def leave() -> None:
+        nonlocal at
+        opened[at.tag] -= 1
+        at = at.up
+
     for mark in _MARKUP.finditer(html):
-        if mark.start() > end:
+        if mark.start() > end and fallback is None:
             text = html[end : mark.start()]
             pieces.append(text)
             linked += len(text) if links else 0
@@ -93,6 +112,19 @@ def blocks(html: str) -> list[tuple[Element, str, int]]:
         if mark[3] is None:
             continue
         tag, closing = mark[3].lower(), bool(mark[2])
+        if fallback is not None:
+            if not closing:
+                fallback += [tag] if tag not in EMPTY else []
+            elif tag in fallback:
+                while fallback.pop() != tag:
+                    pass
+            elif tag in FALLBACK or opened.get(tag):  # it ends at the latest with the element around it
+                fallback = None
+            if fallback is not None or tag in FALLBACK:
+                continue
+        if tag in FALLBACK:
+            fallback = None if closing else []
+            continue
         if tag in INLINE:
             if tag == "a":
                 links = 0 if closing else 1
@@ -102,25 +134,29 @@ def blocks(html: str) -> list[tuple[Element, str, int]]:
                 inner = Element(tag, at, mark[4])
                 if inner.hints or inner.dropped > at.dropped:
                     close_block()
-                    at = inner
+                    enter(inner)
             elif closing and at.tag == tag:
                 close_block()
-                at = at.up
+                leave()
             continue
         close_block()
         links = 0
         if closing:
-            element = at
-            while element.up is not None and element.tag != tag:
-                element = element.up
-            at = element.up if element.up is not None else at
+            if opened.get(tag):
+                while at.tag != tag:
+                    leave()
+                leave()
+            else:  # what it should close has ended already
+                while at.up is not None and at.tag in INLINE:
+                    leave()
         elif tag not in EMPTY:
             while at.up is not None and (at.tag == "p" or tag in ENDED_BY.get(at.tag, ()) or at.tag in INLINE):
-                at = at.up
-            at = Element(tag, at, mark[4])
-    pieces.append(html[end:])
+                leave()
+            enter(Element(tag, at, mark[4]))
+    if fallback is None:
+        pieces.append(html[end:])
     close_block()
-    return found
+    return elements, found
 
 
 def _upwards(element: Element | None) -> Iterator[Element]:
@@ -129,7 +165,26 @@ def _upwards(element: Element | None) -> Iterator[Element]:
         element = element.up
 
 
-def without_asides(found: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+def _sums(elements: list[Element], parts: Iterable[tuple[Element, float]]) -> list[float]:
+    """For each element, by its place, the sum of the values in it."""
+    total = [0.0] * len(elements)
+    for element, value in parts:
+        total[element.place] += value
+    for element in reversed(elements):
+        if element.up is not None:
+            total[element.up.place] += total[element.place]
+    return total
+
+
+def _within(elements: list[Element], chosen: Collection[int]) -> list[bool]:
+    """For each element, by its place, whether it is or lies in an element at one of the ``chosen`` places."""
+    inside: list[bool] = []
+    for element in elements:
+        inside.append(element.place in chosen or (element.up is not None and inside[element.up.place]))
+    return inside
+
+
+def without_asides(elements: list[Element], found: list[Block]) -> list[Block]:
     """The blocks outside elements that are named as asides and do not hold the article.
 
     The article is taken to be in an element with a ``main``, the longest
@@ -137,120 +192,131 @@ def without_asides(found: list[tuple[Element, str, int]]) -> list[tuple[Element,
     named with one word hold most of the text together, the word is one of the
     page's layout. Comments on something else are left out whatever their length.
     """
-    hinted: dict[int, Element] = {}
-    marked: dict[int, Element] = {}
-    total = outside = 0
-    for at, text, linked in found:
-        total += len(text) - linked
-        outside += 0 if at.replies else len(text) - linked
-        for element in _upwards(at):
-            element.plain += len(text) - linked
-            if element.hints:
-                hinted[id(element)] = element
-            elif element.tag in WHOLE and not element.replies:
-                marked[id(element)] = element
+    for element, plain in zip(elements, _sums(elements, ((at, len(text) - linked) for at, text, linked in found)), strict=True):
+        element.plain = plain
+    with_text = [x for x, count in zip(elements, _sums(elements, ((at, 1) for at, _, _ in found)), strict=True) if count]
+    total = sum(len(text) - linked for _, text, linked in found)
+    outside = sum(len(text) - linked for at, text, linked in found if not at.replies)
+    hinted = {x.place: x for x in with_text if x.hints}
     if not hinted:
         return found
-    articles = [x for x in marked.values() if x.tag == "article"]
-    holders = [x for x in marked.values() if x.tag == "main"] + ([max(articles, key=lambda x: x.plain)] if articles else [])
-    holding = {id(x) for holder in holders for x in _upwards(holder)}
+    marked = [x for x in with_text if x.tag in WHOLE and not x.hints and not x.replies]
+    articles = [x for x in marked if x.tag == "article"]
+    holders = [x for x in marked if x.tag == "main"] + ([max(articles, key=lambda x: x.plain)] if articles else [])
+    holding: set[int] = set()
+    for holder in holders:
+        for x in _upwards(holder):
+            if x.place in holding:
+                break
+            holding.add(x.place)
     least = UNMARKED if holders else 0
 
     def is_most(plain: float) -> bool:
         return 2 * plain > total and plain >= least
 
-    comments = {key for key, x in hinted.items() if x.replies and outside >= REPLIED_TO}
-    asides = {key: x for key, x in hinted.items() if key not in holding and (key in comments or not is_most(x.plain))}
+    comments = {place for place, x in hinted.items() if x.replies and outside >= REPLIED_TO}
+    asides = {place: x for place, x in hinted.items() if place not in holding and (place in comments or not is_most(x.plain))}
     together: dict[str, float] = {}
-    for x in asides.values():
-        around = set().union(*(y.hints for y in _upwards(x.up) if id(y) in asides))
-        for word in x.hints - around:
+    around: list[frozenset[str]] = []  # the hints of all asides around each element
+    for x in elements:
+        outer = around[x.up.place] if x.up is not None else frozenset()
+        if x.up is not None and x.up.place in asides and not x.up.hints <= outer:
+            outer = outer | x.up.hints
+        around.append(outer)
+        for word in x.hints - outer if x.place in asides else ():
             together[word] = together.get(word, 0) + x.plain
     layout = {word for word, plain in together.items() if is_most(plain)}
-    left_out = {key for key, x in asides.items() if key in comments or x.hints - layout}
-    return [block for block in found if not any(id(x) in left_out for x in _upwards(block[0]))]
+    left_out = _within(elements, {place for place, x in asides.items() if place in comments or x.hints - layout})
+    return [block for block in found if not left_out[block[0].place]]
 
 
-def score(found: list[tuple[Element, str, int]]) -> None:
+def score(elements: list[Element], found: list[Block]) -> None:
     """Pass points for every block to the elements around it."""
-    for at, text, linked in found:
-        points, share = 1 + text.count(",") + min(len(text) / 100, 3), 1.0
-        points *= 1 - linked / len(text)
-        element, level = at if at.tag != "p" else at.up or at, 0
-        while element is not None:
-            element.points += points * share
-            element.length += len(text)
-            element.linked += linked
-            level += 1
-            element, share = element.up, 1 / (2 * level)
+    holders = [at.up if at.tag == "p" and at.up is not None else at for at, _, _ in found]
+    lengths = _sums(elements, ((holder, len(text)) for holder, (_, text, _) in zip(holders, found, strict=True)))
+    linked_ = _sums(elements, ((holder, linked) for holder, (_, _, linked) in zip(holders, found, strict=True)))
+    for element, length, linked in zip(elements, lengths, linked_, strict=True):
+        element.length, element.linked = length, linked
+    for holder, (at, text, linked) in zip(holders, found, strict=True):
+        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+        for level, element in enumerate(islice(_upwards(holder), LEVELS)):
+            element.points += points / (2 * level or 1)
         if at.tag == "p":
             at.length, at.linked = len(text), linked
 
 
-def with_other_parts(best: Element, found: list[tuple[Element, str, int]]) -> tuple[Element, int]:
+def with_other_parts(best: Element, elements: list[Element], found: list[Block]) -> tuple[Element, float]:
     """The element around ``best`` that also holds the article's parts in other columns or sections.
 
     An element further up counts if it adds a fifth or more to the text outside links,
     whose length is returned too.
     """
-    plain: dict[int, int] = {}
-    for at, text, linked in found:
-        for element in _upwards(at):
-            plain[id(element)] = plain.get(id(element), 0) + len(text) - linked
-    around, size = best, plain.get(id(best), 0)
+    plain = _sums(elements, ((at, len(text) - linked) for at, text, linked in found))
+    around, size = best, plain[best.place]
     for element in _upwards(best.up) if size else ():
-        if plain[id(element)] >= 1.2 * size:
-            around, size = element, plain[id(element)]
+        if plain[element.place] >= 1.2 * size:
+            around, size = element, plain[element.place]
     return around, size
 
 
+def _best(found: list[Block]) -> Element | None:
+    """The element with the most points, less the share of links in it."""
+    best, most, seen = None, 0.0, set()
+    for at, _, _ in found:
+        for element in _upwards(at):
+            if element.place in seen:
+                break
+            seen.add(element.place)
+            value = element.points * (1 - element.linked / max(element.length, 1))
+            if (element.up is None or element.tag != "p") and (best is None or value > most):
+                best, most = element, value
+    return best
+
+
 def main_text(html: str) -> str:
     """The blocks of the page's article, one a line."""
-    found = without_asides(blocks(html))
-    score(found)
-    best: Element | None = None
-    for element, _, _ in found:
-        while element is not None:
-            if element.up is None or element.tag != "p":
-                value = element.points * (1 - element.linked / max(element.length, 1))
-                if best is None or value > best.points * (1 - best.linked / max(best.length, 1)):
-                    best = element
-            element = element.up
+    elements, found = blocks(html)
+    found = without_asides(elements, found)
+    score(elements, found)
+    best = _best(found)
     if best is None:
         return ""
     whole = next((x for x in _upwards(best) if x.tag in WHOLE), None)
     marked: dict[int, Element] = {}
+    outermost: list[Element | None] = []
     if whole is None:  # a page may say itself which part is the article, or mark teasers of others
-        for element, _, _ in found:
-            outermost = [x for x in _upwards(element) if x.tag in WHOLE][-1:]
-            marked.update((id(x), x) for x in outermost)
-        unmarked = [block for block in found if not any(id(x) in marked for x in _upwards(block[0]))]
-        around, size = with_other_parts(best, unmarked)
+        for x in elements:
+            outermost.append((outermost[x.up.place] if x.up is not None else None) or (x if x.tag in WHOLE else None))
+        marked = {x.place: x for x in (outermost[at.place] for at, _, _ in found) if x is not None}
+        around, size = with_other_parts(best, elements, [block for block in found if outermost[block[0].place] is None])
         longest = max(marked.values(), key=lambda x: x.length - x.linked, default=None)
         if longest is not None and longest.length - longest.linked >= size:
             whole = longest
     if whole is not None:
-        among = {id(whole)}  # and, if the best element is a list of articles, its others
-        among |= {key for key, x in marked.items() if best in _upwards(x) and 5 * (x.length - x.linked) >= whole.length - whole.linked}
-        return "\n".join(text for element, text, _ in found if any(id(x) in among for x in _upwards(element)))
-    parts = {key for key, x in marked.items() if x.tag == "main" or 2 * (x.length - x.linked) >= size}
+        # The article and, if the best element is a list of articles, its others.
+        listed = _within(elements, {best.place})
+        among = {place for place, x in marked.items() if listed[place] and 5 * (x.length - x.linked) >= whole.length - whole.linked}
+        inside = _within(elements, among | {whole.place})
+        return "\n".join(text for at, text, _ in found if inside[at.place])
+    parts = {place for place, x in marked.items() if x.tag == "main" or 2 * (x.length - x.linked) >= size}
     enough = 0.2 * around.points
-
-    def kept(element: Element, text: str, linked: int) -> bool:
-        own = next((key for key in map(id, _upwards(element)) if key in marked), None)
-        if own is not None:
-            return own in parts
-        mostly_text = 2 * linked < len(text)
-        if element.tag == "h1" and mostly_text:  # the title may stand anywhere above
-            return True
-        for x in _upwards(element):
-            if x is best:
-                return True
-            if x is around:
-                return mostly_text
-            if x.up is around.up and x.up is not None:
-                return x.points >= enough or 2 * x.linked < x.length
-        return False
+    # Whether the text in each element is kept; None where only text outside links is.
+    keeps: list[bool | None] = []
+    for x in elements:
+        if x is best:
+            keeps.append(True)
+        elif x is around:
+            keeps.append(None)
+        elif x.up is around.up and x.up is not None:
+            keeps.append(x.points >= enough or 2 * x.linked < x.length)
+        else:
+            keeps.append(keeps[x.up.place] if x.up is not None else False)
+
+    def kept(at: Element, text: str, linked: int) -> bool:
+        if outermost[at.place] is not None:
+            return outermost[at.place].place in parts
+        mostly_text, keep = 2 * linked < len(text), keeps[at.place]
+        return mostly_text if keep is None or (at.tag == "h1" and mostly_text) else keep  # the title may stand anywhere above
 
     return "\n".join(block[1] for block in found if kept(*block))
 
