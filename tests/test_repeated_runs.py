@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickyard.constants import PRICE_TOPIC
+from tickyard.operators.candles import partial_candles, roll_up
 from tickyard.operators.frames import binance_ticks, coinbase_ticks
 from tickyard.operators.ticks import parse_ticks
 from tickyard.plans import candles, feed, maintenance
 from tickyard.sources.tables import FEED_SCHEMA
 from tickyard.streaming import boards, landing
-from tickyard.streaming.candles import merge_partials, partial_candles
 
 NOON = dt.datetime(2025, 6, 2, 12)
 
@@ -63,7 +63,7 @@ def test_constant_price_has_no_volatility(spark):
         F.lit("BTCUSDT").alias("symbol"), F.lit("104523.37").cast("decimal(28,8)").alias("price"),
         F.lit(1).cast("decimal(28,8)").alias("volume"), F.lit(NOON).alias("timestamp"), "id")
     parts = partial_candles(price.where("id < 7")).union(partial_candles(price.where("id >= 7")))
-    assert {round(r.volatility, 9) for r in merge_partials(parts).collect()} == {0.0}
+    assert {round(r.volatility, 9) for r in roll_up(parts, [5, 60]).collect()} == {0.0}
 
 
 @pytest.mark.parametrize("job", [candles.candles_1h, feed.analytical_raw_load, feed.analytical_trend_load])

@@ -121,7 +121,7 @@ def test_candle_views_equal_batch(spark, request, data):
 def test_candle_partials_merge_across_batches(spark, sf001):
     raw = read_table(spark, sf001, "raw_price_store")
     halves = raw.randomSplit([0.5, 0.5], seed=7)
-    merged = candles.merge_partials(candles.partial_candles(halves[0]).unionByName(candles.partial_candles(halves[1])))
+    merged = candles.roll_up(candles.partial_candles(halves[0]).unionByName(candles.partial_candles(halves[1])), candles.VIEW_PERIODS)
     whole = candles_for_periods(raw, candles.VIEW_PERIODS).select(*candles.CANDLE_VIEW_COLUMNS)
     exact = [c for c in candles.CANDLE_VIEW_COLUMNS if c not in ("avg_price", "volatility")]
     _same(merged.select(*exact), whole.select(*exact))
@@ -135,12 +135,12 @@ def test_serving_price_load_replay_changes_nothing(spark, sf001):
     first = serving.serving_price_load(spark, sf001, out_dir=out)
     keys = first.select("symbol", "timestamp", "source")
     assert keys.distinct().count() == first.count()
-    updates = spark.read.parquet(f"{out}/updates")
-    again = serving._merge_and_write(spark, first, updates, ["symbol", "timestamp", "source"],
-                                     ["price", "volume", "high_24h", "low_24h", "change_24h"],
-                                     serving.PRICE_TABLE_COLUMNS, serving.StreamDirs(tempfile.mkdtemp()))
-    _same(first, again)
     assert first.where(F.col("price") <= 0).count() == 0
+    before = sorted(map(repr, first.collect()))
+    table = serving.serving_prices(spark, sf001, serving.StreamDirs(out))
+    table.merge(spark.read.parquet(f"{out}/updates").drop("batch"), 1)
+    assert spark.read.parquet(f"{out}/merged").where("version = 1").count() == len(before)
+    assert sorted(map(repr, table.read().collect())) == before
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])
@@ -192,11 +192,11 @@ def test_serving_price_load_keeps_ids_over_a_restart(spark, sf001, split_feed):
     out = tempfile.mkdtemp(prefix="serving-restart-")
     shutil.copy(f"{sf001}/price_store.parquet", f"{folder}/price_store.parquet")
     key = ["symbol", "timestamp", "source", "id"]
-    first = serving.serving_price_load(spark, folder, out_dir=out)
+    first = set(serving.serving_price_load(spark, folder, out_dir=out).select(key).collect())
     add_second()
     again = serving.serving_price_load(spark, folder, out_dir=out)
-    assert again.count() > first.count()
-    assert first.select(key).exceptAll(again.select(key)).count() == 0
+    assert again.count() > len(first)
+    assert first <= set(again.select(key).collect())
     assert again.select("id").distinct().count() == again.count()
     _same(serving.serving_price_load(spark, folder, out_dir=out), again)
     once_dir = tempfile.mkdtemp(prefix="serving-once-")

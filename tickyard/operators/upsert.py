@@ -28,8 +28,11 @@ def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str], set_colu
     (``created="keep"``) or takes the earliest over the current row and the
     updates (``created="earliest"``); new keys take their earliest update's.
     When ``id_col`` is given, existing rows keep their id and new keys get
-    NULL there, for the caller to number.
+    NULL there, for the caller to number. If ``current`` holds the ``seq`` columns
+    as well, they say which update set a row, older updates no longer change it,
+    and the result holds them too.
     """
+    applied = set(seq) <= set(current.columns)
     keys, set_columns, keep_columns = list(keys), list(set_columns), list(keep_columns)
     carried = keep_columns + ([id_col] if id_col else [])
     types = {c: current.schema[c].dataType for c in set_columns + carried}
@@ -42,13 +45,14 @@ def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str], set_colu
     )
     cur = current.select(
         *keys, F.lit(0).alias("_kind"),
-        F.lit(None).cast(upd.schema["_seq"].dataType).alias("_seq"),
+        (F.struct(*[F.col(s) for s in seq]) if applied else F.lit(None).cast(upd.schema["_seq"].dataType)).alias("_seq"),
         F.struct(*[F.col(c) for c in set_columns]).alias("_set"),
         F.struct(*[F.col(c) for c in carried]).alias("_keep"),
         F.col("created_at"),
     )
     merged = cur.unionByName(upd).groupBy(*keys).agg(
-        F.max_by("_set", F.struct("_kind", "_seq")).alias("_set"),
+        F.max_by("_set", F.struct("_seq", "_kind")).alias("_set"),
+        F.max("_seq").alias("_seq"),
         F.max_by("_keep", F.struct(-F.col("_kind"))).alias("_keep"),
         F.max("_kind").alias("updated"),
         F.max(F.when(F.col("_kind") == 0, F.col("created_at"))).alias("_cur_created"),
@@ -61,7 +65,7 @@ def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str], set_colu
     merged = merged.withColumn("created_at", created_at)
     return merged.select(*keys, *[F.col("_set")[c].alias(c) for c in set_columns],
                          *[F.col("_keep")[c].alias(c) for c in carried], "created_at",
-                         (F.col("updated") == 1).alias("updated"))
+                         (F.col("updated") == 1).alias("updated"), *([F.col("_seq")[s].alias(s) for s in seq] if applied else []))
 
 
 def number_new_rows(df: DataFrame, id_col: str, base: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -1,92 +1,45 @@
 """Candle views kept up to date as raw price rows arrive.
 
-The stream keeps no state. Each micro-batch reduces its rows to partial
-candles per (symbol, period, bucket) — count, price sum, squared deviations
-from the batch mean, first and last price by time, high, low, volume — and
-appends them to a change log under its batch id (a retried batch replaces its
-own folder). Partials merge exactly in any order, so the candle table is one
-aggregation over the log: late rows still count, however late they are, and
-no bucket is ever held in a state store.
+Each micro-batch reduces its rows to one-minute partial candles and merges them
+into the stored ones of the same months. The views of these months are then
+written anew from the minutes; other months are neither read nor written. Late
+rows count however late they are, and no bucket is held in a state store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyard.operators.candles import bucket_start
+from tickyard.operators.candles import PARTIAL_SCHEMA, merge_partials, partial_candles, roll_up
+from tickyard.session import shared_dir
 from tickyard.sources.tables import RAW_PRICE_SCHEMA, read_table_stream, write_by_month
+from tickyard.sources.versions import merge_into_months, read_versions, version_path
 from tickyard.streaming.runner import run_available, stream_dirs
 
 VIEW_PERIODS = (5, 60, 1440)
 CANDLE_VIEW_COLUMNS = ["symbol", "period_minutes", "bucket_start", "open_price", "close_price", "high_price",
                        "low_price", "avg_price", "volume", "volatility"]
 KEY = ["symbol", "period_minutes", "bucket_start"]
-
-
-def partial_candles(prices: DataFrame, periods: Iterable[int] = VIEW_PERIODS) -> DataFrame:
-    """Mergeable partial candles of some price rows."""
-    tagged = prices.select(
-        "symbol", "price", "volume", "timestamp",
-        F.explode(F.array(*[F.struct(F.lit(int(p)).cast("long").alias("period_minutes"),
-                                     bucket_start(F.col("timestamp"), int(p)).alias("bucket_start"))
-                            for p in periods])).alias("_b"))
-    price, x = F.col("price"), F.col("price").cast("double")
-    return tagged.groupBy("symbol", F.col("_b.period_minutes").alias("period_minutes"),
-                          F.col("_b.bucket_start").alias("bucket_start")).agg(
-        F.min(F.struct(F.col("timestamp"), -price, price.alias("p"))).alias("first"),
-        F.max(F.struct(F.col("timestamp"), price, price.alias("p"))).alias("last"),
-        F.max(price).alias("high_price"),
-        F.min(price).alias("low_price"),
-        F.sum("volume").alias("volume"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("sum_p"),
-        (F.coalesce(F.var_pop(x), F.lit(0.0)) * F.count(F.lit(1))).alias("m2"),
-    )
-
-
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Final candles from partials: exact for counts, extremes, first/last and sums; pooled variance for volatility."""
-    n = F.sum("n")
-    mean = F.sum("sum_p") / n
-    bucket = Window.partitionBy(*KEY)
-    shift = F.col("sum_p") / F.col("n") - F.sum("sum_p").over(bucket) / F.sum("n").over(bucket)
-    partials = partials.withColumn("shifted", F.col("n") * shift * shift)
-    # Pooled squared deviations: sum of within-part deviations plus each part's shift from the overall mean.
-    within = F.sum("m2")
-    between = F.sum("shifted")
-    agg = partials.groupBy(*KEY).agg(
-        F.min("first").alias("first"), F.max("last").alias("last"),
-        F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"),
-        F.sum("volume").alias("volume"), mean.alias("avg_price"), (within + between).alias("_m2"), n.alias("_n"),
-    )
-    return agg.select(
-        *KEY, F.col("first.p").alias("open_price"), F.col("last.p").alias("close_price"), "high_price", "low_price",
-        "avg_price", F.col("volume").cast("decimal(28,8)").alias("volume"),
-        _stddev(F.col("_m2"), F.col("_n")).alias("volatility"),
-    )
-
-
-def _stddev(m2: Column, n: Column) -> Column:
-    return F.when(n > 1, F.sqrt(F.greatest(m2 / n, F.lit(0.0)))).otherwise(F.lit(0.0))
+VIEW_SCHEMA = ("symbol string, period_minutes long, bucket_start timestamp, open_price decimal(28,8), close_price decimal(28,8), "
+               "high_price decimal(28,8), low_price decimal(28,8), avg_price double, volume decimal(28,8), volatility double")
 
 
 def candle_views_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Keep 5-minute, hourly and daily candles over the raw price table as rows arrive."""
     dirs = stream_dirs(spark, "candle_views", out_dir)
     prices = read_table_stream(spark, folder, "raw_price_store", RAW_PRICE_SCHEMA)
-    changes = dirs.table("partials")
+    minutes, views = dirs.table("minutes"), dirs.table("candles")
 
-    def log(batch: DataFrame, batch_id: int) -> None:
-        partial_candles(batch).write.mode("overwrite").parquet(f"{changes}/batch={batch_id:012d}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        months = merge_into_months(partial_candles(batch), minutes, PARTIAL_SCHEMA, batch_id, merge_partials, "bucket_start")
+        if months:
+            changed = read_versions(spark, minutes, PARTIAL_SCHEMA, batch_id + 1).where(F.col("month").isin(months))
+            write_by_month(roll_up(changed.drop("version", "month"), VIEW_PERIODS), version_path(views, batch_id), ts_col="bucket_start", mode="overwrite")
 
-    run_available(prices.writeStream.foreachBatch(log), dirs.checkpoint("candles"))
-    table = dirs.table("candles")
-    write_by_month(merge_partials(spark.read.parquet(changes).drop("batch")), table, ts_col="bucket_start",
-                   mode="overwrite")
-    return spark.read.parquet(table).select(*CANDLE_VIEW_COLUMNS)
+    shared_dir(spark)
+    run_available(prices.writeStream.foreachBatch(merge), dirs.checkpoint("candles"))
+    return read_versions(spark, views, VIEW_SCHEMA).select(*CANDLE_VIEW_COLUMNS)
 
 
 # Reference SQL (DuckDB) of the final candle views: true candles of 5, 60 and 1440 minutes.

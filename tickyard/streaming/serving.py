@@ -1,30 +1,28 @@
 """Serving-table loads: consume the topics as a stream and merge into the serving tables.
 
-Each micro-batch maps the messages that no earlier one has logged, writes accepted
-rows to an update log and rejected ones (with reasons) to a quarantine log, both
-under a folder named by the batch id, so a retried batch replaces its own output. Each run
-writes a new version of the merged table: the version before it (at first the
-stored table) with every logged update applied by last-write-wins on the
-table key. Keys therefore keep their ids from run to run. Since replayed
-messages carry the same order key as their originals, applying them again
-changes nothing; the whole log is applied because a partition that lags may
-deliver a message older than one applied before.
+Each micro-batch maps the messages that no earlier one has logged. It writes
+rejected ones, with reasons, to a quarantine log and accepted rows to an update
+log, both under a folder named by the batch id, so a retried batch replaces its
+own output. The updates are then merged into the table, month by month, by
+last-write-wins on the table key; keys keep their ids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickyard.constants import ANOMALY_TOPIC, INDICATOR_TOPIC, MARKET_TOPIC, PRICE_TOPIC
 from tickyard.functions.rows import spread
 from tickyard.operators import loaders
 from tickyard.operators.upsert import number_new_rows, upsert
 from tickyard.sources.feed import MESSAGE_KEY, read_feed_stream
-from tickyard.sources.tables import path_exists, read_table
+from tickyard.sources.tables import FEED_SCHEMA, month_of, read_table, write_by_month
+from tickyard.sources.versions import read_versions, version_path
 from tickyard.streaming.landing import batch_path, unseen
 from tickyard.streaming.runner import StreamDirs, run_available, stream_dirs
 
@@ -36,71 +34,95 @@ ANOMALY_COLUMNS = ["kafka_partition", "kafka_offset", "symbol", "alert_type", "d
                    "metadata"]
 
 
-def _log_batches(mapper: Callable[[DataFrame], DataFrame], dirs: StreamDirs, update_cols: list[str]):
+def _log_batches(mapper: Callable[[DataFrame], DataFrame], dirs: StreamDirs, update_cols: list[str],
+                 merge: Callable[[DataFrame, int], None] | None):
     updates, quarantine = dirs.table("updates"), dirs.table("quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = unseen(spread(batch), [updates, quarantine], batch_id)
         rows = mapper(fresh).select(*dict.fromkeys([*update_cols, *MESSAGE_KEY, "msg_key", "reasons"])).distinct().persist()
-        accepted = rows.where(F.size("reasons") == 0).select(*update_cols)
-        accepted.sortWithinPartitions("kafka_offset").write.mode("overwrite").parquet(batch_path(updates, batch_id))
         rejected = rows.where(F.size("reasons") > 0).select(*MESSAGE_KEY, "msg_key", "reasons")
         rejected.sortWithinPartitions("kafka_offset").write.mode("overwrite").parquet(batch_path(quarantine, batch_id))
+        accepted = rows.where(F.size("reasons") == 0).select(*update_cols)
+        accepted.sortWithinPartitions("kafka_offset").write.mode("overwrite").parquet(batch_path(updates, batch_id))
         rows.unpersist()
+        if merge is not None:
+            merge(batch.sparkSession.read.parquet(batch_path(updates, batch_id)), batch_id)
 
     return write
 
 
-def _consume(spark: SparkSession, folder: str, topics: list[str], mapper, dirs: StreamDirs, update_cols: list[str]) -> DataFrame:
+def _consume(spark: SparkSession, folder: str, topics: list[str], mapper, dirs: StreamDirs, update_cols: list[str],
+             merge: Callable[[DataFrame, int], None] | None = None) -> None:
     feed = read_feed_stream(spark, folder, topics)
-    run_available(feed.writeStream.foreachBatch(_log_batches(mapper, dirs, update_cols)), dirs.checkpoint("load"))
-    return spark.read.parquet(dirs.table("updates"))
-
-
-def _newest_version(spark: SparkSession, path: str, columns: StructType) -> int | None:
-    """The last version under ``path`` that was written to its end."""
-    if not path_exists(spark, path):
-        return None
-    versions = spark.read.schema(StructType([*columns, StructField("version", LongType())])).parquet(path)
-    found = sorted((r.version for r in versions.select("version").distinct().collect()), reverse=True)
-    return next((v for v in found if path_exists(spark, f"{path}/version={v:012d}/_SUCCESS")), None)
-
-
-def _merge_and_write(spark: SparkSession, current: DataFrame, updates: DataFrame, keys: list[str],
-                     set_columns: list[str], columns: list[str], dirs: StreamDirs) -> DataFrame:
-    version = lambda number: f"{dirs.table('merged')}/version={number:012d}"
-    before, last = _newest_version(spark, dirs.table("merged"), current.schema), updates.agg(F.max("batch")).first()[0] or 0
-    if before is not None:
-        current = spark.read.parquet(version(before))
-    if before == last:  # no batch has come since
-        return current
-    ordered = updates.withColumn("created_at", F.col("ingest_ts"))
-    merged = upsert(current, ordered, keys=keys, set_columns=set_columns,
-                    seq=["ingest_ts", "kafka_partition", "kafka_offset"], id_col="id")
-    merged = number_new_rows(merged.drop("updated"), "id", current, keys)
-    merged.select(*columns).write.mode("overwrite").parquet(version(last))
-    return spark.read.parquet(version(last))
+    run_available(feed.writeStream.foreachBatch(_log_batches(mapper, dirs, update_cols, merge)), dirs.checkpoint("load"))
+
+
+SEQUENCE = ["ingest_ts", "kafka_partition", "kafka_offset"]
+
+
+@dataclass(frozen=True)
+class ServingTable:
+    """A serving table under ``path`` that starts as ``stored`` and takes the newest update of each key."""
+
+    stored: DataFrame
+    path: str
+    keys: list[str]
+    values: list[str]
+
+    def _schema(self) -> StructType:
+        return self._begun().schema
+
+    def _begun(self) -> DataFrame:
+        """The stored rows, which no message has set yet."""
+        kinds = {field.name: field.dataType for field in FEED_SCHEMA}
+        return self.stored.select("*", *[F.lit(None).cast(kinds[name]).alias(name) for name in SEQUENCE])
+
+    def merge(self, updates: DataFrame, batch_id: int) -> None:
+        """Apply one batch of updates. Only months that it touches are read and written, but for the first batch.
+
+        The table keeps which message has set each row, so an older message that arrives late changes nothing.
+        """
+        spark = updates.sparkSession
+        before = read_versions(spark, self.path, self._schema(), batch_id)
+        current = self._begun()
+        if before.isEmpty():
+            before = current
+        else:
+            months = [r[0] for r in updates.select(month_of("timestamp")).distinct().collect()]
+            current = before.where(F.col("month").isin(months)).drop("version", "month")
+        merged = upsert(current, updates.withColumn("created_at", F.col("ingest_ts")), keys=self.keys, set_columns=self.values,
+                        seq=SEQUENCE, id_col="id").drop("updated")
+        merged = number_new_rows(merged, "id", before, self.keys)
+        write_by_month(merged, version_path(self.path, batch_id), mode="overwrite")
+
+    def read(self) -> DataFrame:
+        return read_versions(self.stored.sparkSession, self.path, self._schema()).select(*self.stored.columns)
+
+
+def serving_prices(spark: SparkSession, folder: str, dirs: StreamDirs) -> ServingTable:
+    stored = read_table(spark, folder, "price_store").select(*PRICE_TABLE_COLUMNS)
+    return ServingTable(stored, dirs.table("merged"), ["symbol", "timestamp", "source"], ["price", "volume", "high_24h", "low_24h", "change_24h"])
 
 
 def serving_price_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Apply every price and market-data message to the serving price table (last write wins)."""
     dirs = stream_dirs(spark, "serving_prices", out_dir)
-    cols = [*MESSAGE_KEY, "ingest_ts", "symbol", "price", "timestamp", "volume", "high_24h", "low_24h", "change_24h",
-            "source"]
-    updates = _consume(spark, folder, [PRICE_TOPIC, MARKET_TOPIC], loaders.serving_price_rows, dirs, cols)
-    current = read_table(spark, folder, "price_store")
-    return _merge_and_write(spark, current, updates, ["symbol", "timestamp", "source"],
-                            ["price", "volume", "high_24h", "low_24h", "change_24h"], PRICE_TABLE_COLUMNS, dirs)
+    table = serving_prices(spark, folder, dirs)
+    cols = [*MESSAGE_KEY, "ingest_ts", "timestamp", "symbol", "source", *table.values]
+    _consume(spark, folder, [PRICE_TOPIC, MARKET_TOPIC], loaders.serving_price_rows, dirs, cols, table.merge)
+    return table.read()
 
 
 def serving_indicator_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Apply every indicator message to the serving indicator table, zeros as NULL (last write wins)."""
     dirs = stream_dirs(spark, "serving_indicators", out_dir)
     values = list(loaders.INDICATOR_FIELDS)
+    stored = read_table(spark, folder, "indicator_store").select(*INDICATOR_TABLE_COLUMNS)
+    table = ServingTable(stored, dirs.table("merged"), ["symbol", "timestamp"], values)
     cols = [*MESSAGE_KEY, "ingest_ts", "symbol", *values, "timestamp"]
-    updates = _consume(spark, folder, [INDICATOR_TOPIC], loaders.serving_indicator_rows, dirs, cols)
-    current = read_table(spark, folder, "indicator_store")
-    return _merge_and_write(spark, current, updates, ["symbol", "timestamp"], values, INDICATOR_TABLE_COLUMNS, dirs)
+    _consume(spark, folder, [INDICATOR_TOPIC], loaders.serving_indicator_rows, dirs, cols, table.merge)
+    return table.read()
 
 
 def serving_anomaly_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -109,8 +131,8 @@ def serving_anomaly_load(spark: SparkSession, folder: str, out_dir: str | None =
     Rejected messages go to the quarantine folder with their reasons.
     """
     dirs = stream_dirs(spark, "serving_anomalies", out_dir)
-    appended = _consume(spark, folder, [ANOMALY_TOPIC], loaders.serving_anomaly_rows, dirs, ["topic", *ANOMALY_COLUMNS])
-    return appended.select(*ANOMALY_COLUMNS)
+    _consume(spark, folder, [ANOMALY_TOPIC], loaders.serving_anomaly_rows, dirs, ["topic", *ANOMALY_COLUMNS])
+    return spark.read.parquet(dirs.table("updates")).select(*ANOMALY_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
