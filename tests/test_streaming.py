@@ -226,3 +226,14 @@ def test_price_feed_restart_neither_loses_nor_repeats(spark, sf001, split_feed):
     _same(*quarantine)
     third = {r.symbol: r for r in price_feed.price_feed_job(spark, folder, out_dir=out).collect()}
     assert third == again
+
+
+def test_small_batches_and_a_later_start(spark, sf001, split_feed):
+    folder, add_second = split_feed
+    add_second()
+    whole = {r.symbol: r.ticks for r in price_feed.price_feed_job(spark, sf001).collect()}
+    out = tempfile.mkdtemp(prefix="price-feed-small-")
+    assert {r.symbol: r.ticks for r in price_feed.price_feed_job(spark, folder, out_dir=out, max_files_per_trigger=1).collect()} == whole
+    assert spark.read.parquet(f"{out}/ticks").select("batch").distinct().count() == 2
+    late = price_feed.price_feed_job(spark, folder, start="2025-06-08").agg(F.sum("ticks")).first()[0]
+    assert late == ticks_from_feed(read_feed(spark, sf001).where("ingest_ts >= '2025-06-08'")).count() > 0

@@ -8,11 +8,14 @@ messages.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard.functions.payload import Payload
 from tickyard.functions.rows import spread
+from tickyard.functions.timeutil import as_of_value
 from tickyard.sources.tables import FEED_SCHEMA, read_table, read_table_stream
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -35,9 +38,15 @@ def read_feed(spark: SparkSession, folder: str, topics: list[str] | None = None)
 
 
 def read_feed_stream(spark: SparkSession, folder: str, topics: list[str] | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the feed with its explicit schema."""
+                     max_files_per_trigger: int | None = None, start: dt.datetime | str | None = None) -> DataFrame:
+    """Streaming read of the feed with its explicit schema.
+
+    ``max_files_per_trigger`` bounds a micro-batch; with ``start``, only messages
+    that arrived at that time (UTC) or later are read.
+    """
     df = read_table_stream(spark, folder, "feed_records", FEED_SCHEMA, max_files_per_trigger)
+    if start is not None:
+        df = df.where(F.col("ingest_ts") >= F.lit(as_of_value(start)))
     if topics is not None:
         df = df.where(on_topic(*topics))
     return df

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,15 @@ def feed_report(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
     return ticks.unionByName(records).unionByName(alerts).groupBy("symbol").agg(*counts)
 
 
-def price_feed_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Streaming job: the price topic of ``folder`` through landing, indicators and alerts; counts per symbol."""
+def price_feed_job(spark: SparkSession, folder: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+                   start: dt.datetime | str | None = None) -> DataFrame:
+    """Streaming job: the price topic of ``folder`` through landing, indicators and alerts; counts per symbol.
+
+    A backlog can be landed in micro-batches of ``max_files_per_trigger`` files, and
+    messages that arrived before ``start`` can be left out.
+    """
     dirs = stream_dirs(spark, "price_feed", out_dir)
-    run_price_feed(read_feed_stream(spark, folder, [PRICE_TOPIC]), dirs)
+    run_price_feed(read_feed_stream(spark, folder, [PRICE_TOPIC], max_files_per_trigger, start), dirs)
     return feed_report(spark, dirs)
 
 
