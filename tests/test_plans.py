@@ -47,8 +47,10 @@ def test_time_filter_and_pruning_reach_scan(spark, sf001):
     assert "created_at" not in schema
 
 
-def test_candles_read_only_needed_columns_and_shuffle_once(spark, sf001):
+def test_candles_read_only_needed_columns_and_aggregate_raw_rows_once(spark, sf001):
     plan = _plan(candles.candles_by_period(spark, sf001))
     schema = re.search(r"ReadSchema: (struct<[^\n]*>)", plan).group(1)
     assert schema == "struct<symbol:string,price:decimal(28,8),volume:decimal(28,8),timestamp:timestamp>"
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    # One shuffle for the minutes of raw rows, and one of these minutes for all longer periods.
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+    assert len(re.findall(r"FileScan parquet", plan)) == 1
