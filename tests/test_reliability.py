@@ -18,6 +18,7 @@ JOBS = [
     (reliability.source_outages, reliability.SOURCE_OUTAGES_SQL),
     (reliability.source_price_spread, reliability.SOURCE_PRICE_SPREAD_SQL),
     (reliability.trend_outcomes, reliability.TREND_OUTCOMES_SQL),
+    (reliability.store_reconciliation, reliability.STORE_RECONCILIATION_SQL),
 ]
 
 
@@ -71,3 +72,12 @@ def test_spread_ties_take_the_first_source(spark):
     found = reliability.price_spread(prices.withColumn("price", F.col("price").cast("decimal(28,8)"))).collect()
     assert [(r.symbol, r.sources, int(r.low_price), int(r.high_price), r.low_source, r.high_source, r.spread_percent) for r in found] == [
         ("A", 4, 5, 7, "a", "c", 40.0)]
+
+
+def test_reconciliation_of_repeated_and_missing_keys(spark):
+    serving = [("A", 1, "x", "v"), ("A", 1, "x", "w"), ("B", 1, "x", "v"), ("C", 1, "x", None), ("D", 1, "x", "v"), ("D", 30, "x", "v")]
+    analytical = [("A", 1, "x", "w"), ("A", 1, "x", "w"), ("B", 1, "x", "w"), ("C", 1, "x", None), ("E", 1, "x", "v"), ("D", 1, "y", "v")]
+    rows = lambda data: spark.createDataFrame([(s, NOON + dt.timedelta(hours=h), k, v) for s, h, k, v in data],
+                                              "symbol string, timestamp timestamp, kind string, values string")
+    found = {r.day.day: tuple(r)[1:] for r in reliability.reconciled(rows(serving), rows(analytical)).collect()}
+    assert found == {2: (1, 2, 1, 2), 3: (1, 0, 0, 0)}

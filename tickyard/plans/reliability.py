@@ -1,11 +1,11 @@
-"""How far feeds and derived tables can be trusted: silent sources, price differences, trends that came true."""
+"""How far feeds and tables can be trusted: silent sources, price differences, trends that came true, stores that disagree."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickyard.constants import PRICE_TOPIC
+from tickyard.constants import PRICE_TOPIC, UNKNOWN_SOURCE
 from tickyard.functions.intervals import interval_ms
 from tickyard.functions.rows import keep_where
 from tickyard.operators.asof import asof_join
@@ -87,6 +87,50 @@ def trend_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes(trends, read_table(spark, folder, "raw_price_store"))
 
 
+def reconciled(serving: DataFrame, analytical: DataFrame) -> DataFrame:
+    """Per UTC day, how many keys only one side holds, and on how many held by both they agree.
+
+    Both sides have ``symbol``, ``timestamp``, ``kind`` and ``values``. A key of the first
+    three counts once; it matches if some row of each side has the same values, and
+    null values equal nothing. Rows are reduced before each shuffle, so repeats are cheap.
+    """
+    key = ["symbol", "timestamp", "kind"]
+    both = serving.select(*key, "values", F.lit(1).alias("side")).union(analytical.select(*key, "values", F.lit(2)))
+    valued = both.groupBy(*key, "values").agg(F.bit_or("side").alias("side"))
+    agree = (F.col("side") == 3) & F.col("values").isNotNull()
+    keys = valued.groupBy(*key).agg(F.bit_or("side").alias("side"), F.max(agree).alias("same"))
+    return keys.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count_if(F.col("side") == 1).alias("serving_only"), F.count_if(F.col("side") == 2).alias("analytical_only"),
+        F.count_if("same").alias("matching"), F.count_if((F.col("side") == 3) & ~F.col("same")).alias("differing"))
+
+
+# Serving indicator column: the analytical one, and the decimals that the serving table keeps.
+INDICATOR_PAIRS = {"sma": ("sma_20", 8), "ema": ("ema_12", 8), "rsi": ("rsi", 4), "macd": ("macd_line", 8),
+                   "bollinger_upper": ("bollinger_upper", 8), "bollinger_lower": ("bollinger_lower", 8)}
+
+
+def store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the serving and the analytical stores, which load the same topics on their own, day by day."""
+    use_utc(spark)
+    table = lambda name: read_table(spark, folder, name)
+
+    def numbers(**scales: int) -> Column:
+        """Rounded values in one struct; NULL equals 0."""
+        rounded = [F.round(F.coalesce(name, F.lit(0)), scale).cast("decimal(28,8)") for name, scale in scales.items()]
+        return F.struct(*[value.alias(f"v{n}") for n, value in enumerate(rounded)]).alias("values")
+
+    shape = lambda rows, kind, values: rows.select("symbol", "timestamp", kind.alias("kind"), values.alias("values"))
+    source, none = F.coalesce("source", F.lit(UNKNOWN_SOURCE)), F.lit("")
+    prices = [shape(table(name), source, numbers(price=8, volume=8)) for name in ("price_store", "raw_price_store")]
+    indicators = [shape(table("indicator_store"), none, numbers(**{name: scale for name, (_, scale) in INDICATOR_PAIRS.items()})),
+                  shape(table("indicator_fact_store"), none, numbers(**dict(INDICATOR_PAIRS.values())))]
+    alerts = [shape(table("alert_store"), F.col("alert_type"), F.col("severity")),
+              shape(table("anomaly_fact_store"), F.col("anomaly_type"), F.col("severity"))]
+    days = [reconciled(*pair).select(F.lit(name).alias("dataset"), "*")
+            for name, pair in {"prices": prices, "indicators": indicators, "alerts": alerts}.items()]
+    return days[0].union(days[1]).union(days[2])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 # Pauses of more than 30 seconds between successive arrivals of a source.
@@ -123,3 +167,28 @@ SELECT symbol, trend_direction, confidence, start_time, end_time, start_price, e
             WHEN trend_direction IN ('down', 'bearish') THEN end_price <= start_price END AS held
 FROM e
 """
+
+# Keys and values of both stores, day by day.
+STORE_RECONCILIATION_SQL = """
+WITH d AS (
+  SELECT 'prices' AS dataset, true AS serving, symbol, "timestamp" AS t, coalesce(source, 'unknown') AS kind,
+         [coalesce(price, 0)::DECIMAL(28,8), coalesce(volume, 0)::DECIMAL(28,8)]::VARCHAR AS v FROM price_store
+  UNION ALL SELECT 'prices', false, symbol, "timestamp", coalesce(source, 'unknown'),
+         [coalesce(price, 0)::DECIMAL(28,8), coalesce(volume, 0)::DECIMAL(28,8)]::VARCHAR FROM raw_price_store
+  UNION ALL SELECT 'indicators', true, symbol, "timestamp", '',
+         [coalesce(x, 0)::DECIMAL(28,8) FOR x IN [sma::DECIMAL(28,8), ema, rsi, macd, bollinger_upper, bollinger_lower]]::VARCHAR FROM indicator_store
+  UNION ALL SELECT 'indicators', false, symbol, "timestamp", '',
+         [coalesce(x, 0)::DECIMAL(28,8) FOR x IN [sma_20, ema_12, round(rsi, 4)::DECIMAL(28,8), macd_line, bollinger_upper, bollinger_lower]]::VARCHAR
+         FROM indicator_fact_store
+  UNION ALL SELECT 'alerts', true, symbol, "timestamp", alert_type, severity FROM alert_store
+  UNION ALL SELECT 'alerts', false, symbol, "timestamp", anomaly_type, severity FROM anomaly_fact_store),
+k AS (SELECT DISTINCT dataset, symbol, t, kind FROM d),
+m AS (SELECT k.*, EXISTS (FROM d WHERE d.serving AND d.dataset = k.dataset AND d.symbol = k.symbol AND d.t = k.t AND d.kind = k.kind) AS a,
+             EXISTS (FROM d WHERE NOT d.serving AND d.dataset = k.dataset AND d.symbol = k.symbol AND d.t = k.t AND d.kind = k.kind) AS b,
+             EXISTS (FROM d JOIN d e ON d.dataset = e.dataset AND d.symbol = e.symbol AND d.t = e.t AND d.kind = e.kind AND d.v = e.v
+                     WHERE d.serving AND NOT e.serving AND d.dataset = k.dataset AND d.symbol = k.symbol AND d.t = k.t AND d.kind = k.kind) AS same
+      FROM k)
+SELECT dataset, CAST(t AS DATE) AS day, count(*) FILTER (WHERE a AND NOT b) AS serving_only, count(*) FILTER (WHERE b AND NOT a) AS analytical_only,
+       count(*) FILTER (WHERE same) AS matching, count(*) FILTER (WHERE a AND b AND NOT same) AS differing
+FROM m GROUP BY 1, 2
+"""
