@@ -56,6 +56,13 @@ def test_top_products_without_rounding(spark):
     assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(3, 2**50 + 2), (2, 2**50 + 1)]
 
 
+def test_top_products_of_repeated_ids_and_other_columns(spark):
+    rows = [(1, [1.0], "x"), (1, [5.0], "x"), (1, [5.0], "x"), (9, [9.0], "x"), (None, [99.0], "x")]
+    rows = spark.createDataFrame(rows, "id long, vector array<double>, score string")
+    found = top_products.top_products(rows, rows.where("id = 9")).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 1, 45), (2, 1, 45), (3, 1, 9)]
+
+
 @pytest.mark.parametrize("part", [4096, 3])
 def test_near_vectors_equal_all_pairs(vectors, monkeypatch, part):
     monkeypatch.setattr(near_vectors, "PART", part)

@@ -10,8 +10,6 @@ lengths stay below the score to beat. Remaining pairs get their exact product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -100,13 +98,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go
     to the smaller id. Rows with a null id, or a vector that is null, empty or
     has null or non-finite components, take no part. Shorter vectors count as
-    filled with zeros. Of rows that repeat an id, the one with the smallest
-    vector counts. Empty tables give an empty result.
+    filled with zeros. Rows of ``vectors`` that repeat an id are found each on
+    their own; of such ``queries``, the one with the smallest vector counts.
+    Empty tables give an empty result.
     """
-    valid = lambda rows: rows.where(F.col("id").isNotNull() & usable("vector")).groupBy("id").agg(F.min("vector").alias("vector"))
+    valid = lambda rows: rows.where(F.col("id").isNotNull() & usable("vector")).select("id", "vector")
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     rows = checkpointed(valid(vectors).withColumn("length", F.sqrt(length)))
-    asked = checkpointed(valid(queries).withColumn("length", F.sqrt(length)))
+    asked = valid(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = checkpointed(asked.withColumn("length", F.sqrt(length)))
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     asking, wider = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = max(width or 1, wider or 1)
