@@ -137,3 +137,13 @@ def test_verdicts_on_held_out_documents(spark):
     assert next(r.kept for r in found if r.doc_id is None)
     unlabelled = rules.fit_forest(counted.drop("quality"), docs.select("doc_id", F.lit(None).cast("int").alias("quality")))
     assert all(r.kept != r.base_failed for r in rules.with_verdicts(counted, unlabelled).collect())
+
+
+def test_every_labelled_document_counts(spark):
+    """A single bad document among 100,000 labelled ones shows what is unusual."""
+    bad = 10
+    plain = dict.fromkeys(rules.COUNTS, 0) | {"n_words": 100, "word_chars": 500, "n_lines": 10, "n_letters": 400}
+    counted = spark.range(100_000).select(F.col("id").alias("doc_id"), *(F.lit(n).cast("long").alias(name) for name, n in plain.items()))
+    counted = counted.withColumn("n_symbols", F.when(F.col("doc_id") == bad, 90).otherwise(0).cast("long"))
+    forest = rules.fit_forest(counted, counted.select("doc_id", (F.col("doc_id") != bad).cast("int").alias("quality")))
+    assert [r.doc_id for r in rules.with_verdicts(counted, forest).where("not kept").collect()] == [bad]

@@ -22,14 +22,16 @@ from tickyard.llm.shingles import hashed_words, mix, text_buffers
 
 #: Fewer words than this reject a text, and a larger share (percent) of words in repeated windows of so many words.
 FEWEST_WORDS, MOST_REPEATED, WINDOW = 20, 30, 8
-#: Trees of the forest, documents that each of them splits, and splits on a path.
-TREES, SAMPLE, DEPTH = 128, 256, 12
-#: Labelled documents that the forest is fitted on, about; if there are more, a fixed sample of them.
-LABELLED = 50_000
+#: Trees of the forest, and splits on a path.
+TREES, DEPTH = 128, 12
+#: All documents of a tree weigh as much as so many; a part that weighs less than two of them is not split further.
+WEIGHT = 256
 #: A good document that is rejected weighs as much as so many bad ones that are kept, in shares of all such documents.
 CARE = 20
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_capitals", "n_letters"]
+#: Rates that the forest splits.
+RATES = 6
 
 _CLASSES = np.zeros((5, 256), dtype=bool)  # begins a character of a word, symbol, mark, capital, letter
 _CLASSES[0] = True
@@ -105,26 +107,29 @@ def _rates(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 class Forest(NamedTuple):
-    """Random splits of the rates. A node tests ``rate < split`` and goes on at ``below`` or the node after it."""
+    """Random splits of the rates: of each tree, the splits level by level, and the length of the path to each part.
+
+    A node tests ``rate < split``; node ``i`` goes on at ``2 * i + 1``, or the node after it if the rate is not less.
+    """
 
     rate: np.ndarray
     split: np.ndarray
-    below: np.ndarray
     length: np.ndarray
-    roots: np.ndarray
     shortest: float
 
+    def parts(self, rates: np.ndarray) -> np.ndarray:
+        """The part of every tree that each row falls into, numbered over all trees."""
+        tree = np.arange(TREES)[None, :]
+        node = np.zeros((len(rates), TREES), np.int64)
+        for _ in range(DEPTH):
+            at = tree * self.rate.shape[1] + node
+            node = 2 * node + 1 + (np.take_along_axis(rates, self.rate.take(at), axis=1) >= self.split.take(at))
+        return node - self.rate.shape[1] + (tree << DEPTH)
+
     def paths(self, rates: np.ndarray) -> np.ndarray:
-        """The mean length of each row's paths; at a leaf, the length expected for the documents in it is added."""
-        out = np.zeros(len(rates))
-        for at in range(0, len(rates), 1024):
-            part = rates[at : at + 1024]
-            node = np.repeat(self.roots[None, :], len(part), axis=0)
-            for _ in range(DEPTH):
-                goes = np.take_along_axis(part, self.rate[node].astype(np.int64), axis=1) >= self.split[node]
-                node = self.below[node] + goes
-            out[at : at + 1024] = self.length[node].mean(axis=1)
-        return out
+        """The mean length of each row's paths, to three decimals."""
+        pieces = [self.length.take(self.parts(rates[at : at + 1024])).mean(axis=1) for at in range(0, len(rates), 1024)]
+        return np.round(np.concatenate([np.zeros(0), *pieces]), 3)
 
 
 def _expected(n: int) -> float:
@@ -132,64 +137,90 @@ def _expected(n: int) -> float:
     return 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else float(n == 2)
 
 
-def grow_forest(rates: np.ndarray, seed: int = 7) -> Forest:
-    """Trees that each split a sample of ordinary documents.
+def random_splits(rates: int, seed: int = 7) -> Forest:
+    """Trees whose splits fall anywhere in the range that a rate can take, not only where documents have values.
 
-    A split falls anywhere in the range that a rate can take, not only where the
-    sample has values, so documents unlike all of the sample soon stand alone.
+    So documents unlike all others soon stand alone. All paths are still of length 0.
     """
     random = np.random.default_rng(seed)
-    nodes: list[list[float]] = []
-    roots = []
-    for _ in range(TREES if len(rates) else 0):
-        sample = rates[random.choice(len(rates), min(SAMPLE, len(rates)), replace=False)]
-        roots.append(len(nodes))
-        nodes.append([0, 0, 0, 0])
-        ahead = [(roots[-1], sample, np.zeros(rates.shape[1]), np.ones(rates.shape[1]), 0)]
-        while ahead:
-            node, rows, low, high, depth = ahead.pop()
-            if depth == DEPTH or len(rows) < 2:
-                # A leaf leads to itself: no rate lies at or above its split.
-                nodes[node] = [0, 2, node, depth + _expected(len(rows))]
-                continue
-            rate = int(random.integers(len(low)))
-            split = random.uniform(low[rate], high[rate])
-            nodes[node] = [rate, split, len(nodes), 0]
-            less, middle, more = rows[:, rate] < split, high.copy(), low.copy()
-            middle[rate] = more[rate] = split
-            ahead += [(len(nodes), rows[less], low, middle, depth + 1), (len(nodes) + 1, rows[~less], more, high, depth + 1)]
-            nodes += [[0, 0, 0, 0], [0, 0, 0, 0]]
-    rate, split, below, length = np.array(nodes, dtype=float).reshape(-1, 4).T
-    return Forest(rate.astype(np.int8), split, below.astype(np.int32), length, np.array(roots, np.int32), 0.0)
-
-
-def _shortest(paths: np.ndarray, good: np.ndarray) -> float:
-    """The length of paths that best divides good from bad documents, in the middle of a gap; 0 rejects none."""
-    if good.all() or not good.any():
+    low, high = np.zeros((TREES, 1, rates)), np.ones((TREES, 1, rates))
+    chosen, splits = [], []
+    for _ in range(DEPTH):
+        rate = random.integers(rates, size=low.shape[:2])
+        here = rate[..., None]
+        split = random.uniform(np.take_along_axis(low, here, axis=2), np.take_along_axis(high, here, axis=2))
+        less, more = high.copy(), low.copy()
+        np.put_along_axis(less, here, split, axis=2)
+        np.put_along_axis(more, here, split, axis=2)
+        low, high = (np.stack(pair, axis=2).reshape(TREES, -1, rates) for pair in ((low, more), (less, high)))
+        chosen.append(rate.astype(np.int8))
+        splits.append(split[..., 0])
+    return Forest(np.concatenate(chosen, axis=1), np.concatenate(splits, axis=1), np.zeros(TREES << DEPTH), 0.0)
+
+
+def path_lengths(counts: np.ndarray) -> np.ndarray:
+    """The length of the path to each part, from the number of documents in it.
+
+    A path ends where too few documents are left to split. Where it ends with more,
+    the length expected for isolating them is added.
+    """
+    counts = counts.reshape(TREES, -1)
+    total = max(int(counts[0].sum()), 1)
+    expected = [_expected(n) for n in range(WEIGHT + 1)]
+    length = np.zeros(counts.shape)
+    for depth in range(DEPTH, -1, -1):
+        weight = counts.reshape(TREES, 1 << depth, -1).sum(axis=2) * (min(total, WEIGHT) / total)
+        ends = np.repeat((weight < 2) | (depth == DEPTH), 1 << (DEPTH - depth), axis=1)
+        here = np.repeat(depth + np.interp(weight, range(WEIGHT + 1), expected), 1 << (DEPTH - depth), axis=1)
+        length = np.where(ends, here, length)
+    return length.ravel()
+
+
+def _documents_in_parts(rows: DataFrame, forest: Forest) -> np.ndarray:
+    """How many of all ``rows`` fall into each part of each tree."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(TREES << DEPTH, np.int64)
+        for batch in batches:
+            rates = _rates(batch)
+            for at in range(0, len(rates), 1024):
+                counts += np.bincount(forest.parts(rates[at : at + 1024]).ravel(), minlength=len(counts))
+        part = np.flatnonzero(counts)
+        yield pa.record_batch({"part": part, "n": counts[part]})
+
+    found = rows.select(*COUNTS).mapInArrow(run, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(TREES << DEPTH, np.int64)
+    counts[found["part"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _shortest(lengths: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The length of paths that best divides good from bad documents, in the middle of a gap; 0 rejects none.
+
+    ``good`` and ``bad`` count the documents of each of the ascending, different ``lengths``.
+    """
+    if not good.sum() or not bad.sum():
         return 0.0
-    lengths = np.unique(paths)
     cuts = np.concatenate([[0.0], (lengths[1:] + lengths[:-1]) / 2])
-    lost = np.searchsorted(np.sort(paths[good]), cuts) / good.sum()
-    caught = np.searchsorted(np.sort(paths[~good]), cuts) / (~good).sum()
+    lost, caught = ((np.cumsum(x) - x) / x.sum() for x in (good, bad))
     return float(cuts[np.argmin(CARE * lost - caught)])
 
 
 def fit_forest(counted: DataFrame, labels: DataFrame) -> Forest:
-    """Fit on rows with ``doc_id`` and ``COUNTS`` and their ``labels`` (``doc_id``, ``quality`` 0 or 1).
+    """Fit on all rows with ``doc_id`` and ``COUNTS`` and their ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    Trees grow from good documents that pass the fixed rules. Documents of fold 0
-    are never used; fold 1 gives the shortest path that is still ordinary, the
-    rest grows the trees. Without both kinds of labels nothing is unusual.
+    The lengths of paths come from good documents that pass the fixed rules.
+    Documents of fold 0 are never used; fold 1 gives the shortest path that is still
+    ordinary, the rest the lengths. Without both kinds of labels nothing is unusual.
     """
     known = counted.select("doc_id", *COUNTS).where(~base_failed()).withColumn("fold", fold()).where("fold > 0")
     known = checkpointed(known.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id"))
-    share = LABELLED / max(known.count(), 1)
-    rows = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).orderBy("doc_id", "quality").toArrow()
-    rates, trains, good = _rates(rows), rows["fold"].to_numpy() > 1, rows["quality"].to_numpy() == 1
-    forest = grow_forest(rates[trains & good])
-    if not len(forest.roots):
-        return forest
-    return forest._replace(shortest=_shortest(forest.paths(rates[~trains]), good[~trains]))
+    forest = random_splits(RATES)
+    forest = forest._replace(length=path_lengths(_documents_in_parts(known.where("fold > 1 and quality = 1"), forest)))
+    # Lengths have three decimals, so there are few different ones, however many documents.
+    good = F.col("quality") == 1
+    tried = with_paths(known.where("fold = 1"), forest).groupBy("path").agg(F.count_if(good).alias("good"), F.count_if(~good).alias("bad"))
+    return forest._replace(shortest=_shortest(*(column.to_numpy() for column in tried.orderBy("path").toArrow().columns)))
 
 
 def base_failed() -> Column:
@@ -197,16 +228,19 @@ def base_failed() -> Column:
     return (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
 
 
-def with_verdicts(counted: DataFrame, forest: Forest) -> DataFrame:
-    """Add ``path`` (double), ``base_failed`` and ``kept`` (boolean) to rows with ``COUNTS``; columns of these names are replaced."""
-    counted = counted.drop("path", "base_failed", "kept")
+def with_paths(counted: DataFrame, forest: Forest) -> DataFrame:
+    """Add ``path`` (double), the mean length of a row's paths, to rows with ``COUNTS``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = forest.paths(_rates(batch)) if len(forest.roots) else np.zeros(len(batch))
-            yield batch.append_column("path", pa.array(paths))
+            yield batch.append_column("path", pa.array(forest.paths(_rates(batch))))
+
+    return counted.mapInArrow(run, counted.select("*", F.lit(0.0).alias("path")).schema)
+
 
-    rows = counted.mapInArrow(run, counted.select("*", F.lit(0.0).alias("path")).schema)
+def with_verdicts(counted: DataFrame, forest: Forest) -> DataFrame:
+    """Add ``path`` (double), ``base_failed`` and ``kept`` (boolean) to rows with ``COUNTS``; columns of these names are replaced."""
+    rows = with_paths(counted.drop("path", "base_failed", "kept"), forest)
     return rows.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & (F.col("path") >= forest.shortest))
 
 
