@@ -6,8 +6,10 @@ import re
 
 import pytest
 
-from tickyard.plans import candles, feed, store
+from tickyard.operators.upsert import number_new_rows
 from tickyard.plans import backfill
+from tickyard.plans import candles, feed, store
+from tickyard.sources.feed import with_payload
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -54,3 +56,30 @@ def test_candles_read_only_needed_columns_and_aggregate_raw_rows_once(spark, sf0
     # One shuffle for the minutes of raw rows, and one of these minutes for all longer periods.
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
     assert len(re.findall(r"FileScan parquet", plan)) == 1
+
+
+def test_numbering_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("if(id < 40, id, null) AS id", "id AS key").mapInArrow(count, "id long, key long")
+    numbered = number_new_rows(rows, "id", spark.range(40), ["key"])
+    assert sorted(tuple(r) for r in numbered.collect()) == [(n, n) for n in range(100)]
+    assert computed.value == 100
+
+
+def test_fields_read_once_equal_direct_access(spark):
+    values = ["1", "-2.5e3", '"7"', '" 8 "', '"1.5d"', '"NaN"', '"x"', '""', "null", "true", "[1]", "{}", "1e40", "123456789012.123456789"]
+    payloads = [f'{{"a": {value}}}' for value in values] + ["{}", "[1]", "junk", None]
+    feed = spark.createDataFrame([(text,) for text in payloads], "payload string")
+
+    def access(rows, payload):
+        found = [payload.present("a"), payload.absent("a"), payload.is_null("a"), payload.text_of("a"), payload.number("a"),
+                 payload.decimal("a", 20, 8), payload.non_numeric("a"), payload.null_or_non_numeric("a")]
+        return [tuple(r) for r in rows.select("payload", *found).collect()]
+
+    assert access(*with_payload(feed, "a")) == access(*with_payload(feed))

@@ -70,7 +70,8 @@ def serving_price_rows(messages: DataFrame) -> DataFrame:
     Zero, null or absent optional values become NULL; the symbol is ''
     when absent; time is the payload's epoch milliseconds (absent: epoch 0).
     """
-    df, p = with_payload(messages.where(on_topic(PRICE_TOPIC, MARKET_TOPIC)))
+    df, p = with_payload(messages.where(on_topic(PRICE_TOPIC, MARKET_TOPIC)), "symbol", "source", "timestamp", "price", "volume",
+                         "price_change", "high", "low", "current_price", "volume_24h", "price_change_24h")
     tick = on_topic(PRICE_TOPIC)
     def pick(tick_field: str, snap_field: str, fn):
         return F.when(tick, fn(tick_field)).otherwise(fn(snap_field))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.operators.positions import ordered_positions
+from tickyard.session import shared_dir
 
 
 def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str], set_columns: Sequence[str],
@@ -73,8 +74,11 @@ def number_new_rows(df: DataFrame, id_col: str, base: DataFrame, order: Sequence
 
     The offset is one scalar aggregate; positions in ``order`` come from a
     distributed range sort (``ordered_positions``), so no single task numbers
-    all rows and reruns number the same rows the same way.
+    all rows and reruns number the same rows the same way. ``df`` is computed
+    once, into the shared checkpoint folder, as old and new rows are read apart.
     """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()
     start = int(base.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0])
     fresh = ordered_positions(df.where(F.col(id_col).isNull()), [], list(order))
     fresh = fresh.withColumn(id_col, F.lit(start + 1) + F.col("_pos")).drop("_pos", "_rpos", "_n")
