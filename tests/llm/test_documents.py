@@ -174,6 +174,31 @@ def test_encoding_equals_the_library(docs, spark):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_pieces_have_the_ids_of_the_whole_text(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path, draw = bpe.word_vocabulary(), random.Random(5)
+    library, encoder = Tokenizer.from_file(path), bpe.Encoder(bpe.vocabulary(path))
+    letters = [*"aBJst''12=<,.|\n \tİΣσß½漢é\x1c\x00\x85IHK", "ll", "\u030c", "\u0338", "\u0307", "\u0331"]
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 14))) for _ in range(5000)]  # made up
+    controls = ["x<|endoftext|>Y's", "<|ENDOFTEXT|>", "A<|b", ""]
+    for part in ([x for x in texts if "<|" not in x], [*texts[:200], *controls]):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([x.encode() for x in part])]
+        assert found == [library.encode(x, add_special_tokens=False).ids for x in part]
+    monkeypatch.setattr(bpe, "PORTION", 10)
+    rows = pa.record_batch({"text": pa.array(["a" * 4, None, "b" * 25, "", "c" * 3, "d" * 9])})
+    assert pa.Table.from_batches(bpe.portions(rows, 0)).to_pylist() == rows.to_pylist()
+    assert [len(x) for x in bpe.portions(rows, 0)] == [2, 2, 1, 1]
+    assert not list(bpe.portions(rows.slice(0, 0), 0))
+
+
+def test_a_word_is_kept_once_whatever_stands_beside_it():
+    vocabulary = bpe.vocabulary(bpe.word_vocabulary())
+    encoder = bpe.Encoder(vocabulary)
+    encoder.encode([f"{word}{mark} {mark}{word}".encode() for word in ("tree", "Tree", "TREE") for mark in ",.;!"])
+    assert set(encoder.table) == {b"tree", b",", b".", b";", b"!", *(name.encode() for name in vocabulary.special)}
+
+
 def test_token_files_give_documents_back(docs, rows, spark, monkeypatch):
     from tokenizers import Tokenizer
 

@@ -15,13 +15,14 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain, filterfalse, pairwise
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,8 @@ from pyspark.sql import functions as F
 END = "\ue000"
 #: Distinct strings in a task's table before it becomes the older one of two; strings in neither are encoded anew.
 REMEMBERED = 100_000
-#: Rows that pass through the word table together.
-ROWS = 256
+#: Bytes of text, about, that pass through the word table together.
+PORTION = 4 << 20
 
 #: Gives the ids of words as little-endian unsigned 32-bit integers.
 Resolver = Callable[[list[str]], list[bytes]]
@@ -161,12 +162,51 @@ class Vocabulary:
         return self.fits[np.searchsorted(self.known, different)][back]
 
 
-class Encoder:
-    """Encode texts through a table of the strings between ASCII white space, which grows as new ones appear.
+#: Kinds of bytes: ASCII white space, letters, digits, the apostrophe and other marks, and parts of wider characters.
+SPACE, LETTER, DIGIT, QUOTE, MARK, WIDE = range(6)
+
+
+def _kind(byte: int) -> int:
+    c = chr(byte)
+    if byte > 127:
+        return WIDE
+    return SPACE if c in " \t\n\v\f\r" else LETTER if c.isalpha() else DIGIT if c.isdigit() else QUOTE if c == "'" else MARK
+
+
+def _cuts() -> np.ndarray:
+    """Whether a text may be cut between two bytes of the given kinds."""
+    cuts = ~np.eye(6, dtype=bool)
+    cuts[DIGIT, DIGIT] = True
+    cuts[MARK, QUOTE] = cuts[QUOTE, MARK] = cuts[QUOTE, LETTER] = False  # endings such as 's are words
+    cuts[WIDE, LETTER:] = cuts[LETTER:, WIDE] = False
+    return cuts
+
+
+KINDS, CUTS = np.array([_kind(byte) for byte in range(256)]), _cuts()
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
 
-    No word, composed letter or control token spans white space, so each
-    string has the same ids wherever it stands.
+def cut(text: bytes) -> tuple[np.ndarray, pa.Array]:
+    """Pieces of a text that have the same ids wherever they stand, and where they begin; ``text`` ends with a line feed.
+
+    No word, composed letter or control token spans white space. Between ASCII
+    characters, words also end where letters, digits and marks meet. A letter
+    before a wider character keeps its case, as the two may be composed first.
     """
+    data = np.frombuffer(text, np.uint8)
+    kinds = KINDS[data]
+    if b"<|" in text:  # perhaps a control token, which stays whole
+        kinds = np.where(kinds == SPACE, SPACE, WIDE)
+    else:
+        data = np.where(np.append(kinds[1:], SPACE) == WIDE, data, LOWER[data])
+    at = np.concatenate([[0], np.flatnonzero(CUTS[kinds[:-1], kinds[1:]]) + 1, [len(data)]])
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
+    words = kinds[at[:-1]] != SPACE
+    return at[:-1][words], pieces.filter(pa.array(words))
+
+
+class Encoder:
+    """Encode texts through a table of their pieces, which grows as new ones appear."""
 
     def __init__(self, vocabulary: Vocabulary, resolve: Resolver | None = None, remembered: int = REMEMBERED):
         self.vocabulary, self.resolve, self.remembered = vocabulary, resolve or vocabulary.resolve, remembered
@@ -175,14 +215,18 @@ class Encoder:
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of UTF-8 texts as little-endian unsigned 32-bit integers; null counts as empty."""
-        split = [(text or b"").split() for text in texts]
+        begins, pieces = cut(b"".join([(text or b"") + b"\n" for text in texts]))
+        ends = np.cumsum([len(text or b"") + 1 for text in texts])
+        pieces = pieces.dictionary_encode()
+        different = pieces.dictionary.to_pylist()
         if len(self.table) > self.remembered:
             self.older, self.table = self.table, {}
-        self._learn(self._new(set(chain.from_iterable(split))))
-        look = self.table.__getitem__
-        return [b"".join(map(look, parts)) for parts in split]
+        self._learn(self._new(different))
+        ids = pa.array(list(map(self.table.__getitem__, different)), pa.large_binary()).take(pieces.indices)
+        rows = pa.ListArray.from_arrays(np.append(0, np.searchsorted(begins, ends)).astype(np.int32), ids)
+        return pc.binary_join(rows, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _new(self, keys: set[bytes | str]) -> list[bytes | str]:
+    def _new(self, keys: Iterable[bytes | str]) -> list[bytes | str]:
         """The keys that neither table holds; those of the older one come back."""
         missing = set(filterfalse(self.table.__contains__, keys))
         again = set(filter(self.older.__contains__, missing))
@@ -219,6 +263,14 @@ def shipped(docs: DataFrame, path: str) -> str:
     return path.rpartition("/")[2]
 
 
+def portions(rows: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """``rows`` in slices that hold about ``PORTION`` bytes in ``column``, or one long value more."""
+    ends = np.cumsum(pc.binary_length(rows.column(column)).fill_null(0).to_numpy(), dtype=np.int64)
+    begins = np.flatnonzero(np.diff(ends // PORTION, prepend=-1)).tolist()
+    for begin, end in pairwise([*begins, len(rows)]):
+        yield rows.slice(begin, end - begin)
+
+
 def _texts_of(ids: list[bytes | None], names: dict[int, str]) -> pa.Array:
     """The names of each row's tokens, joined by spaces."""
     return pa.array([" ".join(map(names.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in ids], pa.string())
@@ -240,8 +292,7 @@ def encode_texts(docs: DataFrame, path: str, decode: bool = False) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Encoder(vocabulary(SparkFiles.get(name)))  # its table goes with the task; idle workers hold none
         for batch in batches:
-            for at in range(0, len(batch), ROWS):
-                rows = batch.slice(at, ROWS)
+            for rows in portions(batch, column):
                 ids = words.encode(rows.column(column).cast(pa.binary()).to_pylist())
                 rows = rows.append_column("ids", pa.array(ids, pa.binary()))
                 yield rows.append_column("decoded", _texts_of(ids, words.vocabulary.names)) if decode else rows
@@ -260,8 +311,7 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = vocabulary(SparkFiles.get(name)).names
         for batch in batches:
-            for at in range(0, len(batch), ROWS):
-                rows = batch.slice(at, ROWS)
+            for rows in portions(batch, column):
                 yield rows.append_column("decoded", _texts_of(rows.column(column).to_pylist(), names))
 
     return encoded.mapInArrow(run, encoded.select("*", F.lit("").alias("decoded")).schema)

@@ -19,7 +19,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickyard.llm.bpe import Encoder, packed, shipped, vocabulary, word_vocabulary
+from tickyard.llm.bpe import Encoder, packed, portions, shipped, vocabulary, word_vocabulary
 from tickyard.llm.groups import small_side
 from tickyard.llm.shingles import mix
 from tickyard.session import run_dir
@@ -125,8 +125,7 @@ def _segments(name: str, end: int):
             return pa.RecordBatch.from_pylist([out], schema=_ARROW)
 
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
+            for rows in portions(batch, batch.schema.get_field_index("text")):
                 ids = encode(rows["text"].cast(pa.binary()).to_pylist())
                 for key, own in zip(rows["doc_id"].to_pylist(), ids, strict=True):
                     keys.append(key)
